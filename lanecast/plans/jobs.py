@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanecast.operators import filters, reports
+from lanecast.operators import cleaning, distributions, filters, geo, profiling, reports, seasonality
 from lanecast.operators.versions import current_shipments, shipment_versions
+from lanecast.sources import feed
 from lanecast.sources.tables import read_shipment_records, read_table
 
 
@@ -64,3 +65,142 @@ def run_carrier_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_merge_shipment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipment_versions(read_shipment_records(spark, data_dir))
+
+
+# Seasonality and distributions ---------------------------------------------------------------
+
+def run_cost_per_kg_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.cost_per_kg_mile(current(spark, data_dir))
+
+
+def run_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.cost_by_month(current(spark, data_dir))
+
+
+def run_cost_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.cost_by_week(current(spark, data_dir))
+
+
+def run_cost_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.cost_seasonality(current(spark, data_dir))
+
+
+def run_transit_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.transit_per_mile(current(spark, data_dir))
+
+
+def run_transit_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.transit_seasonality(current(spark, data_dir))
+
+
+def run_robust_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.robust_range(current(spark, data_dir))
+
+
+def run_season_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.season_position(current(spark, data_dir))
+
+
+def run_approx_unit_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.unit_cost_quantiles(current(spark, data_dir))
+
+
+def run_winsorize_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.winsorize_metric(current(spark, data_dir))
+
+
+def run_metric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.metric_histogram(distributions.winsorize_metric(current(spark, data_dir)))
+
+
+# Cleaning ------------------------------------------------------------------------------------
+
+def run_impute_carrier_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = cleaning.impute_carrier_medians(cleaning.with_cost(current(spark, data_dir)))
+    return rows.select("shipment_id", "carrier", "distance_miles", "weight_kg")
+
+
+def run_impute_carrier_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = cleaning.impute_carrier_modes(cleaning.with_cost(current(spark, data_dir)))
+    return rows.select("shipment_id", "carrier", "origin_warehouse", "destination")
+
+
+def run_trim_cost_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = cleaning.trim_cost_iqr(cleaning.with_cost(current(spark, data_dir)))
+    return rows.select("shipment_id", "cost", "lower_bound", "upper_bound")
+
+
+def run_cap_dhl_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = cleaning.cap_dhl_cost(cleaning.with_cost(current(spark, data_dir)))
+    return rows.select("shipment_id", "carrier", "cost", "capped")
+
+
+def run_clean_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_training_rows(current(spark, data_dir))
+
+
+def run_carrier_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.carrier_data_quality(current(spark, data_dir))
+
+
+# Geography -----------------------------------------------------------------------------------
+
+def cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.build_gazetteer(read_table(spark, data_dir, "gazetteer"))
+
+
+def run_build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cities(spark, data_dir)
+
+
+def run_geocode_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.geocode_origins(current(spark, data_dir), read_table(spark, data_dir, "warehouses"),
+                               cities(spark, data_dir))
+
+
+def run_origin_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.origin_volume(current(spark, data_dir), read_table(spark, data_dir, "warehouses"),
+                             cities(spark, data_dir))
+
+
+def run_destination_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.destination_volume(current(spark, data_dir), cities(spark, data_dir))
+
+
+def run_network_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+    ships, gaz = current(spark, data_dir), cities(spark, data_dir)
+    origins = geo.origin_volume(ships, read_table(spark, data_dir, "warehouses"), gaz)
+    return geo.network_centroid(origins, geo.destination_volume(ships, gaz))
+
+
+def run_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.top_destinations(geo.destination_volume(current(spark, data_dir), cities(spark, data_dir)))
+
+
+def run_lane_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.lane_distances(read_table(spark, data_dir, "quote_requests"),
+                              read_table(spark, data_dir, "warehouses"), cities(spark, data_dir))
+
+
+def run_unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.unresolved_locations(read_table(spark, data_dir, "quote_requests"),
+                                    read_table(spark, data_dir, "warehouses"), cities(spark, data_dir))
+
+
+def run_location_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geo.location_match_rates(current(spark, data_dir), read_table(spark, data_dir, "warehouses"),
+                                    cities(spark, data_dir))
+
+
+# Feeds and arrival profile -------------------------------------------------------------------
+
+def run_ingest_shipment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.ingest_shipment_feed(read_table(spark, data_dir, "shipment_feed"))
+
+
+def run_feed_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.parse_failures(read_table(spark, data_dir, "shipment_feed"))
+
+
+def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.late_arrival_profile(read_shipment_records(spark, data_dir))
