@@ -122,3 +122,32 @@ def global_percentiles(df: DataFrame, value: str, probs: Sequence[float], names:
     spark = df.sparkSession
     one = spark.range(1).select(*[F.lit(None).cast("double").alias(n) for n in names])
     return one.unionByName(out).agg(*[F.max(n).alias(n) for n in names])
+
+
+def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``_rank`` (0-based position by ``order`` within the group of ``keys``) and ``_n``
+    (group size) without putting a group into one task.
+
+    This is ``row_number() OVER (PARTITION BY keys ORDER BY order) - 1``, computed from a
+    range partitioning on (keys, order): a row's rank is its position inside its partition plus
+    the rows of its group held by earlier partitions. The (partition, group) table that carries
+    those offsets has at most partitions + groups rows. Rows with equal (keys, order) get
+    distinct ranks in an arbitrary but consistent order; make ``order`` unique to fix it.
+    """
+    keys, order = list(keys), list(order)
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*keys, *order]
+    ranked = (df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_idx", F.monotonically_increasing_id()))
+    pieces = ranked.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
+    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    pieces = (pieces.withColumn("_start", F.sum("_c").over(by_group.orderBy("_pid")) - F.col("_c"))
+              .withColumn("_n", F.sum("_c").over(by_group)).drop("_c"))
+    join_on = [ranked["_pid"] == pieces["_pid"]] + [ranked[k].eqNullSafe(pieces[k]) for k in keys]
+    out = ranked.join(pieces, join_on, "inner").select(
+        *[ranked[c] for c in df.columns],
+        (pieces["_start"] + ranked["_idx"] - pieces["_first"]).alias("_rank"), pieces["_n"])
+    return out
