@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lanecast import config
 from lanecast.operators.quantiles import global_percentiles, group_percentiles
 from lanecast.operators.versions import over_current
+from lanecast.session import materialize
 from lanecast.sources.tables import SHIPMENT_COLUMNS
 
 
@@ -92,12 +93,18 @@ def cap_dhl_cost(shipments: DataFrame, k: float = 3.0, carrier: str = config.DHL
             .drop("_cap"))
 
 
-def clean_training_rows(shipments: DataFrame, method: str = "auto") -> DataFrame:
-    """Training rows from current shipments, in the documented cleaning order."""
-    rows = with_cost(shipments)
+def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint: bool = True) -> DataFrame:
+    """Training rows from current shipments, in the documented cleaning order.
+
+    Each statistic (medians, fences, cap) reads the previous step's rows. With ``checkpoint``
+    those rows are written once to the shared checkpoint folder, so the statistics and the
+    final rows never recompute the steps before them.
+    """
+    keep = materialize if checkpoint else (lambda df: df)
+    rows = keep(with_cost(shipments).select(*SHIPMENT_COLUMNS))
     rows = impute_carrier_medians(rows, method=method)
-    rows = impute_carrier_modes(rows)
-    rows = trim_cost_iqr(rows, method=method).drop("lower_bound", "upper_bound")
+    rows = keep(impute_carrier_modes(rows))
+    rows = keep(trim_cost_iqr(rows, method=method).drop("lower_bound", "upper_bound"))
     rows = cap_dhl_cost(rows, method=method).drop("capped")
     return rows.select(*SHIPMENT_COLUMNS)
 

@@ -146,8 +146,9 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     pieces = (pieces.withColumn("_start", F.sum("_c").over(by_group.orderBy("_pid")) - F.col("_c"))
               .withColumn("_n", F.sum("_c").over(by_group)).drop("_c"))
-    join_on = [ranked["_pid"] == pieces["_pid"]] + [ranked[k].eqNullSafe(pieces[k]) for k in keys]
-    out = ranked.join(pieces, join_on, "inner").select(
-        *[ranked[c] for c in df.columns],
-        (pieces["_start"] + ranked["_idx"] - pieces["_first"]).alias("_rank"), pieces["_n"])
+    renamed = pieces.select(F.col("_pid").alias("_ppid"), *[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
+                            "_first", "_start", "_n")
+    join_on = [F.col("_pid") == F.col("_ppid")] + [F.col(k).eqNullSafe(F.col(f"_pk{i}")) for i, k in enumerate(keys)]
+    out = ranked.join(renamed, join_on, "inner").select(
+        *df.columns, (F.col("_start") + F.col("_idx") - F.col("_first")).alias("_rank"), "_n")
     return out

@@ -152,3 +152,69 @@ def hash_routes(routes: DataFrame, slots: int = config.ROUTE_HASH_SLOTS) -> Data
 def validation_share(n: int, fraction: float = 0.2) -> int:
     """Validation rows of a group of ``n`` rows."""
     return math.ceil(n * fraction - 1e-9)
+
+
+# DuckDB text of the encodings whose result is fixed, over the cleaned rows ``clean``.
+_FEATURED_SQL = "SELECT *, CASE WHEN shipment_date IS NULL OR shipment_date < DATE '2024-07-01' THEN 'train' ELSE 'validation' END AS split, origin_warehouse || '→' || destination AS route FROM clean"
+
+CARRIER_ROUTE_COUNTS_BODY = f"""
+SELECT f.shipment_id, f.carrier, f.route, coalesce(c.n, 0) AS carrier_route_count
+FROM ({_FEATURED_SQL}) f
+LEFT JOIN (SELECT carrier, route, count(*) AS n FROM ({_FEATURED_SQL}) WHERE split = 'train' GROUP BY 1, 2) c
+  ON c.carrier = f.carrier AND c.route = f.route
+"""
+
+TRANSIT_TARGET_MEANS_BODY = f"""
+WITH f AS ({_FEATURED_SQL}), t AS (SELECT * FROM f WHERE split = 'train' AND transit_days IS NOT NULL),
+g AS (SELECT avg(transit_days) AS m FROM t)
+SELECT f.shipment_id,
+       coalesce(mc.m, g.m) AS days_mean_carrier, coalesce(mr.m, g.m) AS days_mean_route,
+       coalesce(mb.m, g.m) AS days_mean_carrier_route, g.m AS global_mean
+FROM f CROSS JOIN g
+LEFT JOIN (SELECT carrier, avg(transit_days) AS m FROM t GROUP BY 1) mc ON mc.carrier = f.carrier
+LEFT JOIN (SELECT route, avg(transit_days) AS m FROM t GROUP BY 1) mr ON mr.route = f.route
+LEFT JOIN (SELECT carrier, route, avg(transit_days) AS m FROM t GROUP BY 1, 2) mb
+  ON mb.carrier = f.carrier AND mb.route = f.route
+"""
+
+ONE_HOT_VOCABULARY_BODY = f"""
+SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS position
+FROM (SELECT DISTINCT 'carrier' AS column_name, carrier AS value FROM ({_FEATURED_SQL}) WHERE split = 'train'
+      UNION SELECT DISTINCT 'origin_warehouse', origin_warehouse FROM ({_FEATURED_SQL}) WHERE split = 'train'
+      UNION SELECT DISTINCT 'destination', destination FROM ({_FEATURED_SQL}) WHERE split = 'train')
+"""
+
+
+def standardize_features_body(feature_select_sql: str) -> str:
+    """DuckDB text of the standardization statistics over the checked training subset."""
+    unpivot = " UNION ALL ".join(f"SELECT '{f}' AS feature, {f}::DOUBLE AS value FROM train"
+                                 for f in BASE_NUMERIC_FEATURES)
+    return f"""
+WITH base AS (SELECT *, {feature_select_sql} FROM clean
+              WHERE shipment_date IS NULL OR shipment_date < DATE '2024-07-01'),
+train AS (SELECT b.*, count(*) OVER (PARTITION BY b.carrier, b.route) AS carrier_route_count FROM base b),
+long AS ({unpivot}),
+med AS (SELECT feature, quantile_cont(value, 0.5) AS median FROM long GROUP BY 1)
+SELECT l.feature, any_value(m.median) AS median, avg(coalesce(l.value, m.median)) AS mean,
+       stddev_pop(coalesce(l.value, m.median)) AS stddev
+FROM long l JOIN med m USING (feature) GROUP BY l.feature
+"""
+
+
+def _over_clean(body: str) -> str:
+    from lanecast.operators.cleaning import CLEAN_ROWS_CTES
+    from lanecast.operators.versions import over_current
+    return over_current(body, extra_ctes=CLEAN_ROWS_CTES)
+
+
+def _standardize_sql() -> str:
+    from lanecast.plans.features import FEATURE_SELECT_SQL
+    body = standardize_features_body(FEATURE_SELECT_SQL)
+    # The body starts with its own WITH; nest it as a subquery over the shared CTEs.
+    return _over_clean(f"SELECT * FROM ({body})")
+
+
+CARRIER_ROUTE_COUNTS_SQL = _over_clean(CARRIER_ROUTE_COUNTS_BODY)
+TRANSIT_TARGET_MEANS_SQL = _over_clean(f"SELECT * FROM ({TRANSIT_TARGET_MEANS_BODY})")
+ONE_HOT_VOCABULARY_SQL = _over_clean(ONE_HOT_VOCABULARY_BODY)
+STANDARDIZE_FEATURES_SQL = _standardize_sql()

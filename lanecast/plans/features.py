@@ -115,3 +115,61 @@ def model_features(rows: DataFrame, route_rules: DataFrame) -> DataFrame:
     routed = with_route(rows, route_rules)
     exprs = {**calendar_carrier_exprs(), **dhl_tier_exprs(), **route_exprs()}
     return routed.withColumns(exprs)
+
+
+def _sql_flag(cond: str) -> str:
+    return f"(CASE WHEN {cond} THEN 1 ELSE 0 END)"
+
+
+def _sql_tier(v: str, edges: tuple) -> str:
+    arms = " ".join(f"WHEN {v} > {edges[i]} AND {v} <= {edges[i + 1]} THEN {i}" for i in range(len(edges) - 1))
+    return f"(CASE WHEN carrier = 'DHL' AND {v} IS NOT NULL THEN (CASE {arms} ELSE 0 END) ELSE 0 END)"
+
+
+# DuckDB text of every derived feature over a table with the cleaned shipment columns.
+FEATURE_SELECT_SQL = f"""
+  CASE WHEN shipment_date IS NULL THEN 0 ELSE month(shipment_date) END AS month,
+  CASE WHEN shipment_date IS NULL THEN 0 ELSE isodow(shipment_date) - 1 END AS day_of_week,
+  CASE WHEN shipment_date IS NULL THEN 0 ELSE day(shipment_date) END AS day_of_month,
+  {_sql_flag("isodow(shipment_date) >= 6")} AS is_weekend,
+  {_sql_flag("month(shipment_date) IN (11, 12)")} AS is_holiday_season,
+  {_sql_flag("carrier = 'DHL'")} AS is_dhl, {_sql_flag("carrier = 'USPS'")} AS is_usps,
+  {_sql_flag("carrier = 'UPS'")} AS is_ups, {_sql_flag("carrier = 'FedEx'")} AS is_fedex,
+  {_sql_flag("carrier = 'DHL'")} * distance_miles AS dhl_distance,
+  {_sql_flag("carrier = 'USPS'")} * distance_miles AS usps_distance,
+  {_sql_flag("carrier = 'DHL'")} * weight_kg AS dhl_weight,
+  {_sql_flag("carrier = 'USPS'")} * weight_kg AS usps_weight,
+  {_sql_flag("carrier = 'DHL'")} * {_sql_flag("isodow(shipment_date) >= 6")} AS dhl_weekend,
+  {_sql_flag("carrier = 'DHL'")} * {_sql_flag("month(shipment_date) IN (11, 12)")} AS dhl_holiday,
+  {_sql_tier("distance_miles", config.DHL_DISTANCE_EDGES)} AS dhl_distance_tier,
+  {_sql_tier("weight_kg", config.DHL_WEIGHT_EDGES)} AS dhl_weight_tier,
+  {_sql_tier("distance_miles", config.DHL_DISTANCE_EDGES_DETAILED)} AS dhl_distance_tier_detailed,
+  {_sql_tier("weight_kg", config.DHL_WEIGHT_EDGES_DETAILED)} AS dhl_weight_tier_detailed,
+  {_sql_flag("carrier = 'DHL' AND distance_miles > 2000")} AS dhl_very_long_distance,
+  {_sql_flag("carrier = 'DHL' AND weight_kg > 30")} AS dhl_heavy_package,
+  {_sql_flag("carrier = 'DHL' AND weight_kg > 35")} AS dhl_very_heavy_package,
+  {_sql_flag("carrier = 'DHL'")} * distance_miles * distance_miles AS dhl_distance_squared,
+  {_sql_flag("carrier = 'DHL'")} * weight_kg * distance_miles AS dhl_weight_distance,
+  origin_warehouse || '→' || destination AS route,
+  {_sql_flag("(origin_warehouse || '→' || destination) IN (SELECT route FROM route_rules)")} AS is_problem_route,
+  {_sql_flag("(origin_warehouse || '→' || destination) IN (SELECT route FROM route_rules)")} * distance_miles
+    AS problem_route_distance,
+  {_sql_flag("carrier = 'DHL' AND distance_miles > 1900")} AS is_long_distance_dhl,
+  {_sql_flag("carrier = 'DHL' AND distance_miles > 1900")} AS dhl_long_distance
+"""
+
+
+def _over_clean(body: str) -> str:
+    from lanecast.operators.cleaning import CLEAN_ROWS_CTES
+    from lanecast.operators.versions import over_current
+    return over_current(body, extra_ctes=CLEAN_ROWS_CTES)
+
+
+CALENDAR_CARRIER_FEATURES_SQL = _over_clean(
+    f"SELECT shipment_id, {', '.join(CALENDAR_CARRIER_COLUMNS)} FROM (SELECT shipment_id, {FEATURE_SELECT_SQL} FROM clean)")
+
+DHL_TIER_FEATURES_SQL = _over_clean(
+    f"SELECT shipment_id, {', '.join(DHL_TIER_COLUMNS)} FROM (SELECT shipment_id, {FEATURE_SELECT_SQL} FROM clean)")
+
+ROUTE_FEATURES_SQL = _over_clean(
+    f"SELECT shipment_id, route, {', '.join(ROUTE_NUMERIC_COLUMNS)} FROM (SELECT shipment_id, {FEATURE_SELECT_SQL} FROM clean)")

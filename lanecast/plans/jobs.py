@@ -7,8 +7,10 @@ lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lanecast.operators import cleaning, distributions, filters, geo, profiling, reports, seasonality
+from lanecast.operators import cleaning, distributions, filters, geo, profiling, reports, seasonality, transit
+from lanecast.plans import encoding, features
 from lanecast.operators.versions import current_shipments, shipment_versions
 from lanecast.sources import feed
 from lanecast.sources.tables import read_shipment_records, read_table
@@ -204,3 +206,134 @@ def run_feed_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.late_arrival_profile(read_shipment_records(spark, data_dir))
+
+
+# Features and encodings ----------------------------------------------------------------------
+
+TRAINING_CUTOFF = "2024-07-01"
+
+
+def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_training_rows(current(spark, data_dir))
+
+
+def time_split(rows: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+    """Training rows are those shipped before ``cutoff`` or undated; the rest validate."""
+    d = F.col("shipment_date")
+    return rows.withColumn("split", F.when(d.isNull() | (d < F.lit(cutoff).cast("date")), F.lit("train"))
+                           .otherwise(F.lit("validation")))
+
+
+def run_calendar_carrier_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.calendar_carrier_features(clean_rows(spark, data_dir))
+
+
+def run_dhl_tier_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.dhl_tier_features(clean_rows(spark, data_dir))
+
+
+def run_route_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.route_features(clean_rows(spark, data_dir), read_table(spark, data_dir, "route_rules"))
+
+
+def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.stratified_split(clean_rows(spark, data_dir), seed=42).select("shipment_id", "carrier", "split")
+
+
+def run_assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = encoding.stratified_split(clean_rows(spark, data_dir), seed=42)
+    return encoding.assign_folds(split.where(F.col("split") == "train"), seed=42).select("shipment_id", "fold")
+
+
+def _routed_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = features.with_route(clean_rows(spark, data_dir), read_table(spark, data_dir, "route_rules"))
+    return time_split(rows)
+
+
+def run_carrier_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _routed_time_split(spark, data_dir)
+    counts = encoding.carrier_route_count_table(rows.where(F.col("split") == "train"))
+    return encoding.attach_carrier_route_counts(rows, counts).select(
+        "shipment_id", "carrier", "route", "carrier_route_count")
+
+
+def run_transit_target_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _routed_time_split(spark, data_dir)
+    means, global_mean = encoding.target_mean_tables(rows.where(F.col("split") == "train"))
+    return encoding.attach_target_means(rows, means, global_mean).select(
+        "shipment_id", "days_mean_carrier", "days_mean_route", "days_mean_carrier_route", "global_mean")
+
+
+def run_standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = time_split(features.model_features(clean_rows(spark, data_dir), read_table(spark, data_dir, "route_rules")))
+    train = rows.where(F.col("split") == "train")
+    counted = encoding.attach_carrier_route_counts(train, encoding.carrier_route_count_table(train))
+    return encoding.standardization_table(counted)
+
+
+def run_one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = time_split(clean_rows(spark, data_dir))
+    return encoding.one_hot_vocabulary(rows.where(F.col("split") == "train"))
+
+
+def run_hash_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.hash_routes(features.route_features(clean_rows(spark, data_dir),
+                                                        read_table(spark, data_dir, "route_rules")))
+
+
+# Quote preparation ---------------------------------------------------------------------------
+
+def quote_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotable requests paired with every history carrier, with their distances."""
+    requests = read_table(spark, data_dir, "quote_requests")
+    wh, gaz = read_table(spark, data_dir, "warehouses"), cities(spark, data_dir)
+    quotable = transit.quotable_requests(requests, wh, gaz)
+    pairs = transit.expand_carriers(quotable, current(spark, data_dir))
+    return transit.with_request_distance(pairs, requests, wh, gaz)
+
+
+def run_expand_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "quote_requests")
+    quotable = transit.quotable_requests(requests, read_table(spark, data_dir, "warehouses"), cities(spark, data_dir))
+    return transit.expand_carriers(quotable, current(spark, data_dir)).select(
+        "request_id", "carrier", "origin_warehouse", "destination", "weight_kg", "shipment_date")
+
+
+def run_transit_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transit.transit_backoff(quote_pairs(spark, data_dir), current(spark, data_dir))
+
+
+def transit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = quote_pairs(spark, data_dir)
+    backoff = transit.transit_backoff(pairs, current(spark, data_dir))
+    info = pairs.select("request_id", "carrier", F.col("distance_miles").alias("miles"), "shipment_date")
+    return transit.transit_range(backoff.join(info, ["request_id", "carrier"]), miles="miles")
+
+
+def run_transit_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transit_ranges(spark, data_dir).select("request_id", "carrier", "transit_low", "transit_high")
+
+
+def run_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transit.delivery_windows(transit_ranges(spark, data_dir)).select(
+        "request_id", "carrier", "delivery_start", "delivery_end", "window_label")
+
+
+def run_approx_lane_transit_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transit.lane_transit_quartiles(current(spark, data_dir))
+
+
+def run_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = read_table(spark, data_dir, "route_rules")
+    train = time_split(features.with_route(clean_rows(spark, data_dir), rules)).where(F.col("split") == "train")
+    counts = encoding.carrier_route_count_table(train)
+    means, global_mean = encoding.target_mean_tables(train)
+    pairs = quote_pairs(spark, data_dir).withColumns({
+        "origin_warehouse": F.coalesce(F.col("origin_warehouse"), F.lit("Unknown")),
+        "destination": F.coalesce(F.col("destination"), F.lit("Unknown"))})
+    rows = features.model_features(pairs.withColumnRenamed("request_id", "shipment_id"), rules)
+    rows = encoding.attach_carrier_route_counts(rows, counts)
+    rows = encoding.attach_target_means(rows, means, global_mean)
+    return rows.select(F.col("shipment_id").alias("request_id"), "carrier", "distance_miles", "month", "day_of_week",
+                       "is_holiday_season", "is_dhl", "route", "is_problem_route", "dhl_distance_tier",
+                       "carrier_route_count", "days_mean_carrier_route")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -59,3 +60,13 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         segments.append(uuid.uuid4().hex)
     return posixpath.join(*segments)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and continue from the written copy.
+
+    Cuts the lineage, so later actions and subqueries read the stored rows instead of
+    recomputing the plan, and a lost executor never forces a recompute from the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
