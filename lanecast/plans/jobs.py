@@ -337,3 +337,119 @@ def run_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(F.col("shipment_id").alias("request_id"), "carrier", "distance_miles", "month", "day_of_week",
                        "is_holiday_season", "is_dhl", "route", "is_problem_route", "dhl_distance_tier",
                        "carrier_route_count", "days_mean_carrier_route")
+
+
+# Models ----------------------------------------------------------------------------------------
+
+def _prepared(spark: SparkSession, data_dir: str, seed: int = 42):
+    from lanecast.plans import training
+    rows = training.prepare_rows(current(spark, data_dir), read_table(spark, data_dir, "route_rules"), seed=seed)
+    return training.encode(rows)
+
+
+def run_assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep = _prepared(spark, data_dir)
+    return prep.cost_data.select("shipment_id", "split", "features")
+
+
+def run_train_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.ml.regression import GBTRegressionModel
+
+    from lanecast.plans import models, registry, training
+    prep = _prepared(spark, data_dir)
+    model = models.fit_cost_gbt(prep.cost_data, training.TrainingOptions().cost_settings)
+    path = registry.new_run_dir(spark, data_dir) + "/cost_model"
+    model.write().overwrite().save(path)
+    reloaded = GBTRegressionModel.load(path)
+    val = prep.cost_data.where("is_validation")
+    return models.predict_cost(reloaded, val, "predicted").select(
+        "shipment_id", "carrier", F.col("cost").alias("actual"), "predicted")
+
+
+def run_train_transit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import models, registry, training
+    prep = _prepared(spark, data_dir)
+    model = models.fit_poisson_boost(prep.days_data, training.TrainingOptions().days_settings)
+    path = registry.new_run_dir(spark, data_dir) + "/days_model"
+    model.save(path, spark)
+    reloaded = models.PoissonBoostModel.load(spark, path)
+    val = prep.days_data.where("is_validation")
+    return reloaded.transform(val, "predicted").select(
+        "shipment_id", "carrier", F.col("transit_days").alias("actual"), "predicted")
+
+
+def run_tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import training
+    o = training.TrainingOptions()
+    prep = _prepared(spark, data_dir)
+    cost = training.tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+    days = training.tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+    return cost.unionByName(days)
+
+
+def run_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import training
+    o = training.TrainingOptions()
+    prep = _prepared(spark, data_dir)
+    cost_trials = training.tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+    days_trials = training.tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+    cost = training.cross_validate(prep.cost_data, "cost", training.best_settings(cost_trials, o.trial_rounds),
+                                   o.seed, parallelism=o.parallelism)
+    days = training.cross_validate(prep.days_data, "days", training.best_settings(days_trials, o.trial_rounds),
+                                   o.seed, parallelism=o.parallelism)
+    return cost.unionByName(days)
+
+
+def _time_split_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import models
+    from lanecast.session import materialize
+    rows = features.model_features(clean_rows(spark, data_dir), read_table(spark, data_dir, "route_rules"))
+    rows = time_split(rows).withColumns({"label": models.cost_label(),
+                                         "is_validation": F.col("split") == "validation"})
+    return materialize(rows)
+
+
+def run_train_dhl_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import models, training
+    from lanecast.session import materialize
+    rows = _time_split_model_rows(spark, data_dir)
+    enc = models.FeatureEncoder.fit(rows.where(~F.col("is_validation")), "cost")
+    data = materialize(enc.transform(rows.where(F.col("label").isNotNull())))
+    _, counts = training.fit_segment_models(data, training.TrainingOptions().segment_settings)
+    return counts
+
+
+def run_segment_model_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import models
+    rows = _time_split_model_rows(spark, data_dir)
+    counts = models.segment_training_counts(rows.where(~F.col("is_validation")))
+    trained = {r["segment"]: r["trained"] for r in counts.collect()}
+    return models.route_to_model(rows, trained).select("shipment_id", "carrier", "model")
+
+
+def run_train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import models, training
+    prep = _prepared(spark, data_dir)
+    model = training.fit_pooled_model(prep.cost_data, training.TrainingOptions().pooled_settings)
+    val = prep.cost_data.where(F.col("is_validation") & models.pooled_condition())
+    return models.predict_cost(model, val, "predicted").select(
+        "shipment_id", "carrier", F.col("cost").alias("actual"), "predicted")
+
+
+def run_train_cost_transit_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import registry, training
+    run_dir = registry.new_run_dir(spark, data_dir)
+    result = training.train_cost_transit_models(current(spark, data_dir), read_table(spark, data_dir, "route_rules"),
+                                                run_dir)
+    registry.publish(spark, data_dir, run_dir)
+    return result
+
+
+def trained_bundle(spark: SparkSession, data_dir: str):
+    """The latest complete bundle for this data, trained now if there is none."""
+    from lanecast.plans import registry, training
+    path = registry.latest(spark, data_dir)
+    if path is None:
+        run_train_cost_transit_models(spark, data_dir)
+        path = registry.latest(spark, data_dir)
+    return training.load_bundle(spark, path)
