@@ -38,7 +38,7 @@ def kpi_summary(shipments: DataFrame) -> DataFrame:
 KPI_SUMMARY_SQL = over_current(f"""
 SELECT count(*) AS shipments, avg(cost) AS avg_cost, avg(weight_kg) AS avg_weight_kg,
        avg(transit_days) AS avg_transit_days, coalesce(sum(cost), 0) AS total_cost,
-       CASE WHEN count(*) > 0 THEN 100.0 * count_if(lower({sql_strip('status')}) = 'delivered') / count(*) END
+       CASE WHEN count(*) > 0 THEN 100.0 * count_if(coalesce(lower({sql_strip('status')}) = 'delivered', false)) / count(*) END
          AS delivered_pct,
        min(shipment_date) AS first_date, max(shipment_date) AS last_date
 FROM current
@@ -288,7 +288,7 @@ SELECT {sql_clean_label('carrier')} AS carrier, date_trunc('month', shipment_dat
          100.0 * count_if(delivery_date IS NOT NULL
                           AND coalesce(delivery_date - shipment_date <= transit_days, false))
          / count_if(delivery_date IS NOT NULL) END AS on_time_pct,
-       100.0 * count_if(lower(status) = 'delayed') / count(*) AS delayed_pct,
+       100.0 * count_if(coalesce(lower(status) = 'delayed', false)) / count(*) AS delayed_pct,
        quantile_cont(CASE WHEN cost IS NOT NULL AND weight_kg > 0 AND distance_miles > 0
                           THEN cost / (weight_kg * distance_miles) END, 0.5) AS median_cost_per_kg_mile
 FROM current WHERE shipment_date IS NOT NULL GROUP BY 1, 2

@@ -104,8 +104,9 @@ def standardization_table(train: DataFrame, features: Sequence[str] = BASE_NUMER
     return medians.join(moments, "feature", "left").select("feature", "median", "mean", "stddev")
 
 
-def standardize(rows: DataFrame, stats: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace each feature by its z-score with the training statistics (0 for a constant).
+def standardize(rows: DataFrame, stats: DataFrame, features: Sequence[str], prefix: str = "z_") -> DataFrame:
+    """Add ``prefix + feature`` z-scores with the training statistics (0 for a constant column);
+    the raw columns are kept.
 
     The statistics table has one row per feature. It is folded into one map, attached as a
     single scalar subquery, so rows are never shuffled or joined for it.
@@ -118,7 +119,7 @@ def standardize(rows: DataFrame, stats: DataFrame, features: Sequence[str]) -> D
         st = m[F.lit(f)]
         filled = F.coalesce(F.col(f).cast("double"), st["median"])
         z = F.when(st["stddev"] > 0, (filled - st["mean"]) / st["stddev"]).otherwise(F.lit(0.0))
-        exprs[f] = F.coalesce(z, F.lit(0.0))
+        exprs[prefix + f] = F.coalesce(z, F.lit(0.0))
     return rows.withColumns(exprs)
 
 

@@ -453,3 +453,61 @@ def trained_bundle(spark: SparkSession, data_dir: str):
         run_train_cost_transit_models(spark, data_dir)
         path = registry.latest(spark, data_dir)
     return training.load_bundle(spark, path)
+
+
+# Scoring and quoting ------------------------------------------------------------------------------
+
+def run_score_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import registry, scoring
+    bundle = trained_bundle(spark, data_dir)
+    scored = scoring.score_shipments(clean_rows(spark, data_dir), read_table(spark, data_dir, "route_rules"), bundle)
+    out = registry.models_root(spark, data_dir) + "/scored_shipments"
+    scored.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def run_quote_all_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import quoting, registry
+    bundle = trained_bundle(spark, data_dir)
+    requests = read_table(spark, data_dir, "quote_requests")
+    wh, gaz = read_table(spark, data_dir, "warehouses"), cities(spark, data_dir)
+    quotes = quoting.quote_all_carriers(requests, current(spark, data_dir), wh, gaz,
+                                        read_table(spark, data_dir, "route_rules"),
+                                        read_table(spark, data_dir, "carrier_factors"), bundle)
+    out = registry.models_root(spark, data_dir) + "/quotes"
+    quoting.write_quotes(quotes, quoting.unquotable_requests(requests, wh, gaz), out)
+    return spark.read.parquet(out + "/quotes")
+
+
+def run_cheapest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import quoting
+    return quoting.cheapest_quote(run_quote_all_carriers(spark, data_dir))
+
+
+# Streaming jobs run to completion over the shipment records ------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    from lanecast.session import work_path
+    root = work_path(spark, "streams", name, unique=True)
+    return root + "/table", root + "/checkpoint"
+
+
+def run_stream_ingest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.streaming import jobs as streams
+    table, ckpt = _stream_dirs(spark, "ingest")
+    streams.stream_ingest_shipments(spark, data_dir, table, ckpt).awaitTermination()
+    return streams.ShipmentStateSink(spark, table).result()
+
+
+def run_stream_carrier_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.streaming import jobs as streams
+    table, ckpt = _stream_dirs(spark, "daily")
+    streams.stream_carrier_daily_performance(spark, data_dir, table, ckpt).awaitTermination()
+    return streams.DailyPerformanceSink(spark, table).result()
+
+
+def run_stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.streaming import jobs as streams
+    table, ckpt = _stream_dirs(spark, "intake")
+    streams.stream_hourly_intake(spark, data_dir, table, ckpt).awaitTermination()
+    return streams.IntakeSink(spark, table).result()

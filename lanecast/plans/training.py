@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import math
 import random
+import time
+from contextlib import contextmanager
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -29,6 +32,16 @@ from lanecast.plans.models import (
 from lanecast.session import materialize
 from lanecast.sources import artifacts
 
+log = logging.getLogger("lanecast.training")
+
+
+@contextmanager
+def _stage(name: str):
+    start = time.monotonic()
+    yield
+    log.info("%s took %.1f s", name, time.monotonic() - start)
+
+
 # Search space of the seeded random search.
 SEARCH_SPACE = {
     "learning_rate": (0.01, 0.2),      # log-uniform
@@ -44,10 +57,10 @@ class TrainingOptions:
     seed: int = 42
     validation_fraction: float = 0.2
     tune_trials: int = 30
-    trial_rounds: int = 20
-    parallelism: int = 4
+    trial_rounds: int = 10
+    parallelism: int = 8
     cost_settings: TreeSettings = field(default_factory=lambda: TreeSettings(max_rounds=60))
-    days_settings: TreeSettings = field(default_factory=lambda: TreeSettings(learning_rate=0.2, max_rounds=30))
+    days_settings: TreeSettings = field(default_factory=lambda: TreeSettings(learning_rate=0.2, max_rounds=20))
     segment_settings: TreeSettings = field(default_factory=lambda: TreeSettings(max_depth=4, min_rows_per_leaf=5,
                                                                                 max_rounds=40))
     pooled_settings: TreeSettings = field(default_factory=lambda: TreeSettings(max_depth=6, min_rows_per_leaf=10,
@@ -212,20 +225,26 @@ def train_cost_transit_models(current: DataFrame, route_rules: DataFrame, out_di
     validation errors (also written as a headed CSV)."""
     o = options or TrainingOptions()
     spark = current.sparkSession
-    rows = prepare_rows(current, route_rules, seed=o.seed, fraction=o.validation_fraction)
-    prep = encode(rows)
+    with _stage("clean and split"):
+        rows = prepare_rows(current, route_rules, seed=o.seed, fraction=o.validation_fraction)
+    with _stage("encode"):
+        prep = encode(rows)
     cost_s, days_s = o.cost_settings, o.days_settings
     trials = None
     if o.tune_trials > 0:
-        tc = tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-        td = tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-        trials = tc.unionByName(td)
-        cost_s = replace(best_settings(tc, cost_s.max_rounds), seed=o.seed)
-        days_s = replace(best_settings(td, days_s.max_rounds), seed=o.seed)
-    cost_model = fit_cost_gbt(prep.cost_data, cost_s)
-    days_model = fit_poisson_boost(prep.days_data, days_s)
-    segment_models, segment_counts = fit_segment_models(prep.cost_data, o.segment_settings)
-    pooled_model = fit_pooled_model(prep.cost_data, o.pooled_settings)
+        with _stage("tune"):
+            tc = tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+            td = tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+            trials = tc.unionByName(td)
+            cost_s = replace(best_settings(tc, cost_s.max_rounds), seed=o.seed)
+            days_s = replace(best_settings(td, days_s.max_rounds), seed=o.seed)
+    with _stage("global cost model"):
+        cost_model = fit_cost_gbt(prep.cost_data, cost_s)
+    with _stage("transit model"):
+        days_model = fit_poisson_boost(prep.days_data, days_s)
+    with _stage("segment and pooled models"):
+        segment_models, segment_counts = fit_segment_models(prep.cost_data, o.segment_settings)
+        pooled_model = fit_pooled_model(prep.cost_data, o.pooled_settings)
 
     val = prep.cost_data.where("is_validation")
     scored = score_with_segments(val, cost_model, segment_models, pooled_model)

@@ -62,11 +62,14 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return posixpath.join(*segments)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder now and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and continue from it.
 
-    Cuts the lineage, so later actions and subqueries read the stored rows instead of
-    recomputing the plan, and a lost executor never forces a recompute from the sources.
+    Cuts the lineage in one job: later actions, scalar subqueries and lost executors read the
+    stored rows instead of recomputing the plan. (An eager ``checkpoint()`` would run the plan
+    twice, once to count and once to write.) Tables go to
+    ``<spark.checkpoint.dir>/lanecast/stage/<name>-<run id>``.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
