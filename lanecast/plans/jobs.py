@@ -511,3 +511,28 @@ def run_stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     table, ckpt = _stream_dirs(spark, "intake")
     streams.stream_hourly_intake(spark, data_dir, table, ckpt).awaitTermination()
     return streams.IntakeSink(spark, table).result()
+
+
+# Smoothing, dashboard and relational loading ---------------------------------------------------------
+
+def run_loess_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.operators import loess
+    return loess.loess_trend(current(spark, data_dir))
+
+
+def run_shipment_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.plans import dashboard
+    return dashboard.shipment_dashboard(current(spark, data_dir), read_table(spark, data_dir, "warehouses"),
+                                        cities(spark, data_dir), **filters.EXAMPLE_FILTER)
+
+
+# Session setting naming the relational source of shipment records (a JDBC URL).
+JDBC_URL_SETTING = "spark.lanecast.jdbc.url"
+
+
+def run_load_shipments_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lanecast.sources import jdbc
+    from lanecast.sources.tables import table_path
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    rows, _ = jdbc.load_shipments_with_fallback(spark, table_path(data_dir, "shipments"), url=url)
+    return rows
