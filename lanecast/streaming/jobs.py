@@ -23,9 +23,10 @@ STATE_COLUMNS = [*SHIPMENT_COLUMNS, "recorded_at", "versions", "first_recorded_a
 
 
 def shipment_record_stream(spark: SparkSession, source_dir: str, file_glob: str = "shipments*.parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Shipment records arriving as Parquet files in ``source_dir``."""
-    reader = (spark.readStream.schema(SHIPMENT_RECORD_SCHEMA).option("pathGlobFilter", file_glob))
+                           max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """Shipment records arriving as Parquet files in ``source_dir`` (and below it with ``recursive``)."""
+    reader = (spark.readStream.schema(SHIPMENT_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", recursive))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -60,10 +61,11 @@ class ShipmentStateSink:
 
 
 def stream_ingest_shipments(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None):
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
+                            file_glob: str = "shipments*.parquet", recursive: bool = False):
     """Start (and with ``available_now`` finish) the ingestion stream; returns the query."""
     sink = ShipmentStateSink(spark, table_dir)
-    writer = (shipment_record_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    writer = (shipment_record_stream(spark, source_dir, file_glob, max_files_per_trigger, recursive)
               .writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
