@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast import config
-from lanecast.operators.quantiles import global_percentiles, group_percentiles
+from lanecast.operators.quantiles import DEFAULT_MEMORY_LIMIT, global_percentiles, group_percentiles
 from lanecast.operators.versions import over_current
 from lanecast.session import materialize
 from lanecast.sources.tables import SHIPMENT_COLUMNS
@@ -102,10 +102,18 @@ def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint:
     """
     keep = materialize if checkpoint else (lambda df: df)
     rows = keep(with_cost(shipments).select(*SHIPMENT_COLUMNS))
-    rows = impute_carrier_medians(rows, method=method)
+    by_group = fence = dhl = method
+    if method == "auto":
+        # One count per carrier bounds every group the steps below take a percentile over.
+        sizes = {r["carrier"]: r["n"] for r in rows.groupBy("carrier").agg(F.count(F.lit(1)).alias("n")).collect()}
+        pick = (lambda n: "memory" if n <= DEFAULT_MEMORY_LIMIT else "sorted")
+        by_group = pick(max([n for c, n in sizes.items() if c is not None], default=0))
+        fence = pick(sum(sizes.values()))
+        dhl = pick(sizes.get(config.DHL, 0))
+    rows = impute_carrier_medians(rows, method=by_group)
     rows = keep(impute_carrier_modes(rows))
-    rows = keep(trim_cost_iqr(rows, method=method).drop("lower_bound", "upper_bound"))
-    rows = cap_dhl_cost(rows, method=method).drop("capped")
+    rows = keep(trim_cost_iqr(rows, method=fence).drop("lower_bound", "upper_bound"))
+    rows = cap_dhl_cost(rows, method=dhl).drop("capped")
     return rows.select(*SHIPMENT_COLUMNS)
 
 

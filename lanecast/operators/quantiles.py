@@ -41,10 +41,13 @@ def _largest_group(df: DataFrame, keys: Sequence[str]) -> int:
 
 
 def _memory_percentiles(df: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                        names: Sequence[str]) -> DataFrame:
-    arr = F.percentile(F.col("_v"), [float(p) for p in probs]).alias("_ps")
-    grouped = df.groupBy(*keys).agg(arr) if keys else df.agg(arr)
-    return grouped.select(*keys, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)])
+                        names: Sequence[str], count_name: str | None = None) -> DataFrame:
+    aggs = [F.percentile(F.col("_v"), [float(p) for p in probs]).alias("_ps")]
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
+    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return grouped.select(*keys, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)],
+                          *([count_name] if count_name else []))
 
 
 def _sorted_percentiles(df: DataFrame, keys: Sequence[str], probs: Sequence[float],
@@ -83,29 +86,45 @@ def _sorted_percentiles(df: DataFrame, keys: Sequence[str], probs: Sequence[floa
     return point.groupBy(*keys).agg(*aggs) if keys else point.agg(*aggs)
 
 
+def _attach_counts(out: DataFrame, base: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
+    """Join the per-group row counts to ``out``; NULL keys match each other."""
+    if not keys:
+        return out.withColumn(count_name, base.agg(F.count(F.lit(1))).scalar())
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    renamed = counts.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)], count_name)
+    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)]
+    return out.join(renamed, cond, "inner").drop(*[f"_ck{i}" for i in range(len(keys))])
+
+
 def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                       names: Sequence[str] | None = None, method: str = "auto",
                       memory_limit: int = DEFAULT_MEMORY_LIMIT, accuracy: int = 10_000,
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, count_name: str | None = None) -> DataFrame:
     """Percentiles of ``value`` per group of ``keys``; NULL values are ignored.
 
-    Returns the key columns and one column per probability (``names`` or generated). Groups
-    whose values are all NULL have no row. Interpolation is linear between closest ranks, as
-    in NumPy's default and SQL ``percentile_cont``.
+    Returns the key columns and one column per probability (``names`` or generated), plus the
+    group's count of non-NULL values as ``count_name`` when given. Groups whose values are all
+    NULL have no row. Interpolation is linear between closest ranks, as in NumPy's default and
+    SQL ``percentile_cont``.
     """
     keys = list(keys)
     names = list(names) if names is not None else [_prob_name(p) for p in probs]
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if method == "approx":
-        arr = F.percentile_approx(F.col("_v"), [float(p) for p in probs], accuracy).alias("_ps")
-        grouped = base.groupBy(*keys).agg(arr) if keys else base.agg(arr)
-        return grouped.select(*keys, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)])
+        aggs = [F.percentile_approx(F.col("_v"), [float(p) for p in probs], accuracy).alias("_ps")]
+        if count_name:
+            aggs.append(F.count(F.lit(1)).alias(count_name))
+        grouped = base.groupBy(*keys).agg(*aggs) if keys else base.agg(*aggs)
+        return grouped.select(*keys, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)],
+                              *([count_name] if count_name else []))
     if method == "auto":
         method = "memory" if _largest_group(base, keys) <= memory_limit else "sorted"
     if method == "memory":
-        out = _memory_percentiles(base, keys, probs, names)
+        out = _memory_percentiles(base, keys, probs, names, count_name)
     elif method == "sorted":
         out = _sorted_percentiles(base, keys, probs, names, partitions)
+        if count_name:
+            out = _attach_counts(out, base, keys, count_name)
     else:
         raise ValueError(f"unknown percentile method {method!r}")
     if not keys:

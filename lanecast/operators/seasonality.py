@@ -34,9 +34,9 @@ COST_PER_KG_MILE_SQL = over_current(
 def cost_by_month(shipments: DataFrame, method: str = "auto") -> DataFrame:
     """Median unit cost by month of the year, years pooled; months without rows have no row."""
     unit = cost_per_kg_mile(shipments).withColumn("month", F.month("shipment_date"))
-    med = group_percentiles(unit, ["month"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"], method=method)
-    counts = unit.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
-    return med.join(counts, "month").select("month", "median_cost_per_kg_mile", "rows")
+    med = group_percentiles(unit, ["month"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"], method=method,
+                            count_name="rows")
+    return med.select("month", "median_cost_per_kg_mile", "rows")
 
 
 COST_BY_MONTH_SQL = over_current("""
@@ -48,10 +48,8 @@ FROM unit GROUP BY 1
 def cost_by_week(shipments: DataFrame, method: str = "auto") -> DataFrame:
     """Median unit cost per Tuesday-to-Monday week, observed weeks numbered from 1."""
     unit = cost_per_kg_mile(shipments).withColumn("week_start", week_start_tuesday("shipment_date"))
-    med = group_percentiles(unit, ["week_start"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"],
-                            method=method)
-    counts = unit.groupBy("week_start").agg(F.count(F.lit(1)).alias("rows"))
-    weeks = med.join(counts, "week_start")
+    weeks = group_percentiles(unit, ["week_start"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"],
+                              method=method, count_name="rows")
     # One row per observed week, so the global window over weeks stays small.
     return weeks.select(
         "week_start",
@@ -124,9 +122,9 @@ TRANSIT_PER_MILE_SQL = over_current("SELECT shipment_id, shipment_date, v AS day
 def transit_seasonality(shipments: DataFrame, method: str = "auto") -> DataFrame:
     """Median transit days per mile by month of the year, years pooled; never weekly."""
     pace = transit_per_mile(shipments).withColumn("month", F.month("shipment_date"))
-    med = group_percentiles(pace, ["month"], "days_per_mile", [0.5], ["median_days_per_mile"], method=method)
-    counts = pace.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
-    return med.join(counts, "month").select("month", "median_days_per_mile", "rows")
+    med = group_percentiles(pace, ["month"], "days_per_mile", [0.5], ["median_days_per_mile"], method=method,
+                            count_name="rows")
+    return med.select("month", "median_days_per_mile", "rows")
 
 
 TRANSIT_SEASONALITY_SQL = over_current("""

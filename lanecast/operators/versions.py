@@ -4,13 +4,15 @@ A shipment can arrive several times: an in-transit record is later replaced by a
 and some records are re-sent or arrive late. The current state keeps, per ``shipment_id``, the
 record with the greatest ``recorded_at``. Records with equal ``recorded_at`` are copies.
 
-``max_by`` is a declarative aggregate, so Spark combines it map-side before the shuffle; a
-shipment with very many records does not concentrate raw rows in one task.
+The latest record is ``row_number() = 1`` over the shipment's records by ``recorded_at``.
+Spark plans this filter as a partial ``WindowGroupLimit`` before the shuffle, so every map task
+keeps only its newest record per shipment: a shipment with very many records sends at most one
+row per map task across the network, and no task ever sorts a whole hot key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.sources.tables import SHIPMENT_COLUMNS
@@ -25,8 +27,8 @@ QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY recorded_at DESC) =
 def current_shipments(records: DataFrame, keep_recorded_at: bool = False) -> DataFrame:
     """One row per shipment_id: the record with the latest ``recorded_at``."""
     payload = [c for c in records.columns if c not in ("shipment_id", "recorded_at")]
-    latest = F.max_by(F.struct(*payload, "recorded_at"), "recorded_at").alias("_r")
-    out = records.groupBy("shipment_id").agg(latest).select("shipment_id", "_r.*")
+    newest_first = Window.partitionBy("shipment_id").orderBy(F.col("recorded_at").desc())
+    out = records.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") == 1).drop("_rn")
     cols = list(SHIPMENT_COLUMNS) + [c for c in payload if c not in SHIPMENT_COLUMNS]
     if keep_recorded_at:
         cols.append("recorded_at")

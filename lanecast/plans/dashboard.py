@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lanecast.operators import distributions, geo, reports, seasonality
 from lanecast.operators.filters import filter_shipments
+from lanecast.session import materialize
 
 
 def _panel(name: str, df: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def _panel(name: str, df: DataFrame) -> DataFrame:
 def shipment_dashboard(shipments: DataFrame, warehouses: DataFrame, cities: DataFrame, top_n: int = 15,
                        **filters) -> DataFrame:
     """KPIs, seasonality, top routes, distributions, punctuality and maps for one filter set."""
-    rows = filter_shipments(shipments, **filters)
+    rows = materialize(filter_shipments(shipments, **filters), "dashboard_rows")
     origins = geo.origin_volume(rows, warehouses, cities)
     destinations = geo.destination_volume(rows, cities)
     winsorized = distributions.winsorize_metric(rows)

@@ -17,8 +17,10 @@ from lanecast.sources.tables import read_shipment_records, read_table
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current shipments: the latest record per shipment_id."""
-    return current_shipments(read_shipment_records(spark, data_dir))
+    """Current shipments (the latest record per shipment_id), written once as a staged table so
+    that every branch and statistic of a job reads it instead of recomputing it."""
+    from lanecast.session import materialize
+    return materialize(current_shipments(read_shipment_records(spark, data_dir)), "current")
 
 
 def run_filter_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,3 +538,61 @@ def run_load_shipments_with_fallback(spark: SparkSession, data_dir: str) -> Data
     url = spark.conf.get(JDBC_URL_SETTING, None)
     rows, _ = jdbc.load_shipments_with_fallback(spark, table_path(data_dir, "shipments"), url=url)
     return rows
+
+
+# Reference SQL of the model-routing and request-feature queries (DuckDB) -----------------------------
+
+def _sql_over_clean(body: str, more_ctes: str = "") -> str:
+    from lanecast.operators.cleaning import CLEAN_ROWS_CTES
+    from lanecast.operators.versions import over_current
+    return over_current(body, extra_ctes=CLEAN_ROWS_CTES + ("," + more_ctes if more_ctes else ""))
+
+
+_SEGMENT_COUNTS_CTES = """
+tr AS (SELECT * FROM clean WHERE shipment_date IS NULL OR shipment_date < DATE '2024-07-01'),
+segs AS (
+  SELECT 'dhl_long' AS segment, count_if(carrier = 'DHL' AND coalesce(distance_miles > 2000, false)) AS training_rows,
+         11 AS need FROM tr
+  UNION ALL SELECT 'dhl_heavy', count_if(carrier = 'DHL' AND coalesce(weight_kg > 30, false)), 6 FROM tr
+  UNION ALL SELECT 'dhl_normal', count_if(carrier = 'DHL' AND NOT coalesce(distance_miles > 2000, false)
+                                          AND NOT coalesce(weight_kg > 30, false)), 30 FROM tr)
+"""
+
+TRAIN_DHL_SEGMENT_MODELS_SQL = _sql_over_clean(
+    "SELECT segment, training_rows, training_rows >= need AS trained FROM segs", _SEGMENT_COUNTS_CTES)
+
+SEGMENT_MODEL_ROUTING_SQL = _sql_over_clean("""
+SELECT c.shipment_id, c.carrier,
+       CASE WHEN c.carrier = 'DHL' THEN
+              CASE WHEN coalesce(c.weight_kg > 30, false) AND h.trained THEN 'dhl_heavy'
+                   WHEN coalesce(c.distance_miles > 2000, false) AND l.trained THEN 'dhl_long'
+                   WHEN n.trained THEN 'dhl_normal' ELSE 'global' END
+            WHEN c.carrier IN ('UPS', 'FedEx', 'Amazon Logistics', 'LaserShip', 'OnTrac', 'USPS') THEN 'pooled'
+            ELSE 'global' END AS model
+FROM clean c,
+     (SELECT training_rows >= need AS trained FROM segs WHERE segment = 'dhl_heavy') h,
+     (SELECT training_rows >= need AS trained FROM segs WHERE segment = 'dhl_long') l,
+     (SELECT training_rows >= need AS trained FROM segs WHERE segment = 'dhl_normal') n
+""", _SEGMENT_COUNTS_CTES)
+
+
+def _request_features_sql() -> str:
+    from lanecast.operators.geo import REQUEST_CTES
+    from lanecast.operators.transit import QUOTE_PAIR_CTES
+    from lanecast.plans.features import FEATURE_SELECT_SQL
+    body = f"""
+SELECT p.request_id, p.carrier, p.distance_miles, p.month, p.day_of_week, p.is_holiday_season, p.is_dhl, p.route,
+       p.is_problem_route, p.dhl_distance_tier, coalesce(rc.n, 0) AS carrier_route_count,
+       coalesce(rc.m, (SELECT avg(transit_days) FROM trn WHERE transit_days IS NOT NULL)) AS days_mean_carrier_route
+FROM (SELECT request_id, carrier, distance_miles, {FEATURE_SELECT_SQL}
+      FROM (SELECT * REPLACE (coalesce(origin_warehouse, 'Unknown') AS origin_warehouse,
+                              coalesce(destination, 'Unknown') AS destination) FROM pairs)) p
+LEFT JOIN (SELECT carrier, origin_warehouse || '→' || destination AS route, count(*) AS n, avg(transit_days) AS m
+           FROM trn GROUP BY 1, 2) rc
+  ON rc.carrier = p.carrier AND rc.route = p.route
+"""
+    trn = "trn AS (SELECT * FROM clean WHERE shipment_date IS NULL OR shipment_date < DATE '2024-07-01')"
+    return _sql_over_clean(body, ",".join([trn, REQUEST_CTES, QUOTE_PAIR_CTES]))
+
+
+REQUEST_FEATURES_SQL = _request_features_sql()
