@@ -32,11 +32,15 @@ def _prob_name(p: float) -> str:
     return "p_" + repr(float(p)).replace(".", "_").replace("-", "m")
 
 
-def _largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    if not keys:
-        row = df.agg(F.count(F.lit(1)).alias("n")).first()
-    else:
-        row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("n")).first()
+def _largest_group(df: DataFrame, keys: Sequence[str], limit: int) -> int:
+    """Size of the largest group, or the total row count when that is already within ``limit``.
+
+    The total needs no shuffle; only when it exceeds the limit are the groups counted.
+    """
+    total = int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0)
+    if not keys or total <= limit:
+        return total
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("n")).first()
     return int(row["n"] or 0)
 
 
@@ -118,7 +122,7 @@ def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
         return grouped.select(*keys, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)],
                               *([count_name] if count_name else []))
     if method == "auto":
-        method = "memory" if _largest_group(base, keys) <= memory_limit else "sorted"
+        method = "memory" if _largest_group(base, keys, memory_limit) <= memory_limit else "sorted"
     if method == "memory":
         out = _memory_percentiles(base, keys, probs, names, count_name)
     elif method == "sorted":

@@ -16,11 +16,17 @@ from lanecast.sources import feed
 from lanecast.sources.tables import read_shipment_records, read_table
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current shipments (the latest record per shipment_id), written once as a staged table so
-    that every branch and statistic of a job reads it instead of recomputing it."""
-    from lanecast.session import materialize
-    return materialize(current_shipments(read_shipment_records(spark, data_dir)), "current")
+def current(spark: SparkSession, data_dir: str, stage: bool = False) -> DataFrame:
+    """Current shipments: the latest record per shipment_id.
+
+    Jobs that read the current state in several branches or statistics pass ``stage=True``: it
+    is then written once as a staged table and every branch reads that table.
+    """
+    rows = current_shipments(read_shipment_records(spark, data_dir))
+    if stage:
+        from lanecast.session import materialize
+        return materialize(rows, "current")
+    return rows
 
 
 def run_filter_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +92,7 @@ def run_cost_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cost_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonality.cost_seasonality(current(spark, data_dir))
+    return seasonality.cost_seasonality(current(spark, data_dir, stage=True))
 
 
 def run_transit_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +178,7 @@ def run_destination_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_network_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    ships, gaz = current(spark, data_dir), cities(spark, data_dir)
+    ships, gaz = current(spark, data_dir, stage=True), cities(spark, data_dir)
     origins = geo.origin_volume(ships, read_table(spark, data_dir, "warehouses"), gaz)
     return geo.network_centroid(origins, geo.destination_volume(ships, gaz))
 
@@ -285,12 +291,13 @@ def run_hash_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Quote preparation ---------------------------------------------------------------------------
 
-def quote_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_pairs(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Quotable requests paired with every history carrier, with their distances."""
     requests = read_table(spark, data_dir, "quote_requests")
     wh, gaz = read_table(spark, data_dir, "warehouses"), cities(spark, data_dir)
     quotable = transit.quotable_requests(requests, wh, gaz)
-    pairs = transit.expand_carriers(quotable, current(spark, data_dir))
+    history = history if history is not None else current(spark, data_dir)
+    pairs = transit.expand_carriers(quotable, history)
     return transit.with_request_distance(pairs, requests, wh, gaz)
 
 
@@ -302,12 +309,14 @@ def run_expand_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_transit_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transit.transit_backoff(quote_pairs(spark, data_dir), current(spark, data_dir))
+    history = current(spark, data_dir, stage=True)
+    return transit.transit_backoff(quote_pairs(spark, data_dir, history), history)
 
 
 def transit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = quote_pairs(spark, data_dir)
-    backoff = transit.transit_backoff(pairs, current(spark, data_dir))
+    history = current(spark, data_dir, stage=True)
+    pairs = quote_pairs(spark, data_dir, history)
+    backoff = transit.transit_backoff(pairs, history)
     info = pairs.select("request_id", "carrier", F.col("distance_miles").alias("miles"), "shipment_date")
     return transit.transit_range(backoff.join(info, ["request_id", "carrier"]), miles="miles")
 
@@ -330,7 +339,7 @@ def run_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     train = time_split(features.with_route(clean_rows(spark, data_dir), rules)).where(F.col("split") == "train")
     counts = encoding.carrier_route_count_table(train)
     means, global_mean = encoding.target_mean_tables(train)
-    pairs = quote_pairs(spark, data_dir).withColumns({
+    pairs = quote_pairs(spark, data_dir, current(spark, data_dir, stage=True)).withColumns({
         "origin_warehouse": F.coalesce(F.col("origin_warehouse"), F.lit("Unknown")),
         "destination": F.coalesce(F.col("destination"), F.lit("Unknown"))})
     rows = features.model_features(pairs.withColumnRenamed("request_id", "shipment_id"), rules)
@@ -473,7 +482,7 @@ def run_quote_all_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = trained_bundle(spark, data_dir)
     requests = read_table(spark, data_dir, "quote_requests")
     wh, gaz = read_table(spark, data_dir, "warehouses"), cities(spark, data_dir)
-    quotes = quoting.quote_all_carriers(requests, current(spark, data_dir), wh, gaz,
+    quotes = quoting.quote_all_carriers(requests, current(spark, data_dir, stage=True), wh, gaz,
                                         read_table(spark, data_dir, "route_rules"),
                                         read_table(spark, data_dir, "carrier_factors"), bundle)
     out = registry.models_root(spark, data_dir) + "/quotes"
