@@ -16,6 +16,10 @@ Exact percentiles come from one of two plans:
 
 ``approx`` uses ``percentile_approx``, whose answers are values of the group with a rank error
 of at most n / accuracy.
+
+The numbered rows of the sorted plan are written once as a staged table before they are
+counted and joined: a range partitioning is sampled per shuffle, so two separately planned
+branches could otherwise see different partition boundaries and disagree on ranks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanecast.session import materialize
+
 DEFAULT_MEMORY_LIMIT = 2_000_000
 
 
@@ -59,10 +65,10 @@ def _sorted_percentiles(df: DataFrame, keys: Sequence[str], probs: Sequence[floa
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*keys, "_v"]
-    ranked = (df.repartitionByRange(n_parts, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_idx", F.monotonically_increasing_id()))
+    ranked = materialize(df.repartitionByRange(n_parts, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_idx", F.monotonically_increasing_id()), "ranked")
     # Small table: one row per (partition, group) piece with its size and first row id.
     pieces = ranked.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
@@ -162,9 +168,9 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [*keys, *order]
-    ranked = (df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()))
+    ranked = materialize(df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_idx", F.monotonically_increasing_id()), "ranked")
     pieces = ranked.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     pieces = (pieces.withColumn("_start", F.sum("_c").over(by_group.orderBy("_pid")) - F.col("_c"))

@@ -605,3 +605,7 @@ LEFT JOIN (SELECT carrier, origin_warehouse || '→' || destination AS route, co
 
 
 REQUEST_FEATURES_SQL = _request_features_sql()
+
+
+def run_transit_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transit.transit_window_coverage(current(spark, data_dir, stage=True))

@@ -55,3 +55,17 @@ def test_folds_are_balanced_and_seeded(spark):
     folds = encoding.assign_folds(df, seed=42)
     shares = [r["n"] / 20000 for r in folds.groupBy("fold").agg(F.count("*").alias("n")).collect()]
     assert len(shares) == 5 and all(0.18 <= s <= 0.22 for s in shares)
+
+
+def test_split_is_exact_on_real_cleaned_rows(spark):
+    import math
+
+    from lanecast.plans import jobs
+    from tests.conftest import sf_dir
+
+    clean = jobs.clean_rows(spark, sf_dir("0.01"))
+    split = encoding.stratified_split(clean, seed=42)
+    counts = split.groupBy("carrier").agg(F.count("*").alias("n"),
+                                          F.count_if(F.col("split") == "validation").alias("v")).collect()
+    assert counts and all(r["v"] == math.ceil(r["n"] / 5) for r in counts)
+    assert split.select("shipment_id").distinct().count() == clean.count()

@@ -74,3 +74,45 @@ def test_carriers_fall_back_when_history_has_none(spark):
                                 "shipment_date date")
     got = sorted(r["carrier"] for r in transit.expand_carriers(req, hist).collect())
     assert got == ["DHL", "FedEx", "UPS", "USPS"]
+
+
+def test_window_coverage_matches_a_brute_force(spark):
+    import numpy as np
+
+    from tests.conftest import sf_dir
+    from lanecast.plans import jobs
+
+    cur = jobs.current(spark, sf_dir("0.001"))
+    got = {r["carrier"]: (r["shipments"], r["within_window"], r["early"], r["late"])
+           for r in transit.transit_window_coverage(cur).collect()}
+    pdf = cur.toPandas()
+    strip = lambda s: s.strip() if isinstance(s, str) else s
+    pdf["c"] = pdf["carrier"].map(strip)
+    pdf["d"] = pdf["destination"].map(strip)
+    hist = pdf[pdf["transit_days"].notna()]
+    levels = [lambda h, r: h[(h.c == r.c) & (h.origin_warehouse == r.origin_warehouse) & (h.d == r.d)],
+              lambda h, r: h[(h.c == r.c) & (h.origin_warehouse == r.origin_warehouse)],
+              lambda h, r: h[(h.origin_warehouse == r.origin_warehouse) & (h.d == r.d)],
+              lambda h, r: h[h.c == r.c],
+              lambda h, r: h]
+    want = {}
+    rows = pdf[pdf.shipment_date.notna() & pdf.delivery_date.notna() & pdf.origin_warehouse.notna()
+               & pdf.c.notna() & (pdf.c != "") & pdf.d.notna()]
+    for r in rows.itertuples():
+        samples = [f(hist, r).transit_days.to_numpy() for f in levels]
+        pick = next((s for s in samples if len(s) >= 6), next((s for s in samples if len(s) >= 1), None))
+        if pick is not None and len(pick) >= 6:
+            lo, hi = np.floor(np.quantile(pick, 0.25)), np.ceil(np.quantile(pick, 0.75))
+        elif pick is not None and len(pick) >= 1:
+            m = np.quantile(pick, 0.5)
+            lo, hi = np.floor(m - 1), np.ceil(m + 1)
+        else:
+            miles = 0 if r.distance_miles != r.distance_miles or r.distance_miles is None else r.distance_miles
+            lo, hi = next(((a, b) for bound, a, b in ((250, 1, 2), (600, 2, 4), (1200, 3, 6), (2000, 4, 7))
+                           if miles < bound), (5, 9))
+        lo = max(1, int(lo))
+        hi = max(lo, int(hi))
+        actual = (r.delivery_date - r.shipment_date).days
+        n, w, e, late = want.get(r.c, (0, 0, 0, 0))
+        want[r.c] = (n + 1, w + (lo <= actual <= hi), e + (actual < lo), late + (actual > hi))
+    assert got == want
