@@ -389,25 +389,38 @@ def run_train_transit_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "shipment_id", "carrier", F.col("transit_days").alias("actual"), "predicted")
 
 
-def run_tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lanecast.plans import training
+def tuned_trials(spark: SparkSession, data_dir: str, prep=None) -> DataFrame:
+    """Search results of both targets for this data set, searched once and then reused.
+
+    The trials are a function of the data, the seed and the search configuration, so a stored
+    complete result is read back instead of being searched again.
+    """
+    from lanecast.plans import registry, training
+    from lanecast.sources import artifacts
     o = training.TrainingOptions()
-    prep = _prepared(spark, data_dir)
-    cost = training.tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-    days = training.tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-    return cost.unionByName(days)
+    path = registry.tuning_dir(spark, data_dir, o.seed, o.tune_trials, o.trial_rounds)
+    if not artifacts.is_complete(spark, path):
+        prep = prep or _prepared(spark, data_dir, o.seed)
+        cost = training.tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+        days = training.tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+        artifacts.write_table(cost.unionByName(days), path, "trials")
+        artifacts.mark_complete(spark, path)
+    return artifacts.read_table(spark, path, "trials")
+
+
+def run_tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuned_trials(spark, data_dir)
 
 
 def run_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     from lanecast.plans import training
     o = training.TrainingOptions()
     prep = _prepared(spark, data_dir)
-    cost_trials = training.tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-    days_trials = training.tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-    cost = training.cross_validate(prep.cost_data, "cost", training.best_settings(cost_trials, o.trial_rounds),
-                                   o.seed, parallelism=o.parallelism)
-    days = training.cross_validate(prep.days_data, "days", training.best_settings(days_trials, o.trial_rounds),
-                                   o.seed, parallelism=o.parallelism)
+    trials = tuned_trials(spark, data_dir, prep)
+    cost_s = training.best_settings(trials.where(F.col("target") == "cost"), o.trial_rounds)
+    days_s = training.best_settings(trials.where(F.col("target") == "days"), o.trial_rounds)
+    cost = training.cross_validate(prep.cost_data, "cost", cost_s, o.seed, parallelism=o.parallelism)
+    days = training.cross_validate(prep.days_data, "days", days_s, o.seed, parallelism=o.parallelism)
     return cost.unionByName(days)
 
 
@@ -451,7 +464,7 @@ def run_train_cost_transit_models(spark: SparkSession, data_dir: str) -> DataFra
     from lanecast.plans import registry, training
     run_dir = registry.new_run_dir(spark, data_dir)
     result = training.train_cost_transit_models(current(spark, data_dir), read_table(spark, data_dir, "route_rules"),
-                                                run_dir)
+                                                run_dir, trials=tuned_trials(spark, data_dir))
     registry.publish(spark, data_dir, run_dir)
     return result
 

@@ -36,3 +36,8 @@ def latest(spark: SparkSession, data_dir: str) -> str | None:
     except AnalysisException:
         return None
     return row["path"] if row else None
+
+
+def tuning_dir(spark: SparkSession, data_dir: str, seed: int, trials: int, rounds: int) -> str:
+    """Folder of the stored search results for one data set and search configuration."""
+    return posixpath.join(models_root(spark, data_dir), f"tuning-seed{seed}-trials{trials}-rounds{rounds}")

@@ -220,9 +220,13 @@ def score_with_segments(rows: DataFrame, global_model, segment_models: dict, poo
 # The whole run ------------------------------------------------------------------------------------------
 
 def train_cost_transit_models(current: DataFrame, route_rules: DataFrame, out_dir: str,
-                              options: TrainingOptions | None = None) -> DataFrame:
+                              options: TrainingOptions | None = None, trials: DataFrame | None = None) -> DataFrame:
     """Train, calibrate, evaluate and save everything under ``out_dir``; returns the per-carrier
-    validation errors (also written as a headed CSV)."""
+    validation errors (also written as a headed CSV).
+
+    ``trials`` are stored search results for the same data and seed; when given, the search is
+    not run again and its best settings are used.
+    """
     o = options or TrainingOptions()
     spark = current.sparkSession
     with _stage("clean and split"):
@@ -230,14 +234,14 @@ def train_cost_transit_models(current: DataFrame, route_rules: DataFrame, out_di
     with _stage("encode"):
         prep = encode(rows)
     cost_s, days_s = o.cost_settings, o.days_settings
-    trials = None
-    if o.tune_trials > 0:
+    if trials is None and o.tune_trials > 0:
         with _stage("tune"):
             tc = tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
             td = tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
             trials = tc.unionByName(td)
-            cost_s = replace(best_settings(tc, cost_s.max_rounds), seed=o.seed)
-            days_s = replace(best_settings(td, days_s.max_rounds), seed=o.seed)
+    if trials is not None:
+        cost_s = replace(best_settings(trials.where(F.col("target") == "cost"), cost_s.max_rounds), seed=o.seed)
+        days_s = replace(best_settings(trials.where(F.col("target") == "days"), days_s.max_rounds), seed=o.seed)
     with _stage("global cost model"):
         cost_model = fit_cost_gbt(prep.cost_data, cost_s)
     with _stage("transit model"):
