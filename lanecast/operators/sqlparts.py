@@ -1,4 +1,4 @@
-"""DuckDB text of the shared column rules, for the reference SQL kept beside each operator."""
+"""DuckDB text of the shared column rules, for the DuckDB check SQL kept beside each operator."""
 
 from __future__ import annotations
 

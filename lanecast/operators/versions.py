@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lanecast.sources.tables import SHIPMENT_COLUMNS
 
-# DuckDB text of the current shipments, used as the leading CTE of the reference SQL of reports.
+# DuckDB text of the current shipments, used as the leading CTE of the DuckDB check SQL of reports.
 CURRENT_SHIPMENTS_SQL = """
 SELECT * EXCLUDE (recorded_at) FROM shipments
 QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY recorded_at DESC) = 1

@@ -562,7 +562,7 @@ def run_load_shipments_with_fallback(spark: SparkSession, data_dir: str) -> Data
     return rows
 
 
-# Reference SQL of the model-routing and request-feature queries (DuckDB) -----------------------------
+# DuckDB check SQL of the model-routing and request-feature queries -----------------------------
 
 def _sql_over_clean(body: str, more_ctes: str = "") -> str:
     from lanecast.operators.cleaning import CLEAN_ROWS_CTES
