@@ -61,3 +61,6 @@ ROUTE_HASH_SLOTS = 256
 # Default number of routes in the top-route reports.
 TOP_ROUTES_DEFAULT = 15
 TOP_DESTINATIONS = 15
+
+# A lane's month enters the unit-cost index only with at least this many priced shipments.
+LANE_INDEX_MIN_SHIPMENTS = 5

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from lanecast import config
 from lanecast.functions.dates import month_position, short_month_day, short_month_name, week_start_tuesday
+from lanecast.functions.text import strip_ws
 from lanecast.operators.quantiles import global_percentiles, group_percentiles
+from lanecast.operators.sqlparts import sql_strip
 from lanecast.operators.versions import over_current
 
 
@@ -192,3 +194,53 @@ def unit_cost_quantiles(shipments: DataFrame, accuracy: int = 10_000) -> DataFra
         F.percentile_approx("v", probs, accuracy).alias("_q")).select(
         "carrier", "month", "rows",
         *[F.col("_q")[i].alias(n) for i, n in enumerate(["p05", "p25", "p50", "p75", "p95"])])
+
+
+_LANE_KEYS = ["origin_warehouse", "destination", "carrier"]
+
+
+def lane_cost_index(shipments: DataFrame, min_shipments: int = config.LANE_INDEX_MIN_SHIPMENTS,
+                    method: str = "auto") -> DataFrame:
+    """Monthly median unit cost per lane and carrier, indexed to the lane's base month.
+
+    A lane is a warehouse and a trimmed destination; rows without either end or without a carrier
+    have no lane. Only calendar months with at least ``min_shipments`` priced rows count, and the
+    base month is the earliest of them, so ``cost_index`` is 100 on the base month and tracks
+    price movements from there (NULL when the base median is 0). The medians are one grouped
+    percentile pass; the base lookup is a window over the per-month rows, partitioned by lane.
+    """
+    dest = strip_ws("destination")
+    valid = (F.col("shipment_date").isNotNull() & F.col("cost").isNotNull() & (F.col("weight_kg") > 0)
+             & (F.col("distance_miles") > 0) & F.col("origin_warehouse").isNotNull() & F.col("carrier").isNotNull()
+             & (dest != ""))
+    unit = shipments.where(valid).select(
+        "origin_warehouse", dest.alias("destination"), "carrier", F.trunc("shipment_date", "month").alias("month"),
+        (F.col("cost") / (F.col("weight_kg") * F.col("distance_miles"))).alias("cost_per_kg_mile"))
+    monthly = group_percentiles(unit, [*_LANE_KEYS, "month"],
+                                "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"], method=method,
+                                count_name="shipments").where(F.col("shipments") >= min_shipments)
+    lane = Window.partitionBy(*_LANE_KEYS)
+    based = monthly.select(*_LANE_KEYS, "month", "shipments", "median_cost_per_kg_mile",
+                           F.min("month").over(lane).alias("base_month"),
+                           F.min_by("median_cost_per_kg_mile", "month").over(lane).alias("_base"))
+    return based.select(
+        *_LANE_KEYS, "month", "shipments", "median_cost_per_kg_mile", "base_month",
+        F.when(F.col("_base") != 0, F.lit(100.0) * F.col("median_cost_per_kg_mile") / F.col("_base"))
+        .alias("cost_index"))
+
+
+LANE_COST_INDEX_SQL = over_current(f"""
+SELECT origin_warehouse, destination, carrier, month, shipments, median_cost_per_kg_mile,
+       min(month) OVER lane AS base_month,
+       CASE WHEN arg_min(median_cost_per_kg_mile, month) OVER lane <> 0
+            THEN 100.0 * median_cost_per_kg_mile / arg_min(median_cost_per_kg_mile, month) OVER lane END AS cost_index
+FROM (SELECT origin_warehouse, destination, carrier, date_trunc('month', shipment_date)::DATE AS month,
+             count(*) AS shipments, quantile_cont(v, 0.5) AS median_cost_per_kg_mile
+      FROM unit GROUP BY ALL HAVING count(*) >= {config.LANE_INDEX_MIN_SHIPMENTS})
+WINDOW lane AS (PARTITION BY origin_warehouse, destination, carrier)
+""", extra_ctes=f"""unit AS (
+SELECT origin_warehouse, {sql_strip('destination')} AS destination, carrier, shipment_date,
+       cost / (weight_kg * distance_miles) AS v
+FROM current
+WHERE shipment_date IS NOT NULL AND cost IS NOT NULL AND weight_kg > 0 AND distance_miles > 0
+  AND origin_warehouse IS NOT NULL AND carrier IS NOT NULL AND {sql_strip('destination')} <> '')""")

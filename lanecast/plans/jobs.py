@@ -622,3 +622,7 @@ REQUEST_FEATURES_SQL = _request_features_sql()
 
 def run_transit_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.transit_window_coverage(current(spark, data_dir, stage=True))
+
+
+def run_lane_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasonality.lane_cost_index(current(spark, data_dir))

@@ -64,3 +64,39 @@ def test_top_routes_break_ties_by_route(spark):
     rows = [{"destination": d} for d in ("B", "A", "C", "C")]
     out = reports.top_routes_by_volume(shipments(spark, rows), n=5).collect()
     assert [(r["rank"], r["route"]) for r in out] == [(1, "CHI → C"), (2, "CHI → A"), (3, "CHI → B")]
+
+
+def _lane_index_rows():
+    # Unit cost is cost / (5 kg * 900 mi); base month March with costs 10..50 (median 30).
+    march = [{"cost": c, "shipment_date": dt.date(2024, 3, d)} for d, c in zip(range(1, 6), [10.0, 20.0, 30.0, 40.0, 50.0])]
+    # April: median 45 → index 150; rows that cannot be priced or have no lane are ignored.
+    april = [{"cost": c, "shipment_date": dt.date(2024, 4, 2)} for c in [40.0, 45.0, 45.0, 50.0, 60.0]]
+    odd = [{"cost": None, "shipment_date": dt.date(2024, 4, 3)}, {"weight_kg": 0.0, "shipment_date": dt.date(2024, 4, 3)},
+           {"carrier": None}, {"destination": "   "}, {"origin_warehouse": None}]
+    # February has too few rows to be the base month; the padded destination joins the same lane.
+    feb = [{"cost": 99.0, "shipment_date": dt.date(2024, 2, 1), "destination": " Houston "}] * 4
+    # A second carrier on the lane whose base median is 0: the index is undefined.
+    zero = [{"carrier": "DHL", "cost": 0.0}] * 5
+    return march + april + odd + feb + zero
+
+
+def test_lane_cost_index_bases_on_first_full_month(spark):
+    df = shipments(spark, _lane_index_rows())
+    got = {(r["carrier"], str(r["month"])): (r["shipments"], round(r["median_cost_per_kg_mile"] * 4500, 9),
+                                             str(r["base_month"]), r["cost_index"])
+           for r in seasonality.lane_cost_index(df).collect()}
+    assert got == {("UPS", "2024-03-01"): (5, 30.0, "2024-03-01", 100.0),
+                   ("UPS", "2024-04-01"): (5, 45.0, "2024-03-01", 150.0),
+                   ("DHL", "2024-03-01"): (5, 0.0, "2024-03-01", None)}
+
+
+def test_lane_cost_index_plans_agree(spark):
+    df = shipments(spark, _lane_index_rows())
+    cols = ["origin_warehouse", "destination", "carrier", "month", "shipments", "median_cost_per_kg_mile",
+            "base_month", "cost_index"]
+    memory = sorted(tuple(r) for r in seasonality.lane_cost_index(df, method="memory").select(cols).collect())
+    ranked = sorted(tuple(r) for r in seasonality.lane_cost_index(df, method="sorted").select(cols).collect())
+    assert len(memory) == len(ranked) == 3
+    for a, b in zip(memory, ranked):
+        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-15 and a[6] == b[6]
+        assert (a[7] is None and b[7] is None) or abs(a[7] - b[7]) < 1e-9
