@@ -96,9 +96,11 @@ def cap_dhl_cost(shipments: DataFrame, k: float = 3.0, carrier: str = config.DHL
 def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint: bool = True) -> DataFrame:
     """Training rows from current shipments, in the documented cleaning order.
 
-    Each statistic (medians, fences, cap) reads the previous step's rows. With ``checkpoint``
-    those rows are written once to the shared checkpoint folder, so the statistics and the
-    final rows never recompute the steps before them.
+    Each statistic (medians, modes, fences, cap) reads the previous step's rows, but every step
+    only adds small per-carrier or one-row tables to the priced rows. With ``checkpoint`` the
+    priced rows are written once to the shared checkpoint folder; each statistic is then a
+    column-pruned scan of that table with the earlier small tables joined on, and no full copy
+    of the rows is written between steps.
     """
     keep = materialize if checkpoint else (lambda df: df)
     rows = keep(with_cost(shipments).select(*SHIPMENT_COLUMNS))
@@ -111,8 +113,8 @@ def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint:
         fence = pick(sum(sizes.values()))
         dhl = pick(sizes.get(config.DHL, 0))
     rows = impute_carrier_medians(rows, method=by_group)
-    rows = keep(impute_carrier_modes(rows))
-    rows = keep(trim_cost_iqr(rows, method=fence).drop("lower_bound", "upper_bound"))
+    rows = impute_carrier_modes(rows)
+    rows = trim_cost_iqr(rows, method=fence).drop("lower_bound", "upper_bound")
     rows = cap_dhl_cost(rows, method=dhl).drop("capped")
     return rows.select(*SHIPMENT_COLUMNS)
 
