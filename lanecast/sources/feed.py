@@ -8,7 +8,7 @@ the calendar date exists.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.functions.text import strip_ws
@@ -121,10 +121,21 @@ def parse_failures(feed: DataFrame) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV uploads as text; header names are stripped of white space."""
+    """Read headed CSV uploads as text, with the file name and 1-based record number per line.
+
+    Header names are stripped of white space. A large file may be read as several splits; each
+    record is ordered by the start of its split and its position inside it, so the numbering
+    follows the file whatever the partitioning. Numbering takes one window partitioned by file,
+    so a task holds at most one upload's lines.
+    """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    renamed = raw.toDF(*[c.strip() for c in raw.columns])
-    return renamed.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    names = [c.strip() for c in raw.columns]
+    placed = raw.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)],
+                        F.col("_metadata.file_name").alias("source_file"),
+                        F.col("_metadata.file_block_start").alias("_split"),
+                        F.monotonically_increasing_id().alias("_pos"))
+    order = Window.partitionBy("source_file").orderBy("_split", "_pos")
+    return placed.select("source_file", F.row_number().over(order).cast("bigint").alias("line_no"), *names)
 
 
 _SQL_NUM = "CASE WHEN regexp_full_match(trim({c}, ' \t\n\r'), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}, ' \t\n\r') AS DOUBLE) END"

@@ -39,3 +39,37 @@ def test_failures_report_smallest_example(spark):
             ("f.csv", 2, "W", "D", "UPS", "a", None, "1", "1", "ok", "1", "1")]
     out = feed.parse_failures(_feed(spark, rows)).collect()
     assert [(r["column_name"], r["failures"], r["lines"], r["example"]) for r in out] == [("shipment_date", 2, 2, "a")]
+
+
+def _write_upload(path, header, lines):
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(",".join(header) + "\n")
+        for line in lines:
+            f.write(",".join(line) + "\n")
+
+
+def test_csv_uploads_round_trip_with_line_numbers(spark, tmp_path):
+    header = [" Origin_Warehouse", "Destination ", "Carrier", "Shipment_Date", "Delivery_Date", "Weight_kg",
+              "Shipment_Cost", "Status", "Distance_miles", "Transit_Days"]
+    # Made-up upload lines; the second file is long enough to be read as several splits.
+    small = [["Warehouse_CHI", '"Portland, OR"', "UPS", "2024-01-02", "", "1.5", "12", "Delivered", "900", "3"],
+             ["Warehouse_HOU", "Dallas", " dhl", "2024-01-03 10:00:00", "2024-01-05", "n/a", "7.25", "Lost", "", "2"]]
+    big = [["Warehouse_ATL", f"City{i}", "FedEx", "2024-02-01", "2024-02-04", str(i), str(2 * i), "Delivered",
+            "100", "3"] for i in range(1, 3001)]
+    _write_upload(tmp_path / "a.csv", header, small)
+    _write_upload(tmp_path / "b.csv", header, big)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert spark.read.option("header", True).csv(str(tmp_path)).rdd.getNumPartitions() > 2
+        raw = feed.read_feed_csv(spark, str(tmp_path))
+        rows = {(r["source_file"], r["line_no"]): r for r in feed.ingest_shipment_feed(raw).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3002
+    a1, a2 = rows[("a.csv", 1)], rows[("a.csv", 2)]
+    assert (a1["destination"], a1["delivery_date"], a1["weight_kg"], a1["cost"], a1["bad_fields"]) == \
+        ("Portland, OR", None, 1.5, 12.0, 0)
+    assert (a2["carrier"], str(a2["shipment_date"]), a2["weight_kg"], a2["distance_miles"], a2["bad_fields"]) == \
+        (" dhl", "2024-01-03", None, None, 1)
+    assert all(rows[("b.csv", i)]["weight_kg"] == float(i) and rows[("b.csv", i)]["destination"] == f"City{i}"
+               for i in range(1, 3001))
