@@ -98,9 +98,10 @@ def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint:
 
     Each statistic (medians, modes, fences, cap) reads the previous step's rows, but every step
     only adds small per-carrier or one-row tables to the priced rows. With ``checkpoint`` the
-    priced rows are written once to the shared checkpoint folder; each statistic is then a
-    column-pruned scan of that table with the earlier small tables joined on, and no full copy
-    of the rows is written between steps.
+    priced rows are written once to the shared checkpoint folder and each statistic is a
+    column-pruned scan of that table with the earlier small tables joined on; no copy is written
+    between steps. The cleaned rows are written once more at the end, so jobs that read them
+    several times never re-run the statistics.
     """
     keep = materialize if checkpoint else (lambda df: df)
     rows = keep(with_cost(shipments).select(*SHIPMENT_COLUMNS))
@@ -116,7 +117,7 @@ def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint:
     rows = impute_carrier_modes(rows)
     rows = trim_cost_iqr(rows, method=fence).drop("lower_bound", "upper_bound")
     rows = cap_dhl_cost(rows, method=dhl).drop("capped")
-    return rows.select(*SHIPMENT_COLUMNS)
+    return keep(rows.select(*SHIPMENT_COLUMNS))
 
 
 def carrier_data_quality(shipments: DataFrame) -> DataFrame:
