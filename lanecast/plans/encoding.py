@@ -27,21 +27,30 @@ def seeded_hash(salt: str, seed: int, key: str = "shipment_id") -> Column:
 def stratified_split(rows: DataFrame, seed: int = 42, fraction: float = 0.2,
                      stratum: str = "carrier") -> DataFrame:
     """Label each row 'train' or 'validation': exactly ceil(n·fraction) validation rows per
-    carrier, chosen by a seeded hash of the shipment id.
+    carrier, those first in the order of a seeded hash of the shipment id (ids break ties).
 
     When there is only one carrier or some carrier has a single row the split ignores carriers.
-    Ranks within a carrier come from a range-partitioned sort, so a large carrier is spread
-    over many tasks.
+    Only (carrier, hash, id) are ranked, by a range-partitioned sort, so a large carrier is
+    spread over many tasks and the stored ranking holds three columns. Each carrier's last
+    validation (hash, id) becomes a threshold table with one row per carrier; the rows are
+    labelled against it without being sorted or shuffled themselves.
     """
     sizes = rows.groupBy(stratum).agg(F.count(F.lit(1)).alias("n")).agg(
         F.count(F.lit(1)).alias("groups"), F.min("n").alias("smallest")).first()
     stratified = sizes["groups"] is not None and sizes["groups"] > 1 and (sizes["smallest"] or 0) > 1
     keyed = rows.withColumn("_h", seeded_hash("split", seed))
     keys = [stratum] if stratified else []
-    ranked = rank_within_groups(keyed, keys, ["_h", "shipment_id"])
+    ranked = rank_within_groups(keyed.select(*keys, "_h", "shipment_id"), keys, ["_h", "shipment_id"])
     take = F.ceil(F.col("_n") * F.lit(float(fraction)) - F.lit(1e-9))
-    split = F.when(F.col("_rank") < take, F.lit("validation")).otherwise(F.lit("train"))
-    return ranked.withColumn("split", split).drop("_h", "_rank", "_n")
+    last = ranked.where(F.col("_rank") == take - 1).select(
+        *keys, F.struct(F.col("_h").alias("h"), F.col("shipment_id").alias("id")).alias("_last"))
+    if keys:
+        labelled = keyed.join(last, keys, "left")
+    else:
+        labelled = keyed.withColumn("_last", last.select("_last").scalar())
+    own = F.struct(F.col("_h").alias("h"), F.col("shipment_id").alias("id"))
+    split = F.when(F.col("_last").isNotNull() & (own <= F.col("_last")), F.lit("validation")).otherwise(F.lit("train"))
+    return labelled.withColumn("split", split).select(*rows.columns, "split")
 
 
 def assign_folds(train_rows: DataFrame, seed: int = 42, folds: int = 5) -> DataFrame:

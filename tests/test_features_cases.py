@@ -85,3 +85,18 @@ def test_standardization_fills_medians_before_moments(spark):
         assert abs(got["a"]["stddev"] - std) < 1e-12
         assert (got["b"]["median"], got["b"]["mean"], got["b"]["stddev"]) == (5.0, 5.0, 0.0)
         assert (got["c"]["median"], got["c"]["mean"], got["c"]["stddev"]) == (None, None, None)
+
+
+def test_split_picks_the_first_hashes_of_each_carrier(spark):
+    import math
+
+    rows = [{"carrier": c} for c in ["UPS"] * 41 + ["DHL"] * 13 + ["USPS"] * 3]
+    df = shipments(spark, rows)
+    hashed = df.select("shipment_id", "carrier", encoding.seeded_hash("split", 7).alias("h")).collect()
+    expected = set()
+    for c in {r["carrier"] for r in hashed}:
+        group = sorted((r["h"], r["shipment_id"]) for r in hashed if r["carrier"] == c)
+        expected |= {sid for _, sid in group[:math.ceil(len(group) * 0.2 - 1e-9)]}
+    got = {r["shipment_id"] for r in encoding.stratified_split(df, seed=7).where(F.col("split") == "validation")
+           .collect()}
+    assert got == expected
