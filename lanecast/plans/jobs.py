@@ -626,3 +626,9 @@ def run_transit_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_lane_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.lane_cost_index(current(spark, data_dir))
+
+
+def run_quote_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit-window coverage of the shipments dated from the training cut-off on, quoted from
+    the history recorded before it."""
+    return transit.quote_window_backtest(read_shipment_records(spark, data_dir), TRAINING_CUTOFF)

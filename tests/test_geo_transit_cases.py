@@ -76,28 +76,27 @@ def test_carriers_fall_back_when_history_has_none(spark):
     assert got == ["DHL", "FedEx", "UPS", "USPS"]
 
 
-def test_window_coverage_matches_a_brute_force(spark):
-    import numpy as np
+def _strip(s):
+    return s.strip() if isinstance(s, str) else s
 
-    from tests.conftest import sf_dir
-    from lanecast.plans import jobs
 
-    cur = jobs.current(spark, sf_dir("0.001"))
-    got = {r["carrier"]: (r["shipments"], r["within_window"], r["early"], r["late"])
-           for r in transit.transit_window_coverage(cur).collect()}
-    pdf = cur.toPandas()
-    strip = lambda s: s.strip() if isinstance(s, str) else s
-    pdf["c"] = pdf["carrier"].map(strip)
-    pdf["d"] = pdf["destination"].map(strip)
-    hist = pdf[pdf["transit_days"].notna()]
+def _brute_force_coverage(history, judged):
+    """Per carrier (shipments, within, early, late) of the judged rows, quoted from ``history``."""
+    import numpy as np
+
+    history, judged = history.copy(), judged.copy()
+    for pdf in (history, judged):
+        pdf["c"] = pdf["carrier"].map(_strip)
+        pdf["d"] = pdf["destination"].map(_strip)
+    hist = history[history["transit_days"].notna()]
     levels = [lambda h, r: h[(h.c == r.c) & (h.origin_warehouse == r.origin_warehouse) & (h.d == r.d)],
               lambda h, r: h[(h.c == r.c) & (h.origin_warehouse == r.origin_warehouse)],
               lambda h, r: h[(h.origin_warehouse == r.origin_warehouse) & (h.d == r.d)],
               lambda h, r: h[h.c == r.c],
               lambda h, r: h]
     want = {}
-    rows = pdf[pdf.shipment_date.notna() & pdf.delivery_date.notna() & pdf.origin_warehouse.notna()
-               & pdf.c.notna() & (pdf.c != "") & pdf.d.notna()]
+    rows = judged[judged.shipment_date.notna() & judged.delivery_date.notna() & judged.origin_warehouse.notna()
+                  & judged.c.notna() & (judged.c != "") & judged.d.notna()]
     for r in rows.itertuples():
         samples = [f(hist, r).transit_days.to_numpy() for f in levels]
         pick = next((s for s in samples if len(s) >= 6), next((s for s in samples if len(s) >= 1), None))
@@ -115,4 +114,37 @@ def test_window_coverage_matches_a_brute_force(spark):
         actual = (r.delivery_date - r.shipment_date).days
         n, w, e, late = want.get(r.c, (0, 0, 0, 0))
         want[r.c] = (n + 1, w + (lo <= actual <= hi), e + (actual < lo), late + (actual > hi))
-    assert got == want
+    return want
+
+
+def _coverage_counts(df):
+    return {r["carrier"]: (r["shipments"], r["within_window"], r["early"], r["late"]) for r in df.collect()}
+
+
+def test_window_coverage_matches_a_brute_force(spark):
+    from tests.conftest import sf_dir
+    from lanecast.plans import jobs
+
+    cur = jobs.current(spark, sf_dir("0.001"))
+    pdf = cur.toPandas()
+    assert _coverage_counts(transit.transit_window_coverage(cur)) == _brute_force_coverage(pdf, pdf)
+
+
+def test_backtest_quotes_only_from_what_was_recorded_before_the_cutoff(spark):
+    import datetime as dt
+
+    from tests.conftest import odd_dir, sf_dir
+    from lanecast.sources.tables import read_shipment_records
+
+    cutoff = "2024-07-01"
+    for folder in (sf_dir("0.001"), odd_dir()):
+        records = read_shipment_records(spark, folder)
+        got = _coverage_counts(transit.quote_window_backtest(records, cutoff, stage=False))
+        pdf = records.toPandas()
+        newest = lambda df: df.sort_values("recorded_at").groupby("shipment_id", as_index=False).tail(1)
+        day = dt.date(2024, 7, 1)
+        known = newest(pdf[pdf.recorded_at < dt.datetime(2024, 7, 1)])
+        history = known[known.shipment_date.notna() & (known.shipment_date < day)]
+        latest = newest(pdf)
+        judged = latest[latest.shipment_date.notna() & (latest.shipment_date >= day)]
+        assert got and got == _brute_force_coverage(history, judged)
