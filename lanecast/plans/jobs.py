@@ -221,8 +221,9 @@ def run_late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_CUTOFF = "2024-07-01"
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_training_rows(current(spark, data_dir))
+def clean_rows(spark: SparkSession, data_dir: str, current_rows: DataFrame | None = None) -> DataFrame:
+    """Cleaned training rows; jobs that already staged the current shipments pass them in."""
+    return cleaning.clean_training_rows(current_rows if current_rows is not None else current(spark, data_dir))
 
 
 def time_split(rows: DataFrame, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
@@ -336,10 +337,11 @@ def run_approx_lane_transit_quartiles(spark: SparkSession, data_dir: str) -> Dat
 
 def run_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "route_rules")
-    train = time_split(features.with_route(clean_rows(spark, data_dir), rules)).where(F.col("split") == "train")
+    history = current(spark, data_dir, stage=True)
+    train = time_split(features.with_route(clean_rows(spark, data_dir, history), rules)).where(F.col("split") == "train")
     counts = encoding.carrier_route_count_table(train)
     means, global_mean = encoding.target_mean_tables(train)
-    pairs = quote_pairs(spark, data_dir, current(spark, data_dir, stage=True)).withColumns({
+    pairs = quote_pairs(spark, data_dir, history).withColumns({
         "origin_warehouse": F.coalesce(F.col("origin_warehouse"), F.lit("Unknown")),
         "destination": F.coalesce(F.col("destination"), F.lit("Unknown"))})
     rows = features.model_features(pairs.withColumnRenamed("request_id", "shipment_id"), rules)
