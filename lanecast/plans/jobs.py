@@ -317,9 +317,9 @@ def run_transit_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def transit_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     history = current(spark, data_dir, stage=True)
     pairs = quote_pairs(spark, data_dir, history)
-    backoff = transit.transit_backoff(pairs, history)
-    info = pairs.select("request_id", "carrier", F.col("distance_miles").alias("miles"), "shipment_date")
-    return transit.transit_range(backoff.join(info, ["request_id", "carrier"]), miles="miles")
+    backoff = transit.transit_backoff(pairs.withColumnRenamed("distance_miles", "miles"), history,
+                                      keep=("miles", "shipment_date"))
+    return transit.transit_range(backoff, miles="miles")
 
 
 def run_transit_range(spark: SparkSession, data_dir: str) -> DataFrame:
