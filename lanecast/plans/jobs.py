@@ -634,3 +634,7 @@ def run_quote_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit-window coverage of the shipments dated from the training cut-off on, quoted from
     the history recorded before it."""
     return transit.quote_window_backtest(read_shipment_records(spark, data_dir), TRAINING_CUTOFF)
+
+
+TRANSIT_WINDOW_COVERAGE_SQL = transit.transit_window_coverage_sql()
+QUOTE_WINDOW_BACKTEST_SQL = transit.quote_window_backtest_sql(TRAINING_CUTOFF)
