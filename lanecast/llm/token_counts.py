@@ -23,7 +23,7 @@ from lanecast.sources.tables import read_table
 #: Pre-tokens whose piece counts every task holds in memory; the others are joined by a shuffle.
 FREQUENT_WORDS = 250_000
 #: Distinct pre-tokens that a task counts before it hands them on.
-COUNTER_WORDS = 400_000
+COUNTER_WORDS = 100_000
 TOKEN_LIMIT = 2048
 
 
@@ -45,6 +45,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _piece_counter(model: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side already
         tokenizer = Tokenizer.from_str(model)
         for batch in batches:
             words = [w.decode() for w in batch.column("word").to_pylist()]
