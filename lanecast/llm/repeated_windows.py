@@ -89,7 +89,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _spans(units: np.ndarray, lengths: tuple[int, int]) -> list[np.ndarray]:
+def stretches(units: np.ndarray, lengths: tuple[int, int]) -> list[np.ndarray]:
     """Fingerprints of all stretches of each length, by joining stretches of powers of two."""
     found: list = [None, None]
     stretch, size, level = units, 1, 0
@@ -117,7 +117,7 @@ def blocks(units: np.ndarray, windows: Windows) -> Iterator[tuple[np.ndarray, ..
     fingerprints of all places and of all windows."""
     for base in range(0, max(len(units) - windows.width + 1, 0), PIECE - windows.width + 1):
         piece = units[base:base + PIECE]
-        grains, whole = _spans(piece, (windows.grain, windows.width))
+        grains, whole = stretches(piece, (windows.grain, windows.width))
         grains = mixed(grains)
         ranked = (grains & ~PLACE) | np.arange(len(grains), dtype=np.uint64)
         elected = (_sliding_min(ranked, windows.width - windows.grain + 1) & PLACE).astype(np.int64)
@@ -130,7 +130,7 @@ def _rows(h, u, doc_ids, at, n, state) -> pa.RecordBatch:
                             "n": n.astype(np.int32), "state": state.astype(np.int8)})
 
 
-def _run_starts(*columns: np.ndarray) -> np.ndarray:
+def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before in any of ``columns``."""
     new = np.ones(len(columns[0]), bool)
     new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
@@ -154,7 +154,7 @@ def _block_rows(windows: Windows):
             h, u, doc_ids, at, n = map(np.concatenate, zip(*parts))
             order = np.lexsort((at, doc_ids, u, h))
             h, u, doc_ids, at, n = (c[order] for c in (h, u, doc_ids, at, n))
-            first = np.flatnonzero(_run_starts(h, u))
+            first = np.flatnonzero(run_starts(h, u))
             lead = np.repeat(first, np.diff(first, append=len(h)))
             elsewhere = (doc_ids != doc_ids[lead]) | (at != at[lead])
             state = np.full(len(h), UNKNOWN)
@@ -171,7 +171,7 @@ def _settled_rows(doc_ids: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.Reco
     """Adjoining blocks in one row, under keys of their own that spread over all partitions."""
     order = np.lexsort((at, doc_ids))
     doc_ids, at, n = doc_ids[order], at[order], n[order]
-    new = _run_starts(doc_ids, at - np.cumsum(n) + n)
+    new = run_starts(doc_ids, at - np.cumsum(n) + n)
     starts = np.flatnonzero(new)
     key = mixed(doc_ids[starts].astype(np.uint64) * RADIX + at[starts].astype(np.uint64))
     return _rows(key, key, doc_ids[starts], at[starts], np.add.reduceat(n, starts), np.full(len(starts), SETTLED))
@@ -193,7 +193,7 @@ def _walk(first_stays: bool):
             c = {name: np.concatenate([old, batch.column(name).to_numpy()]) for name, old in kept.items()}
             size = len(c["h"])
             opened, told = (np.concatenate([x, np.zeros(size - len(x), bool)]) for x in (opened, told))
-            new_h, new_u = _run_starts(c["h"]), _run_starts(c["h"], c["u"])
+            new_h, new_u = run_starts(c["h"]), run_starts(c["h"], c["u"])
             first = np.flatnonzero(new_u)
             lead = np.repeat(first, np.diff(first, append=size))
             elsewhere = (c["doc_id"] != c["doc_id"][lead]) | (c["at"] != c["at"][lead])
