@@ -242,8 +242,8 @@ def covered(marks: pa.Scalar, high: int, size: int, width: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def _marked(rows: DataFrame, first_stays: bool) -> DataFrame:
-    return (rows.repartition("h").sortWithinPartitions("h", "u", "doc_id", "at")
+def _marked(rows: DataFrame, first_stays: bool, keys: tuple[str, ...] = ("h",)) -> DataFrame:
+    return (rows.repartition(*keys).sortWithinPartitions("h", "u", "doc_id", "at")
             .mapInArrow(_walk(first_stays), MARKS))
 
 
@@ -264,7 +264,7 @@ def repeated_windows(docs: DataFrame, windows: Windows) -> DataFrame:
                         high.alias("high"))
     marks = materialize(_marked(keyed.mapInArrow(_block_rows(windows), ROWS), windows.first_stays), "blocks")
     single = (_with_marks(keyed, marks.where("open"), "inner").mapInArrow(_window_rows(windows), ROWS))
-    closer = materialize(_marked(single, windows.first_stays).where("not open"), "windows")
+    closer = materialize(_marked(single, windows.first_stays, ("h", "u")).where("not open"), "windows")
     return _with_marks(keyed, marks.where("not open").unionByName(closer), "left")
 
 
