@@ -2,12 +2,12 @@
 
 Two sets with a similarity of at least ``t`` share a shingle among the first ``(1 - t) * size + 1``
 of each, in any order common to all sets. The order chosen here puts shingles that no other document
-holds first, so prefixes of ordinary documents match nothing.
+holds first and then rare ones, so prefixes of ordinary documents match nothing.
 
 Documents with the same shingles form one group from the start, and groups with the same prefix and
-size are compared with one member first. Candidate pairs are drawn in rounds: first each group with
-one leader per shared shingle, then only pairs of groups that are not connected yet. Every link is
-verified on the whole shingle sets.
+size form one group, which is compared as its first member. Candidate pairs are drawn twice: first
+each group with one leader per shared shingle, then the members of groups that are not connected
+yet. Every link is verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from lanecast.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-#: Rounds of comparing with one leader per shared shingle before all remaining pairs are drawn.
-LEADER_ROUNDS = 2
 
 
 def shingles(raw: bytes, width: int) -> np.ndarray:
@@ -83,16 +81,61 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, set_id, told = shingle[-1:], set_id[-1:], shared[-1:]
 
 
+def parity_sketch(own: np.ndarray) -> np.ndarray:
+    """Parity of the shingles per slot, with about as many slots as shingles, 64 to a number.
+
+    Two sketches differ in no more slots than the sets differ in shingles.
+    """
+    slots = 1 << max(6, (len(own) - 1).bit_length())
+    parity = np.bincount((own & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(parity.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _whole_sets(width: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"set_id": batch.column("set_id"), "n": batch.column("n"), "shingles": pa.array(
-                [shingles(raw, width).view(np.int64) for raw in _texts(batch)], pa.list_(pa.int64()))})
+            sets = [shingles(raw, width) for raw in _texts(batch)]
+            lists = pa.list_(pa.int64())
+            yield pa.record_batch({"set_id": batch.column("set_id"), "n": batch.column("n"),
+                                   "shingles": pa.array([x.view(np.int64) for x in sets], lists),
+                                   "sketch": pa.array(list(map(parity_sketch, sets)), lists)})
     return emit
 
 
-def _size_fits(a: Column, b: Column, percent: int) -> Column:
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b))
+def _rarest_first(candidates: DataFrame) -> DataFrame:
+    """``prefix``: the first ``length`` of the ``shared`` shingles, those that fewest candidates hold first."""
+    held = candidates.select("set_id", "n", "length", F.explode("shared").alias("shingle"))
+    ranked = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    return (ranked.groupBy("set_id", "n", "length")
+            .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
+            .select("set_id", "n", F.slice("ranked.shingle", 1, F.col("length")).alias("prefix")))
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """How many shingles of each set no other candidate holds (``own``)."""
+    each = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    single = each.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+    own = single.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("own"))
+    return (sets.select("set_id", "sketch").join(own, "set_id", "left")
+            .select("set_id", "sketch", F.coalesce("own", F.lit(0)).alias("own")))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes, own shingles and sketches of a pair leave room for the similarity."""
+    both = F.col("n_a") + F.col("n_b")
+    sizes = F.least(F.size("sketch_a"), F.size("sketch_b"))
+    # The larger sketch is folded to the smaller one's slots; similar sizes differ by one fold at most.
+    halves = [F.when(F.size(s) > sizes, F.zip_with(F.slice(s, 1, sizes), F.slice(s, sizes + 1, sizes),
+                                                   lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(s))
+              for s in ("sketch_a", "sketch_b")]
+    differing = F.aggregate(F.zip_with(*halves, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & ((100 + percent) * (F.col("own_a") + F.col("own_b")) <= (100 - percent) * both)
+            & ((100 + percent) * differing <= (100 - percent) * both))
+
+
+def _end(postings: DataFrame, end: str, *more: str) -> DataFrame:
+    return postings.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("set_id", "n", "own", "sketch", *more)])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -106,34 +149,30 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between ``candidates`` (``set_id``, ``n``, ``prefix``) to connect all that are similar."""
-    alike = F.struct("n", F.xxhash64("prefix"))
-    grouped = materialize(candidates.groupBy(alike.alias("alike")).agg(
-        F.min("set_id").alias("group_id"), F.first("prefix").alias("prefix"), F.first("n").alias("n"),
-        F.collect_list("set_id").alias("members")), "prefix-groups")
-    members = grouped.select("group_id", "n", F.explode("members").alias("set_id"))
-    posted = grouped.select("group_id", "n", F.explode("prefix").alias("shingle"))
-    links = materialize(_verified(members.where("set_id <> group_id").select(
-        F.col("group_id").alias("a"), F.col("set_id").alias("b")), sets, percent), "links")
-    for turn in range(LEADER_ROUNDS):
-        order = F.xxhash64(F.lit(turn), "group_id")
-        leaders = posted.groupBy("shingle").agg(F.min_by(F.struct(F.col("group_id").alias("a"), F.col("n").alias("n_a")),
-                                                         order).alias("leader"))
-        pairs = (posted.join(leaders, "shingle").select("leader.*", F.col("group_id").alias("b"), "n")
-                 .where((F.col("a") != F.col("b")) & _size_fits(F.col("n_a"), F.col("n"), percent))
-                 .select("a", "b").distinct())
-        links = links.union(materialize(_verified(pairs, sets, percent), "links"))
-    connected = components(links)
+    pair = [F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")]
+    grouped = materialize(
+        candidates.join(_own_shingles(sets), "set_id").groupBy("n", F.xxhash64("prefix").alias("alike"))
+        .agg(F.min(F.struct("own", "set_id", "sketch")).alias("first"), F.first("prefix").alias("prefix"),
+             F.collect_list(F.struct("set_id", "own", "sketch")).alias("members"))
+        .select("n", "prefix", "members", "first.*"), "prefix-groups")
+    inside = (grouped.select(F.col("set_id").alias("a"), F.explode("members.set_id").alias("b")).where("a <> b"))
+    posted = grouped.select("set_id", "n", "own", "sketch", F.explode("prefix").alias("shingle"))
+    # The set with the fewest own shingles is what its copies resemble most.
+    leaders = posted.groupBy("shingle").agg(F.min(F.struct(
+        F.col("own") / F.col("n"), "set_id", "n", "own", "sketch")).alias("best"))
+    pairs = (_end(leaders.select("shingle", "best.set_id", "best.n", "best.own", "best.sketch"), "a").join(_end(posted, "b"), "shingle")
+             .where((F.col("set_id_a") != F.col("set_id_b")) & _may_link(percent)).select(*pair))
+    links = materialize(_verified(inside.union(pairs).distinct(), sets, percent), "links")
+    members = grouped.select("n", F.explode("members").alias("m"), "prefix").select("n", "m.*", "prefix")
     placed = materialize(
-        posted.drop("n").join(members, "group_id").join(connected.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("shingle", "set_id", "n", F.coalesce("component", "set_id").alias("part")), "postings")
+        members.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select("set_id", "n", "own", "sketch", F.coalesce("component", "set_id").alias("part"), F.explode("prefix").alias("shingle")),
+        "postings")
     split = (placed.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"))
              .where("least < most").select("shingle"))
-    open_rows = placed.join(split, "shingle")
-    left, right = (open_rows.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("set_id", "n", "part")])
-                   for end in ("a", "b"))
-    rest = (left.join(right, "shingle").where("part_a < part_b")
-            .where(_size_fits(F.col("n_a"), F.col("n_b"), percent))
-            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
+    apart = placed.join(split, "shingle")
+    rest = (_end(apart, "a", "part").join(_end(apart, "b", "part"), "shingle")
+            .where((F.col("part_a") < F.col("part_b")) & _may_link(percent)).select(*pair).distinct())
     return links.union(materialize(_verified(rest, sets, percent), "links"))
 
 
@@ -157,13 +196,13 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PER
                                          F.min("doc_id").alias("doc_id"))
     spare = F.col("seen") - (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
     candidates = materialize(
-        shared.groupBy("set_id").agg(F.array_sort(F.collect_list("shingle")).alias("shared")).join(sizes, "set_id")
+        shared.groupBy("set_id").agg(F.collect_list("shingle").alias("shared")).join(sizes, "set_id")
         .withColumn("length", (F.size("shared") - spare).cast("int")).where("length > 0")
-        .select("set_id", "doc_id", "n", F.slice("shared", 1, F.col("length")).alias("prefix")), "candidates")
+        .select("set_id", "doc_id", "n", "length", "shared"), "candidates")
     texts = docs.select("doc_id", "text").join(candidates.select("doc_id", "set_id", "n"), "doc_id")
     sets = materialize(texts.select("set_id", "n", "text").mapInArrow(
-        _whole_sets(width), "set_id long, n long, shingles array<long>"), "whole-sets")
-    connected = components(_links(candidates, sets, percent))
+        _whole_sets(width), "set_id long, n long, shingles array<long>, sketch array<long>"), "whole-sets")
+    connected = components(_links(_rarest_first(candidates), sets, percent))
     parts = (scanned.select("doc_id", "n", "set_id")
              .join(connected.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("part")))
