@@ -102,11 +102,14 @@ def fit_blend_weights(scored: DataFrame, min_rows: int = config.MIN_CALIBRATION_
 
 
 def blend_predictions(scored: DataFrame, weights: DataFrame, carrier: str = config.DHL) -> DataFrame:
-    """Adaptive cost: DHL takes its segment price, others a weighted mean of both prices."""
+    """Adaptive cost: DHL takes its segment price, others a weighted mean of both prices.
+
+    Without a segment price every carrier keeps the global one.
+    """
     w = weights.select("carrier", F.col("global_weight").alias("_w"))
     wt = F.coalesce(F.col("_w"), F.lit(0.5))
     seg = F.coalesce(F.col("seg_cost"), F.col("pred_cost"))
-    blended = F.when(F.col("carrier") == carrier, F.col("seg_cost")).otherwise(
+    blended = F.when(F.col("carrier") == carrier, seg).otherwise(
         wt * F.col("pred_cost") + (F.lit(1.0) - wt) * seg)
     return scored.join(w, "carrier", "left").withColumn("adaptive_cost", blended).drop("_w")
 

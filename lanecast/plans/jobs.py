@@ -484,23 +484,25 @@ def trained_bundle(spark: SparkSession, data_dir: str):
 # Scoring and quoting ------------------------------------------------------------------------------
 
 def run_score_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lanecast.plans import registry, scoring
+    from lanecast.plans import scoring
+    from lanecast.session import work_path
     bundle = trained_bundle(spark, data_dir)
     scored = scoring.score_shipments(clean_rows(spark, data_dir), read_table(spark, data_dir, "route_rules"), bundle)
-    out = registry.models_root(spark, data_dir) + "/scored_shipments"
+    out = work_path(spark, "scored_shipments", unique=True)
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def run_quote_all_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lanecast.plans import quoting, registry
+    from lanecast.plans import quoting
+    from lanecast.session import work_path
     bundle = trained_bundle(spark, data_dir)
     requests = read_table(spark, data_dir, "quote_requests")
     wh, gaz = read_table(spark, data_dir, "warehouses"), cities(spark, data_dir)
     quotes = quoting.quote_all_carriers(requests, current(spark, data_dir, stage=True), wh, gaz,
                                         read_table(spark, data_dir, "route_rules"),
                                         read_table(spark, data_dir, "carrier_factors"), bundle)
-    out = registry.models_root(spark, data_dir) + "/quotes"
+    out = work_path(spark, "quotes", unique=True)
     quoting.write_quotes(quotes, quoting.unquotable_requests(requests, wh, gaz), out)
     return spark.read.parquet(out + "/quotes")
 

@@ -319,8 +319,8 @@ class ModelBundle:
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     """Load a complete bundle. The cost encoder and cost model are required; metadata,
-    calibration, the transit model and segment models are optional."""
-    from pyspark.errors import AnalysisException
+    calibration, the transit model and segment models may be absent, but a part that is there and
+    can't be read raises."""
     from pyspark.ml.regression import GBTRegressionModel
 
     if not artifacts.is_complete(spark, path):
@@ -328,22 +328,16 @@ def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     cost_encoder = FeatureEncoder.load(spark, artifacts.part(path, "cost_encoder"))
     cost_model = GBTRegressionModel.load(artifacts.part(path, "cost_model"))
 
-    def optional(fn):
-        try:
-            return fn()
-        except (AnalysisException, Exception):  # a missing optional part leaves it unset
-            return None
-
-    days_encoder = optional(lambda: FeatureEncoder.load(spark, artifacts.part(path, "days_encoder")))
-    days_model = optional(lambda: PoissonBoostModel.load(spark, artifacts.part(path, "days_model")))
-    segments = {}
-    for name in SEGMENT_RULES:
-        m = optional(lambda n=name: GBTRegressionModel.load(artifacts.part(path, f"segment_{n}")))
-        if m is not None:
-            segments[name] = m
-    pooled = optional(lambda: GBTRegressionModel.load(artifacts.part(path, "segment_pooled")))
-    calibration = optional(lambda: artifacts.read_table(spark, path, "calibration"))
-    meta_row = optional(lambda: spark.read.json(artifacts.part(path, "metadata")).first())
+    def optional(name, load):
+        return load(artifacts.part(path, name)) if artifacts.has_part(spark, path, name) else None
+
+    days_encoder = optional("days_encoder", lambda p: FeatureEncoder.load(spark, p))
+    days_model = optional("days_model", lambda p: PoissonBoostModel.load(spark, p))
+    segments = {name: model for name in SEGMENT_RULES
+                if (model := optional(f"segment_{name}", GBTRegressionModel.load)) is not None}
+    pooled = optional("segment_pooled", GBTRegressionModel.load)
+    calibration = optional("calibration", spark.read.parquet)
+    meta_row = optional("metadata", lambda p: spark.read.json(p).first())
     metadata = json.loads(meta_row["metadata"]) if meta_row is not None else {}
     return ModelBundle(path, cost_encoder, days_encoder, cost_model, days_model, segments, pooled, calibration,
                        metadata)

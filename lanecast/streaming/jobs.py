@@ -24,12 +24,17 @@ STATE_COLUMNS = [*SHIPMENT_COLUMNS, "recorded_at", "versions", "first_recorded_a
 
 def shipment_record_stream(spark: SparkSession, source_dir: str, file_glob: str = "shipments*.parquet",
                            max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
-    """Shipment records arriving as Parquet files in ``source_dir`` (and below it with ``recursive``)."""
-    reader = (spark.readStream.schema(SHIPMENT_RECORD_SCHEMA).option("pathGlobFilter", file_glob)
-              .option("recursiveFileLookup", recursive))
+    """Shipment records arriving as Parquet in ``source_dir``.
+
+    ``file_glob`` names single files or folders of part files directly in ``source_dir``; with
+    ``recursive`` it names files anywhere below it.
+    """
+    reader = spark.readStream.schema(SHIPMENT_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if recursive:
+        return reader.option("pathGlobFilter", file_glob).option("recursiveFileLookup", True).parquet(source_dir)
+    return reader.parquet(posixpath.join(source_dir, file_glob))
 
 
 # Current-state ingestion -----------------------------------------------------------------------

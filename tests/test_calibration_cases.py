@@ -52,3 +52,10 @@ def test_blend_weights_from_inverse_rmse(spark):
     rows = rows_for("A", 10.0, 30.0) + rows_for("B", 0.0, 30.0) + rows_for("C", 0.0, 0.0)
     got = {r["carrier"]: r["global_weight"] for r in cal.fit_blend_weights(_scored(spark, rows)).collect()}
     assert got == pytest.approx({"A": 0.75, "B": 0.0, "C": 0.5})
+
+
+def test_dhl_row_without_segment_price_keeps_the_global_one(spark):
+    scored = spark.createDataFrame([("DHL", 10.0, None), ("DHL", 10.0, 8.0)], "carrier string, pred_cost double, seg_cost double")
+    weights = spark.createDataFrame([("DHL", 0.5)], "carrier string, global_weight double")
+    blended = cal.blend_predictions(scored, weights).collect()
+    assert sorted(r.adaptive_cost for r in blended) == [8.0, 10.0]

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lanecast.operators.versions import merge_shipment_versions, shipment_versions
+from lanecast.plans import jobs
 from lanecast.streaming import jobs as streams
 from tests.conftest import sf_dir
 from tests.helpers import shipments
@@ -82,3 +83,13 @@ def test_daily_stream_equals_batch_over_current_state(spark):
     want = streams.daily_contributions(shipment_versions(records), +1).groupBy("carrier", "shipment_date").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in streams.DAILY_COUNTS])
     assert _as_set(got.select(*want.columns)) == _as_set(want)
+
+
+def test_streams_read_tables_stored_as_folders_of_part_files(spark):
+    root = tempfile.mkdtemp(prefix="lanecast-folders-")
+    records = spark.read.parquet(os.path.join(sf_dir("0.001"), "shipments.parquet"))
+    records.repartition(3).write.parquet(os.path.join(root, "shipments.parquet"))
+    got = jobs.run_stream_ingest_shipments(spark, root)
+    assert _as_set(got) == _as_set(shipment_versions(records).select(*got.columns))
+    one_file = jobs.run_stream_hourly_intake(spark, sf_dir("0.001"))
+    assert _as_set(jobs.run_stream_hourly_intake(spark, root)) == _as_set(one_file)
