@@ -26,6 +26,8 @@ from lanecast.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
+# Numbers of a sketch that are compared before the whole one: 1,024 slots.
+FIRST_NUMBERS = 16
 
 
 def shingles(raw: bytes, width: int) -> np.ndarray:
@@ -37,6 +39,12 @@ def shingles(raw: bytes, width: int) -> np.ndarray:
     return np.unique(mixed(stretches(words, (size, size))[0] + JOINS[40 + size]))
 
 
+def identity(own: np.ndarray) -> int:
+    """Fingerprint of a whole shingle set."""
+    return int(mixed(np.array([mixed(own * JOINS[50]).sum(dtype=np.uint64) + np.uint64(len(own))],
+                              np.uint64)).view(np.int64)[0])
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     return (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column("text"))
 
@@ -53,8 +61,7 @@ def _prefixes(width: int, percent: int):
                 own = shingles(raw, width)
                 prefix = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
                 sizes.append(len(own))
-                ids.append(int(mixed(np.array([mixed(own * JOINS[50]).sum(dtype=np.uint64)
-                                               + np.uint64(len(own))], np.uint64)).view(np.int64)[0]))
+                ids.append(identity(own))
                 firsts.append(own[:max(prefix, np.searchsorted(own, bound))].view(np.int64))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int64()),
                                    "set_id": pa.array(ids, pa.int64()),
@@ -92,13 +99,15 @@ def parity_sketch(own: np.ndarray) -> np.ndarray:
 
 
 def _whole_sets(width: int):
+    """The sets of the texts, without texts that only share their ``doc_id`` with the one wanted."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(raw, width) for raw in _texts(batch)]
             lists = pa.list_(pa.int64())
+            wanted = pa.array([identity(x) == i for x, i in zip(sets, batch.column("set_id").to_pylist())], pa.bool_())
             yield pa.record_batch({"set_id": batch.column("set_id"), "n": batch.column("n"),
                                    "shingles": pa.array([x.view(np.int64) for x in sets], lists),
-                                   "sketch": pa.array(list(map(parity_sketch, sets)), lists)})
+                                   "sketch": pa.array(list(map(parity_sketch, sets)), lists)}).filter(wanted)
     return emit
 
 
@@ -112,12 +121,28 @@ def _rarest_first(candidates: DataFrame) -> DataFrame:
 
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
-    """How many shingles of each set no other candidate holds (``own``)."""
-    each = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    single = each.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
-    own = single.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("own"))
-    return (sets.select("set_id", "sketch").join(own, "set_id", "left")
-            .select("set_id", "sketch", F.coalesce("own", F.lit(0)).alias("own")))
+    """``set_id``, ``n``, ``sketch`` and ``own``: how many of its shingles no other of these sets holds."""
+    single = (sets.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+              .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last")).where("set_id = last"))
+    own = single.groupBy("set_id").agg(F.count("*").alias("own"))
+    return (sets.select("set_id", "n", "sketch").dropDuplicates(["set_id"]).join(own, "set_id", "left")
+            .select("set_id", "n", "sketch", F.coalesce("own", F.lit(0)).alias("own")))
+
+
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that can have a similar one among the others, with their own shingles.
+
+    A set that shares less than ``percent`` of its shingles is similar to none. Without it other sets
+    own more, so the count is repeated while it removes a tenth of the sets or more. Stopping earlier
+    or later changes only how many pairs are compared.
+    """
+    left = materialize(_own_shingles(sets).where((F.col("n") - F.col("own")) * 100 >= percent * F.col("n")), "linkable")
+    before, now = sets.count(), left.count()
+    while now and now <= 0.9 * before:
+        held = sets.join(left.select("set_id"), "set_id", "left_semi")
+        left = materialize(_own_shingles(held).where((F.col("n") - F.col("own")) * 100 >= percent * F.col("n")), "linkable")
+        before, now = now, left.count()
+    return left
 
 
 def _may_link(percent: int) -> Column:
@@ -129,8 +154,12 @@ def _may_link(percent: int) -> Column:
                                                    lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(s))
               for s in ("sketch_a", "sketch_b")]
     differing = F.aggregate(F.zip_with(*halves, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    # The first numbers written out, as compiled code: they settle nearly all pairs of sets of usual size.
+    first = sum(F.coalesce(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))), F.lit(0))
+                for i in range(FIRST_NUMBERS))
     return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
             & ((100 + percent) * (F.col("own_a") + F.col("own_b")) <= (100 - percent) * both)
+            & ((F.size("sketch_a") != F.size("sketch_b")) | ((100 + percent) * first <= (100 - percent) * both))
             & ((100 + percent) * differing <= (100 - percent) * both))
 
 
@@ -148,10 +177,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links between ``candidates`` (``set_id``, ``n``, ``prefix``) to connect all that are similar."""
+    """Enough links between ``candidates`` (``set_id``, ``n``, ``length``, ``shared``) to connect all that are similar."""
+    linkable = _linkable(sets, percent)
+    prefixes = _rarest_first(candidates.join(linkable.select("set_id"), "set_id", "left_semi"))
     pair = [F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")]
     grouped = materialize(
-        candidates.join(_own_shingles(sets), "set_id").groupBy("n", F.xxhash64("prefix").alias("alike"))
+        prefixes.join(linkable.drop("n"), "set_id").groupBy("n", F.xxhash64("prefix").alias("alike"))
         .agg(F.min(F.struct("own", "set_id", "sketch")).alias("first"), F.first("prefix").alias("prefix"),
              F.collect_list(F.struct("set_id", "own", "sketch")).alias("members"))
         .select("n", "prefix", "members", "first.*"), "prefix-groups")
@@ -170,7 +201,9 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "postings")
     split = (placed.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"))
              .where("least < most").select("shingle"))
-    apart = placed.join(split, "shingle")
+    # Few rows make many comparisons here, so their partitions are not merged by size.
+    spread = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = placed.join(split, "shingle").repartition(spread, "shingle")
     rest = (_end(apart, "a", "part").join(_end(apart, "b", "part"), "shingle")
             .where((F.col("part_a") < F.col("part_b")) & _may_link(percent)).select(*pair).distinct())
     return links.union(materialize(_verified(rest, sets, percent), "links"))
@@ -202,7 +235,7 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PER
     texts = docs.select("doc_id", "text").join(candidates.select("doc_id", "set_id", "n"), "doc_id")
     sets = materialize(texts.select("set_id", "n", "text").mapInArrow(
         _whole_sets(width), "set_id long, n long, shingles array<long>, sketch array<long>"), "whole-sets")
-    connected = components(_links(_rarest_first(candidates), sets, percent))
+    connected = components(_links(candidates, sets, percent))
     parts = (scanned.select("doc_id", "n", "set_id")
              .join(connected.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("part")))
