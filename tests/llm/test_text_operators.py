@@ -80,6 +80,34 @@ def test_similar_documents_share_a_component(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_a_large_group_of_near_copies_and_repeated_ids(spark):
+    """Copies on both sides of the similarity, and an id that two different texts carry."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for i in range(80):
+        words = list(base)
+        for _ in range(rng.randint(0, 4)):
+            words[rng.randrange(90)] = f"new{rng.randrange(12)}"
+        rows.append((i + 10, " ".join(words)))
+    other = " ".join(f"v{i}" for i in range(40))
+    rows += [(5, other), (200, other + " end"), (200, " ".join(f"u{i}" for i in range(40)))]
+    sets = [{tuple(text.split()[k:k + 4]) for k in range(len(text.split()) - 3)} for _, text in rows]
+    component = [i for i, _ in rows]
+    changed = True
+    while changed:
+        changed = False
+        for a in range(len(rows)):
+            for b in range(a):
+                if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+                    changed = True
+    found = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(component)) > 4
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(
+        (i, len(s), c) for (i, _), s, c in zip(rows, sets, component))
+
+
 def test_token_counts_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
 
