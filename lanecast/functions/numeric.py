@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 from lanecast.functions.text import col_of
 
 
-def nan_to_null(c: Column | str) -> Column:
-    """NaN becomes NULL so that comparisons with it are false, not true."""
-    x = col_of(c)
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
-
-
-def finite_or_null(c: Column | str) -> Column:
-    """NULL for NaN and for positive or negative infinity."""
-    x = col_of(c)
-    bad = F.isnan(x) | (x == float("inf")) | (x == float("-inf"))
-    return F.when(bad, F.lit(None).cast("double")).otherwise(x)
-
-
 def is_finite(c: Column | str) -> Column:
     x = col_of(c)
     return x.isNotNull() & ~F.isnan(x) & (x != float("inf")) & (x != float("-inf"))
@@ -32,13 +19,6 @@ def round_even(c: Column | str, digits: int) -> Column:
     return F.rint(col_of(c) * F.lit(scale)) / F.lit(scale)
 
 
-def cap_keep_null(c: Column | str, cap: Column | float) -> Column:
-    """Replace values above ``cap`` by the cap; NULL stays NULL (unlike ``least``)."""
-    x = col_of(c)
-    cap_col = cap if isinstance(cap, Column) else F.lit(cap)
-    return F.when(x > cap_col, cap_col).otherwise(x)
-
-
 def flag(condition: Column) -> Column:
     """0/1 integer of a condition; a comparison with NULL gives 0."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))

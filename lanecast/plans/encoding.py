@@ -175,11 +175,6 @@ def hash_routes(routes: DataFrame, slots: int = config.ROUTE_HASH_SLOTS) -> Data
                     route_hash_sign(F.col("route")).cast("int").alias("sign"))
 
 
-def validation_share(n: int, fraction: float = 0.2) -> int:
-    """Validation rows of a group of ``n`` rows."""
-    return math.ceil(n * fraction - 1e-9)
-
-
 # DuckDB text of the encodings whose result is fixed, over the cleaned rows ``clean``.
 _FEATURED_SQL = "SELECT *, CASE WHEN shipment_date IS NULL OR shipment_date < DATE '2024-07-01' THEN 'train' ELSE 'validation' END AS split, origin_warehouse || '→' || destination AS route FROM clean"
 

@@ -46,14 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register ``spark.checkpoint.dir`` with the context so ``DataFrame.checkpoint`` can use it."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A path below the shared checkpoint folder; ``unique`` appends a fresh run id."""
     segments = [checkpoint_root(spark), "lanecast", *parts]
