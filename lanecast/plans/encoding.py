@@ -7,7 +7,6 @@ rows later, so validation and request rows never change what was learned.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
