@@ -1,13 +1,16 @@
 """Benchmark items that leaked into documents, found by SimHash windows of the items' own sizes.
 
 A window that resembles an item shares shingles with it, so windows are laid where an item's
-shingle occurs, aligned as in the item. Each gets a SimHash fingerprint. Fingerprints within
-``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks of bits, so joining on blocks finds
-all of them; candidates are then verified by the exact similarity of their counted shingles.
+shingle occurs, aligned as in the item, and compared with that item. Each gets a SimHash
+fingerprint. Bits of the item that had a clear majority can't differ in a similar window, so a
+window that differs there is left out and none that is similar gets lost. The others are verified
+by the exact similarity of their counted shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,6 @@ from lanecast.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Fingerprints of windows at the least similarity differ in 10 of 64 bits on average, 3 more or less.
-RADIUS = 15
 BITS = 64
 #: Items that are searched for at once. Larger benchmarks take one pass over the documents for each block.
 BLOCK_ITEMS = 5000
@@ -34,36 +35,46 @@ def _shingles(words: str) -> Column:
         F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS), lambda i: F.xxhash64(*at(i))))
 
 
-def _fingerprint(shingles: str) -> Column:
-    """SimHash: each bit is what most shingles have there."""
+def _bits(shingles: str, holds: Callable[[Column], Column]) -> Column:
+    """A number with those bits set where ``holds`` is true for the count of shingles that have the bit."""
     def bit(b: Column) -> Column:
         ones = F.aggregate(shingles, F.lit(0), lambda n, h: n + F.call_function("getbit", h, b).cast("int"))
-        return F.when(2 * ones > F.size(shingles), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(0)
+        return F.when(holds(ones), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(0)
     return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), bit), F.lit(0).cast("long"),
                        lambda x, y: x.bitwiseOR(y))
 
 
-def _blocks(fingerprint: str) -> Column:
-    """Numbered blocks of bits; fingerprints within ``RADIUS`` have one in common."""
-    width = BITS // (RADIUS + 1)
-    return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, i * width)
-                              .bitwiseAND((1 << width) - 1).alias("value")) for i in range(RADIUS + 1)])
+def _fingerprint(shingles: str) -> Column:
+    """SimHash: each bit is what most shingles have there."""
+    return _bits(shingles, lambda ones: 2 * ones > F.size(shingles))
+
+
+def _firm_bits(shingles: str, similarity: float) -> Column:
+    """Bits of the fingerprint that are the same in every window similar to these shingles.
+
+    Two sets of at most k shingles differ in 2k (1 - similarity) / (1 + similarity) shingles or fewer,
+    and each of them moves the majority by one.
+    """
+    moved = 2 * (1 - similarity) / (1 + similarity) * F.size(shingles) + 1e-9
+    return _bits(shingles, lambda ones: F.abs(2 * ones - F.size(shingles)) > moved)
 
 
 def _telling_words(items: DataFrame, similarity: float) -> DataFrame:
     """Words of which every window similar to an item holds at least one.
 
     A missing word breaks the five shingles around it. So many long words are taken, at places that
-    share no shingle, that without them too few shingles would be left.
+    share no shingle, that without them too few shingles would be left. An item of fewer than five
+    shingles has words that are in all of them.
     """
     k = F.size("shingles")
     parts = (F.floor(k * (1 - similarity) / SHINGLE_WORDS + 1e-9) + 1).cast("int")
-    words = (items.select("item_id", k.alias("k"), parts.alias("parts"), F.posexplode("words").alias("at", "word"))
+    words = (items.select("item", k.alias("k"), parts.alias("parts"), F.posexplode("words").alias("at", "word"))
              .withColumn("part", F.least(F.floor(F.col("at") * F.col("parts") / F.col("k")), F.col("parts") - 1)))
     start = F.ceil(F.col("part") * F.col("k") / F.col("parts"))
     end = F.ceil((F.col("part") + 1) * F.col("k") / F.col("parts"))
-    inner = (F.col("at") >= start + SHINGLE_WORDS - 1) & (F.col("at") < end)
-    return (words.where(inner | (F.col("k") < 2 * SHINGLE_WORDS)).groupBy("item_id", "part")
+    inner = F.when(F.col("k") < SHINGLE_WORDS, F.col("at").between(F.col("k") - 1, SHINGLE_WORDS - 1)).otherwise(
+        (F.col("at") >= start + SHINGLE_WORDS - 1) & (F.col("at") < end))
+    return (words.where(inner).groupBy("item", "part")
             .agg(F.max_by("word", F.struct(F.length("word"), "word")).alias("word")))
 
 
@@ -79,24 +90,23 @@ def _leaks(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     near = materialize(worded.where(F.arrays_overlap("words", telling)).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", _shingles("words").alias("shingles"))
         .where("shingles is not null"), "near-benchmark")
-    places = items.select(F.size("shingles").alias("k"), F.posexplode("shingles").alias("item_at", "shingle"))
-    windows = (near.select("row", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
-               .join(places.distinct(), "shingle")
-               .select("row", "k", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("k")))
-                       .alias("start"))
-               .groupBy("row").agg(F.collect_set(F.struct("start", "k")).alias("windows")))
+    places = items.select("item", F.size("shingles").alias("k"), F.posexplode("shingles").alias("item_at", "shingle"))
+    laid = materialize(
+        near.select("row", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
+        .join(places, "shingle")
+        .select("row", "item", "k", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("k")))
+                .alias("start")).distinct(), "benchmark-places")
+    windows = laid.groupBy("row").agg(F.collect_set(F.struct("start", "k")).alias("windows"))
     cut = (near.join(windows, "row")
            .select("row", "doc_id", F.explode(F.transform("windows", lambda w: F.struct(
                w["start"].alias("start"), w["k"].alias("k"), F.slice("shingles", w["start"] + 1, w["k"]).alias("held"))))
                .alias("w")).select("row", "doc_id", "w.*"))
     printed = materialize(cut.withColumn("print", _fingerprint("held")), "benchmark-windows")
-    indexed = (items.select("item_id", F.size("shingles").alias("k"), "shingles", _fingerprint("shingles").alias("item_print"))
-               .select("*", F.explode(_blocks("item_print")).alias("b")))
-    first_block = F.array_position(F.zip_with(_blocks("print"), _blocks("item_print"), lambda x, y: x == y), True) - 1
+    indexed = materialize(items.select("item", "item_id", "shingles", _fingerprint("shingles").alias("item_print"),
+                                       _firm_bits("shingles", similarity).alias("firm")), "benchmark-prints")
     common = _common(F.col("held"), F.col("shingles"))
-    return (printed.select("*", F.explode(_blocks("print")).alias("b")).join(indexed, ["k", "b"])
-            .where((F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-                   & (F.col("b.block") == first_block))
+    return (laid.join(indexed, "item").join(printed, ["row", "start", "k"])
+            .where(F.col("print").bitwiseXOR(F.col("item_print")).bitwiseAND(F.col("firm")) == 0)
             .withColumn("similarity", common / (F.size("held") + F.size("shingles") - common))
             .where(F.col("similarity") >= similarity)
             .groupBy("row", "item_id").agg(
@@ -114,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     Items and documents of fewer than five words, null and empty texts match nothing. Repeated rows
     are reported each; items that repeat an id count as one.
     """
-    items = materialize(benchmark.select("item_id", lower_words(F.col("text")).alias("words"))
+    items = materialize(benchmark.select(F.monotonically_increasing_id().alias("item"), "item_id", lower_words(F.col("text")).alias("words"))
                         .withColumn("shingles", _shingles("words")).where("shingles is not null"), "benchmark-items")
     turns = max(1, -(-items.count() // BLOCK_ITEMS))
     turn = F.pmod(F.xxhash64("words"), F.lit(turns))

@@ -26,6 +26,17 @@ def test_leaked_items_are_found_and_clean_documents_left(spark):
     assert set(found) == {(1, 0), (4, 1), (6, 0)} and 0.7 <= found[6, 0][1] < 1
 
 
+def test_no_leak_at_the_least_similarity_is_missed(spark):
+    """One changed word leaves 40 of 45 shingles, or 8 of 9 at the end of a short item: similarity 0.8."""
+    draw = random.Random(4)
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    items = [words(49) for _ in range(300)] + [["thelongestword", *words(12)]]
+    copies = [[*item[:24], "other", *item[25:]] for item in items[:-1]] + [["other", *items[-1][1:]]]
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+    found = decontamination.find_leaks(table(copies, "doc_id"), table(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i in range(len(items))]
+
+
 def test_quality_is_learned_and_pairs_are_summed_exactly(spark):
     rows = [(i, "plain words in a row " * 5 if i % 2 else "BUY!! NOW!! " * 9, i % 2) for i in range(60)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
