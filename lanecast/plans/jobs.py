@@ -391,34 +391,24 @@ def run_train_transit_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "shipment_id", "carrier", F.col("transit_days").alias("actual"), "predicted")
 
 
-def tuned_trials(spark: SparkSession, data_dir: str, prep=None) -> DataFrame:
-    """Search results of both targets for this data set, searched once and then reused.
-
-    The trials are a function of the data, the seed and the search configuration, so a stored
-    complete result is read back instead of being searched again.
-    """
-    from lanecast.plans import registry, training
-    from lanecast.sources import artifacts
+def tuned_trials(prep) -> DataFrame:
+    """Searches the settings of both targets on these rows."""
+    from lanecast.plans import training
     o = training.TrainingOptions()
-    path = registry.tuning_dir(spark, data_dir, o.seed, o.tune_trials, o.trial_rounds)
-    if not artifacts.is_complete(spark, path):
-        prep = prep or _prepared(spark, data_dir, o.seed)
-        cost = training.tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-        days = training.tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
-        artifacts.write_table(cost.unionByName(days), path, "trials")
-        artifacts.mark_complete(spark, path)
-    return artifacts.read_table(spark, path, "trials")
+    cost = training.tune(prep.cost_data, "cost", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+    days = training.tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
+    return cost.unionByName(days)
 
 
 def run_tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tuned_trials(spark, data_dir)
+    return tuned_trials(_prepared(spark, data_dir))
 
 
 def run_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     from lanecast.plans import training
     o = training.TrainingOptions()
     prep = _prepared(spark, data_dir)
-    trials = tuned_trials(spark, data_dir, prep)
+    trials = tuned_trials(prep)
     cost_s = training.best_settings(trials.where(F.col("target") == "cost"), o.trial_rounds)
     days_s = training.best_settings(trials.where(F.col("target") == "days"), o.trial_rounds)
     cost = training.cross_validate(prep.cost_data, "cost", cost_s, o.seed, parallelism=o.parallelism)
@@ -462,23 +452,25 @@ def run_train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "shipment_id", "carrier", F.col("cost").alias("actual"), "predicted")
 
 
-def run_train_cost_transit_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The errors per carrier of a new training run, and the folder with its models."""
     from lanecast.plans import registry, training
     run_dir = registry.new_run_dir(spark, data_dir)
-    result = training.train_cost_transit_models(current(spark, data_dir), read_table(spark, data_dir, "route_rules"),
-                                                run_dir, trials=tuned_trials(spark, data_dir))
-    registry.publish(spark, data_dir, run_dir)
-    return result
+    return training.train_cost_transit_models(
+        current(spark, data_dir), read_table(spark, data_dir, "route_rules"), run_dir), run_dir
+
+
+def run_train_cost_transit_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _train_and_save(spark, data_dir)[0]
 
 
 def trained_bundle(spark: SparkSession, data_dir: str):
-    """The latest complete bundle for this data, trained now if there is none."""
-    from lanecast.plans import registry, training
-    path = registry.latest(spark, data_dir)
-    if path is None:
-        run_train_cost_transit_models(spark, data_dir)
-        path = registry.latest(spark, data_dir)
-    return training.load_bundle(spark, path)
+    """Models trained on the tables as they are now, saved and loaded again.
+
+    Models of earlier runs are not taken: tables can change or grow in place.
+    """
+    from lanecast.plans import training
+    return training.load_bundle(spark, _train_and_save(spark, data_dir)[1])
 
 
 # Scoring and quoting ------------------------------------------------------------------------------

@@ -1,5 +1,5 @@
 """Where trained bundles live: one folder per data set under the shared checkpoint folder,
-with a pointer to the latest complete run."""
+with a folder for each run."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import hashlib
 import posixpath
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from lanecast.session import work_path
@@ -23,21 +22,3 @@ def models_root(spark: SparkSession, data_dir: str) -> str:
 
 def new_run_dir(spark: SparkSession, data_dir: str) -> str:
     return posixpath.join(models_root(spark, data_dir), f"run-{uuid.uuid4().hex}")
-
-
-def publish(spark: SparkSession, data_dir: str, run_dir: str) -> None:
-    spark.createDataFrame([(run_dir,)], "path string").coalesce(1).write.mode("overwrite").json(
-        posixpath.join(models_root(spark, data_dir), "latest"))
-
-
-def latest(spark: SparkSession, data_dir: str) -> str | None:
-    try:
-        row = spark.read.json(posixpath.join(models_root(spark, data_dir), "latest")).first()
-    except AnalysisException:
-        return None
-    return row["path"] if row else None
-
-
-def tuning_dir(spark: SparkSession, data_dir: str, seed: int, trials: int, rounds: int) -> str:
-    """Folder of the stored search results for one data set and search configuration."""
-    return posixpath.join(models_root(spark, data_dir), f"tuning-seed{seed}-trials{trials}-rounds{rounds}")

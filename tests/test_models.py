@@ -62,6 +62,27 @@ def test_segment_routing_prefers_heavy_then_long(spark):
     assert none["a"] == "global" and none["d"] == "pooled"
 
 
+def test_each_query_searches_and_trains_on_the_tables_as_they_are(spark, monkeypatch):
+    """The tables at one path change between the calls; searches and training are stood in for."""
+    size = iter([10, 20])
+    tables = lambda *_: spark.range(next(size))
+    prepared = lambda *_: training.PreparedData(None, None, None, None, None)
+    searched, trained = [], []
+    monkeypatch.setattr(jobs, "_prepared", prepared)
+    monkeypatch.setattr(jobs, "current", tables)
+    monkeypatch.setattr(jobs, "read_table", lambda *_: None)
+    monkeypatch.setattr(training, "tune", lambda data, target, *_: searched.append(target) or spark.range(1))
+    monkeypatch.setattr(training, "train_cost_transit_models",
+                        lambda rows, rules, folder, **_: trained.append((rows.count(), folder)))
+    monkeypatch.setattr(training, "load_bundle", lambda spark, folder: folder)
+    for _ in range(2):
+        jobs.run_tune_hyperparameters(spark, "/same/path").collect()
+    assert searched == ["cost", "days"] * 2
+    bundles = [jobs.trained_bundle(spark, "/same/path") for _ in range(2)]
+    assert [rows for rows, _ in trained] == [10, 20] and bundles == [folder for _, folder in trained]
+    assert bundles[0] != bundles[1]
+
+
 def test_training_run_saves_a_bundle_that_scores_and_quotes(spark):
     d = sf_dir("0.001")
     run_dir = registry.new_run_dir(spark, d)
