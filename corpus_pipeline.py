@@ -7,7 +7,7 @@ how often each document goes into the training mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.llm import decontamination, jaccard_join, quality_model, secret_ownership, source_mixing
@@ -24,37 +24,51 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return scored.where("quality_score >= 0.5").select(*docs.columns)
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and text: an id can be missing, or be carried by different texts."""
+    return F.xxhash64(F.struct("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The documents as the operators take them, named by their key."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once if it is repeated.
 
-    Documents without an id can't be named as copies and stay.
+    Documents without an id come last: one of them stays if no other of its group has an id.
     """
-    groups = jaccard_join.join_similar(docs, width=5, percent=80).where("doc_id is not null")
-    ids = materialize(groups.groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("rows")).where(
-        "component_id <> doc_id or rows > 1"), "copies")
-    repeated = docs.join(ids.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
-    return (docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(repeated.dropDuplicates(["doc_id"]).select(*docs.columns)))
+    groups = (jaccard_join.join_similar(_by_key(docs), width=5, percent=80).groupBy(F.col("doc_id").alias("key"))
+              .agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows")))
+    named = docs.select(row_key().alias("key"), "doc_id").distinct()
+    kept = materialize(groups.join(named, "key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "rows")).alias("best"))
+        .select("best.key", "best.rows"), "kept")
+    keyed = docs.withColumn("key", row_key())
+    repeated = keyed.join(kept.where("rows > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(kept.where("rows = 1"), "key", "left_semi").unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(materialize(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = decontamination.find_leaks(_by_key(docs), read_table(spark, sf_dir, "benchmark"))
+    leaked = materialize(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaks")
+    return docs.withColumn("key", row_key()).join(leaked, "key", "left_anti").select(*docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with live-looking credentials masked; widely copied examples stay."""
-    found = secret_ownership.find_secrets(docs, **secret_ownership.source_of(docs))
+    keyed = docs.withColumn("doc_id", row_key())
+    found = secret_ownership.find_secrets(keyed, **secret_ownership.source_of(keyed))
     live = F.filter("findings", lambda f: f["live"])
     secrets = materialize(
-        found.where(F.size(live) > 0).select(F.col("doc_id").alias("held_by"), F.explode(live).alias("f"))
-        .groupBy("held_by").agg(F.sort_array(F.collect_set(F.struct(F.length("f.value").alias("size"), "f.value")), False)
+        found.where(F.size(live) > 0).select(F.col("doc_id").alias("key"), F.explode(live).alias("f"))
+        .groupBy("key").agg(F.sort_array(F.collect_set(F.struct(F.length("f.value").alias("size"), "f.value")), False)
                                 .alias("secrets")), "live-secrets")
     masked = F.aggregate("secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(SECRET_MARK)))
     text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)
-    return (docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["held_by"]), "left")
+    return (docs.withColumn("key", row_key()).join(secrets, "key", "left")
             .withColumn("text", text).select(*docs.columns))
 
 
