@@ -14,11 +14,11 @@ from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lanecast.session import work_path
+from lanecast.session import materialize, work_path
 from lanecast.sources.tables import read_table
 
 VERSION = b"WARC/1.1\r\n"
@@ -66,9 +66,10 @@ def _header(**fields: object) -> bytes:
                     for k, v in fields.items() if v is not None)
 
 
-def _page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> Iterator[bytes]:
+def _page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
+                  copy: int | None) -> Iterator[bytes]:
     digest = payload_digest(payload)
-    record_id = f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
+    record_id = f"<urn:page:{'' if page_id is None else page_id}:{digest}{'' if copy is None else f'.{copy}'}>"
     named = {"WARC_Target_URI": quote(url or "", safe=URI_SAFE), "WARC_Payload_Digest": f"sha1:{digest}"}
     if refers_to is not None:
         block = b"HTTP/1.1 200 OK\r\n" + _header(Content_Length=len(payload)) + b"\r\n"
@@ -93,26 +94,44 @@ def _page_records(page_id: int | None, url: str | None, payload: bytes, refers_t
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = (batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "refers_to"))
-        for page_id, url, payload, refers_to in zip(*columns):
-            yield pa.record_batch({"record": pa.array(_page_records(page_id, url, payload or b"", refers_to),
+        columns = (batch.column(c).to_pylist() for c in ("page_id", "url", "payload", "refers_to", "copy"))
+        for page_id, url, payload, refers_to, copy in zip(*columns):
+            yield pa.record_batch({"record": pa.array(_page_records(page_id, url, payload or b"", refers_to, copy),
                                                       pa.binary())})
 
 
+def _numbered(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """``pages`` with ``copy``, which tells rows of the same id and payload apart.
+
+    Null for the first of them, which revisits refer to. Nothing refers to a page without an id, so
+    those take any number and are not brought together.
+    """
+    key = ["page_id", "sha1"]
+    repeated = ids.where("page_id is not null").groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key)
+    single = pages.join(repeated, key, "left_anti").withColumn(
+        "copy", F.when(F.col("page_id").isNull(), F.monotonically_increasing_id()))
+    number = F.row_number().over(Window.partitionBy(key).orderBy("url")).cast("long")
+    copies = pages.join(repeated, key, "left_semi").withColumn("copy", F.when(number > 1, number))
+    return single.unionByName(copies)
+
+
 def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files below ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest
     id is stored; the others become revisit records that refer to it. A null html is an empty
     payload. A page without an id is always stored, and revisits refer to numbered pages only.
+    Each row gets a record of its own, also when rows repeat.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
                          .alias("payload")).withColumn("sha1", F.sha1("payload"))
-    ids = pages.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "sha1")
-    stored = ids.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
-    revisits = (ids.join(stored.where("least < refers_to"), "sha1").where("page_id < refers_to")
+    ids = materialize(pages.select("page_id", "sha1", F.octet_length("payload").alias("size")), "page-ids")
+    long_enough = ids.where(F.col("size") >= min_revisit_bytes)
+    stored = long_enough.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
+    revisits = (long_enough.join(stored.where("least < refers_to"), "sha1").where("page_id < refers_to")
                 .select("page_id", "sha1", "refers_to").distinct())
-    (pages.join(revisits, ["page_id", "sha1"], "left").select("page_id", "url", "payload", "refers_to")
+    (_numbered(pages, ids).join(revisits, ["page_id", "sha1"], "left")
+     .select("page_id", "url", "payload", "refers_to", "copy")
      .mapInArrow(_records, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", RECORD_END.decode()).option("compression", "gzip").text(path))
 

@@ -84,3 +84,15 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert (found[3].record_type, found[3].refers_to) == ("revisit", 4)
     for page_id, url, html in pages[3:]:
         assert bytes(found[page_id].payload).decode() == html and found[page_id].target_uri == url
+
+
+def test_archives_keep_rows_that_repeat_or_lack_an_id(spark, tmp_path):
+    long = "".join(random.Random(6).choices("abcdefgh", k=90_000))
+    pages = [(None, "http://a", long), (None, "http://b", long), (None, "http://b", long), (7, "http://c", "same"),
+             (7, "http://c", "same"), (7, "http://d", "same"), (3, "http://e", "same"), (3, "http://e", "same")]
+    path = str(tmp_path / "archive")
+    warc_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = warc_archive.read_archive(spark, path).collect()
+    assert all(r.complete for r in found)
+    assert sorted((r.page_id or 0, r.target_uri, r.payload_bytes, r.refers_to or 0) for r in found) == sorted(
+        (i or 0, url, len(html), 7 if i == 3 else 0) for i, url, html in pages)
