@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +56,24 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return posixpath.join(*segments)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside delete their shuffle files when they end.
+
+    By default Spark keeps them until the garbage collection of its own objects, so a job of many
+    steps would fill the disks with the shuffles of all of them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the shared checkpoint folder and continue from it.
 
@@ -63,5 +83,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     ``<spark.checkpoint.dir>/lanecast/stage/<name>-<run id>``.
     """
     path = work_path(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
