@@ -405,14 +405,15 @@ def run_tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lanecast.plans import training
+    from lanecast.plans import models, training
     o = training.TrainingOptions()
     prep = _prepared(spark, data_dir)
     trials = tuned_trials(prep)
-    cost_s = training.best_settings(trials.where(F.col("target") == "cost"), o.trial_rounds)
-    days_s = training.best_settings(trials.where(F.col("target") == "days"), o.trial_rounds)
-    cost = training.cross_validate(prep.cost_data, "cost", cost_s, o.seed, parallelism=o.parallelism)
-    days = training.cross_validate(prep.days_data, "days", days_s, o.seed, parallelism=o.parallelism)
+    rounds = models.TreeSettings(max_rounds=o.trial_rounds)  # no fold is left to tell when to stop
+    cost_s = training.best_settings(trials.where(F.col("target") == "cost"), rounds)
+    days_s = training.best_settings(trials.where(F.col("target") == "days"), rounds)
+    cost = training.cross_validate(prep.rows, "cost", cost_s, o.seed, parallelism=o.parallelism)
+    days = training.cross_validate(prep.rows, "days", days_s, o.seed, parallelism=o.parallelism)
     return cost.unionByName(days)
 
 
@@ -465,12 +466,12 @@ def run_train_cost_transit_models(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def trained_bundle(spark: SparkSession, data_dir: str):
-    """Models trained on the tables as they are now, saved and loaded again.
+    """The saved models of the tables as they are now; they are trained first if there are none.
 
-    Models of earlier runs are not taken: tables can change or grow in place.
+    Tables can change or grow in place, so models are found by the state of the table files.
     """
-    from lanecast.plans import training
-    return training.load_bundle(spark, _train_and_save(spark, data_dir)[1])
+    from lanecast.plans import registry, training
+    return training.load_bundle(spark, registry.saved_run(spark, data_dir) or _train_and_save(spark, data_dir)[1])
 
 
 # Scoring and quoting ------------------------------------------------------------------------------

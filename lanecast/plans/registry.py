@@ -1,24 +1,57 @@
-"""Where trained bundles live: one folder per data set under the shared checkpoint folder,
-with a folder for each run."""
+"""Where trained models live: one folder for each state of the tables they learn from, with a folder
+for each run.
+
+The state is told by the names, sizes and times of the table files and by the code that trains. So
+models of other data or of older code are never taken for current ones.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import inspect
 import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
 
 from lanecast.session import work_path
+from lanecast.sources import artifacts
+from lanecast.sources.tables import table_path
+
+#: The tables that models are trained on.
+TRAINING_TABLES = ("shipments", "route_rules")
+
 
+def training_code() -> str:
+    """The source text of the modules that decide what a training run learns."""
+    from lanecast.operators import calibration, cleaning, quantiles, versions
+    from lanecast.plans import encoding, features, models, training
+    return "".join(map(inspect.getsource, (calibration, cleaning, quantiles, versions, encoding, features, models, training)))
 
-def data_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+def state_key(spark: SparkSession, data_dir: str) -> str:
+    """A hash of the training tables' files and the training code."""
+    found = []
+    for name in TRAINING_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr((sorted(found), training_code())).encode("utf-8")).hexdigest()[:32]
 
 
 def models_root(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "models", data_key(data_dir))
+    return work_path(spark, "models", state_key(spark, data_dir))
 
 
 def new_run_dir(spark: SparkSession, data_dir: str) -> str:
     return posixpath.join(models_root(spark, data_dir), f"run-{uuid.uuid4().hex}")
+
+
+def saved_run(spark: SparkSession, data_dir: str) -> str | None:
+    """A complete run on the tables as they are now, if there is one."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(models_root(spark, data_dir))
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    runs = sorted(run.getPath().toString() for run in files.listStatus(root)) if files.exists(root) else []
+    return next((run for run in runs if artifacts.is_complete(spark, run)), None)

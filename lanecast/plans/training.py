@@ -59,12 +59,11 @@ class TrainingOptions:
     tune_trials: int = 30
     trial_rounds: int = 10
     parallelism: int = 8
-    cost_settings: TreeSettings = field(default_factory=lambda: TreeSettings(max_rounds=60))
-    days_settings: TreeSettings = field(default_factory=lambda: TreeSettings(learning_rate=0.2, max_rounds=20))
+    cost_settings: TreeSettings = field(default_factory=TreeSettings)
+    days_settings: TreeSettings = field(default_factory=lambda: TreeSettings(patience=10))
     segment_settings: TreeSettings = field(default_factory=lambda: TreeSettings(max_depth=4, min_rows_per_leaf=5,
-                                                                                max_rounds=40))
-    pooled_settings: TreeSettings = field(default_factory=lambda: TreeSettings(max_depth=6, min_rows_per_leaf=10,
-                                                                               max_rounds=60))
+                                                                                patience=30))
+    pooled_settings: TreeSettings = field(default_factory=lambda: TreeSettings(min_rows_per_leaf=10, patience=30))
 
 
 def sample_settings(seed: int, trials: int, rounds: int) -> list[TreeSettings]:
@@ -104,15 +103,19 @@ class PreparedData:
     days_data: DataFrame
 
 
+ENCODED = ["shipment_id", "carrier", "origin_warehouse", "destination", "distance_miles", "weight_kg", "cost",
+           "transit_days", "label", "is_validation", "split", "features"]
+#: The column that a row needs to count for a target.
+TARGETS = {"cost": "label", "days": "transit_days"}
+
+
 def encode(rows: DataFrame) -> PreparedData:
     """Fit both encoders on training rows and encode every row once."""
     train = rows.where(~F.col("is_validation"))
     cost_enc = FeatureEncoder.fit(train, "cost")
     days_enc = FeatureEncoder.fit(train, "days")
-    keep = ["shipment_id", "carrier", "origin_warehouse", "destination", "distance_miles", "weight_kg", "cost",
-            "transit_days", "label", "is_validation", "split", "features"]
-    cost_data = materialize(cost_enc.transform(rows.where(F.col("label").isNotNull())).select(*keep))
-    days_data = materialize(days_enc.transform(rows.where(F.col("transit_days").isNotNull())).select(*keep))
+    cost_data = materialize(cost_enc.transform(rows.where(F.col("label").isNotNull())).select(*ENCODED))
+    days_data = materialize(days_enc.transform(rows.where(F.col("transit_days").isNotNull())).select(*ENCODED))
     return PreparedData(rows, cost_enc, days_enc, cost_data, days_data)
 
 
@@ -149,34 +152,44 @@ def tune(data: DataFrame, target: str, seed: int = 42, trials: int = 30, rounds:
     return data.sparkSession.createDataFrame(rows, schema)
 
 
-def best_settings(trials: DataFrame, rounds: int) -> TreeSettings:
+def best_settings(trials: DataFrame, final: TreeSettings) -> TreeSettings:
+    """The settings of the best trial, with the stopping rule and seed of ``final``."""
     b = trials.where("is_best").first()
-    return TreeSettings(learning_rate=b["learning_rate"], max_depth=b["max_depth"],
-                        min_rows_per_leaf=b["min_rows_per_leaf"], feature_fraction=b["feature_fraction"],
-                        row_fraction=b["row_fraction"], max_rounds=rounds)
+    return replace(final, learning_rate=b["learning_rate"], max_depth=b["max_depth"],
+                   min_rows_per_leaf=b["min_rows_per_leaf"], feature_fraction=b["feature_fraction"],
+                   row_fraction=b["row_fraction"])
+
 
+def encode_fold(train: DataFrame, fold: int, target: str) -> DataFrame:
+    """Encodes the rows of all folds with counts, means, scales and vocabularies of the other folds only.
 
-def cross_validate(data: DataFrame, target: str, settings: TreeSettings, seed: int = 42, folds: int = 5,
+    ``is_validation`` marks the rows of ``fold``. Their targets have no part in any feature.
+    """
+    rows = train.where(F.col(TARGETS[target]).isNotNull()).withColumn("is_validation", F.col("fold") == fold)
+    encoder = FeatureEncoder.fit(train.where(F.col("fold") != fold), target)
+    return materialize(encoder.transform(rows).select(*ENCODED), "fold")
+
+
+def cross_validate(rows: DataFrame, target: str, settings: TreeSettings, seed: int = 42, folds: int = 5,
                    parallelism: int = 4) -> DataFrame:
-    """RMSE per fold of the training split, in dollars or days, with mean and population deviation."""
-    train = encoding.assign_folds(data.where(~F.col("is_validation")), seed=seed, folds=folds)
-    train = materialize(train)
+    """RMSE per fold of the training split, in dollars or days, with mean and population deviation.
+
+    ``rows`` are the prepared rows before encoding, because every fold has encoders of its own.
+    """
+    train = materialize(encoding.assign_folds(rows.where(~F.col("is_validation")), seed=seed, folds=folds), "folds")
 
     def one(k: int) -> float:
-        fold = train.withColumn("is_validation", F.col("fold") == k)
-        fit_rows = fold.where(~F.col("is_validation"))
-        held = fold.where(F.col("is_validation"))
+        encoded = encode_fold(train, k, target)
+        fit_rows, held = encoded.where(~F.col("is_validation")), encoded.where("is_validation")
         if target == "cost":
-            model = fit_cost_gbt(fit_rows, settings, validation_col=None)
-            return _rmse(predict_cost(model, held), "cost", "pred_cost")
-        model = fit_poisson_boost(fit_rows.withColumn("is_validation", F.lit(False)), settings)
-        return _rmse(model.transform(held), "transit_days", "pred_days")
+            return _rmse(predict_cost(fit_cost_gbt(fit_rows, settings), held), "cost", "pred_cost")
+        return _rmse(fit_poisson_boost(fit_rows, settings).transform(held), "transit_days", "pred_days")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scores = list(pool.map(one, range(folds)))
     mean = sum(scores) / len(scores)
     std = math.sqrt(sum((s - mean) ** 2 for s in scores) / len(scores))
-    return data.sparkSession.createDataFrame([(target, k, scores[k], mean, std) for k in range(folds)],
+    return rows.sparkSession.createDataFrame([(target, k, scores[k], mean, std) for k in range(folds)],
                                              "target string, fold int, rmse double, rmse_mean double, rmse_std double")
 
 
@@ -186,12 +199,10 @@ def fit_segment_models(cost_data: DataFrame, settings: TreeSettings) -> tuple[di
     """DHL segment models where each segment has enough training rows; returns models and counts."""
     train = cost_data.where(~F.col("is_validation"))
     counts = segment_training_counts(train)
-    models = {}
-    for r in counts.collect():
-        if r["trained"]:
-            seg_rows = cost_data.where(segment_condition(r["segment"]))
-            models[r["segment"]] = fit_cost_gbt(seg_rows, settings)
-    return models, counts
+    trained = [r["segment"] for r in counts.collect() if r["trained"]]
+    with ThreadPoolExecutor(max_workers=max(1, len(trained))) as pool:
+        fitted = pool.map(lambda name: fit_cost_gbt(cost_data.where(segment_condition(name)), settings), trained)
+        return dict(zip(trained, fitted)), counts
 
 
 def fit_pooled_model(cost_data: DataFrame, settings: TreeSettings):
@@ -237,15 +248,13 @@ def train_cost_transit_models(current: DataFrame, route_rules: DataFrame, out_di
             td = tune(prep.days_data, "days", o.seed, o.tune_trials, o.trial_rounds, o.parallelism)
             trials = tc.unionByName(td)
     if trials is not None:
-        cost_s = replace(best_settings(trials.where(F.col("target") == "cost"), cost_s.max_rounds), seed=o.seed)
-        days_s = replace(best_settings(trials.where(F.col("target") == "days"), days_s.max_rounds), seed=o.seed)
-    with _stage("global cost model"):
-        cost_model = fit_cost_gbt(prep.cost_data, cost_s)
-    with _stage("transit model"):
-        days_model = fit_poisson_boost(prep.days_data, days_s)
-    with _stage("segment and pooled models"):
-        segment_models, segment_counts = fit_segment_models(prep.cost_data, o.segment_settings)
-        pooled_model = fit_pooled_model(prep.cost_data, o.pooled_settings)
+        cost_s = best_settings(trials.where(F.col("target") == "cost"), cost_s)
+        days_s = best_settings(trials.where(F.col("target") == "days"), days_s)
+    with _stage("models"), ThreadPoolExecutor(max_workers=4) as pool:
+        fits = [pool.submit(fit_cost_gbt, prep.cost_data, cost_s), pool.submit(fit_poisson_boost, prep.days_data, days_s),
+                pool.submit(fit_segment_models, prep.cost_data, o.segment_settings),
+                pool.submit(fit_pooled_model, prep.cost_data, o.pooled_settings)]
+        cost_model, days_model, (segment_models, segment_counts), pooled_model = [fit.result() for fit in fits]
 
     val = prep.cost_data.where("is_validation")
     scored = score_with_segments(val, cost_model, segment_models, pooled_model)

@@ -5,8 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lanecast.plans import jobs, models, quoting, registry, scoring, training
+from lanecast.plans import encoding, jobs, models, quoting, registry, scoring, training
 from lanecast.session import work_path
+from lanecast.sources import artifacts
+from lanecast.sources.tables import table_path
 from tests.conftest import sf_dir
 
 
@@ -62,25 +64,56 @@ def test_segment_routing_prefers_heavy_then_long(spark):
     assert none["a"] == "global" and none["d"] == "pooled"
 
 
-def test_each_query_searches_and_trains_on_the_tables_as_they_are(spark, monkeypatch):
-    """The tables at one path change between the calls; searches and training are stood in for."""
-    size = iter([10, 20])
-    tables = lambda *_: spark.range(next(size))
-    prepared = lambda *_: training.PreparedData(None, None, None, None, None)
+def test_growing_goes_on_past_rounds_without_gain():
+    plateau = [9.0, 5.0, *[5.5] * 20, 4.0, *[4.5] * 40]
+    assert models.best_round(plateau, 50) == 23
+    assert models.best_round(plateau, 30) == 23
+    assert models.best_round(plateau, 10) == 2
+    assert models.best_round([3.0], 50) == 1
+
+
+def test_the_ensemble_is_grown_on_and_cut_at_its_best_round(spark, prepared):
+    settings = models.TreeSettings(learning_rate=0.3, max_depth=2, patience=3)
+    model = models.fit_cost_gbt(prepared.cost_data, settings)
+    held_out = prepared.cost_data.where("is_validation")
+    errors = model.evaluateEachIteration(held_out, "squared")
+    assert len(errors) == model.getNumTrees and errors[-1] == min(errors)
+    assert model.getNumTrees > settings.patience  # so the first ensemble was too short
+    mean = model.transform(held_out).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]
+    assert mean == pytest.approx(errors[-1], rel=1e-9)
+
+
+def test_held_out_targets_have_no_part_in_the_features(spark, prepared):
+    train = encoding.assign_folds(prepared.rows.where("not is_validation"))
+    changed = train.withColumn("transit_days", F.when(F.col("fold") == 2, F.lit(500.0)).otherwise(F.col("transit_days")))
+    fold = lambda rows: training.encode_fold(rows, 2, "days").select("shipment_id", "is_validation", "features")
+    known = fold(train)
+    both = known.join(fold(changed).withColumnRenamed("features", "other"), ["shipment_id", "is_validation"])
+    assert both.where("is_validation").count() > 50 and both.where("features <> other").count() == 0
+
+
+def test_searches_are_run_anew_and_models_are_kept_while_the_tables_stay(spark, monkeypatch, tmp_path):
+    """Searches and training are stood in for; the tables are small made-up ones."""
+    folder = str(tmp_path)
+    for name in registry.TRAINING_TABLES:
+        spark.range(3).write.parquet(table_path(folder, name))
     searched, trained = [], []
-    monkeypatch.setattr(jobs, "_prepared", prepared)
-    monkeypatch.setattr(jobs, "current", tables)
-    monkeypatch.setattr(jobs, "read_table", lambda *_: None)
+    monkeypatch.setattr(jobs, "_prepared", lambda *_: training.PreparedData(None, None, None, None, None))
+    monkeypatch.setattr(jobs, "current", lambda *_: None)
     monkeypatch.setattr(training, "tune", lambda data, target, *_: searched.append(target) or spark.range(1))
     monkeypatch.setattr(training, "train_cost_transit_models",
-                        lambda rows, rules, folder, **_: trained.append((rows.count(), folder)))
-    monkeypatch.setattr(training, "load_bundle", lambda spark, folder: folder)
+                        lambda rows, rules, run_dir, **_: trained.append(run_dir) or artifacts.mark_complete(spark, run_dir))
+    monkeypatch.setattr(training, "load_bundle", lambda spark, run_dir: run_dir.removeprefix("file:"))
     for _ in range(2):
-        jobs.run_tune_hyperparameters(spark, "/same/path").collect()
+        jobs.run_tune_hyperparameters(spark, folder).collect()
     assert searched == ["cost", "days"] * 2
-    bundles = [jobs.trained_bundle(spark, "/same/path") for _ in range(2)]
-    assert [rows for rows, _ in trained] == [10, 20] and bundles == [folder for _, folder in trained]
-    assert bundles[0] != bundles[1]
+    first, second = (jobs.trained_bundle(spark, folder) for _ in range(2))
+    assert first == second and len(trained) == 1
+    spark.range(1).write.mode("append").parquet(table_path(folder, "shipments"))
+    assert jobs.trained_bundle(spark, folder) != first and len(trained) == 2
+    monkeypatch.setattr(registry, "training_code", lambda: "changed code")
+    jobs.trained_bundle(spark, folder)
+    assert len(trained) == 3
 
 
 def test_training_run_saves_a_bundle_that_scores_and_quotes(spark):
