@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.operators import cleaning, distributions, filters, geo, profiling, reports, seasonality, transit
+from lanecast.operators import (cleaning, distributions, filters, geo, profiling, quote_accuracy, reports, seasonality,
+                                transit)
 from lanecast.plans import encoding, features
-from lanecast.operators.versions import current_shipments, shipment_versions
+from lanecast.operators.versions import current_shipments
 from lanecast.sources import feed
 from lanecast.sources.tables import read_shipment_records, read_table
 
@@ -74,7 +75,16 @@ def run_carrier_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_merge_shipment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shipment_versions(read_shipment_records(spark, data_dir))
+    """Merges the records into a stored current-state table, one year of arrivals after the other."""
+    from lanecast.session import work_path
+    from lanecast.streaming.jobs import ShipmentStateSink
+    records = read_shipment_records(spark, data_dir)
+    arrived = F.year("recorded_at")
+    years = [r[0] for r in records.select(arrived).distinct().collect()]
+    table = ShipmentStateSink(spark, work_path(spark, "merged-shipments", unique=True))
+    for batch, year in enumerate(sorted(years) or [0]):
+        table(records.where(arrived == year), batch)
+    return table.result()
 
 
 # Seasonality and distributions ---------------------------------------------------------------
@@ -205,7 +215,12 @@ def run_location_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 # Feeds and arrival profile -------------------------------------------------------------------
 
 def run_ingest_shipment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.ingest_shipment_feed(read_table(spark, data_dir, "shipment_feed"))
+    """The typed shipment table, as written; ``parse_failures`` beside it counts the failed values per column."""
+    from lanecast.session import work_path
+    lines, out = read_table(spark, data_dir, "shipment_feed"), work_path(spark, "feeds", unique=True)
+    feed.write_typed_feed(feed.ingest_shipment_feed(lines), out + "/shipments")
+    feed.failures_by_column(lines).write.parquet(out + "/parse_failures")
+    return spark.read.parquet(out + "/shipments")
 
 
 def run_feed_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -617,6 +632,10 @@ LEFT JOIN (SELECT carrier, origin_warehouse || '→' || destination AS route, co
 REQUEST_FEATURES_SQL = _request_features_sql()
 
 
+def run_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_accuracy.quote_accuracy(read_table(spark, data_dir, "accepted_quotes"), read_shipment_records(spark, data_dir))
+
+
 def run_transit_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.transit_window_coverage(current(spark, data_dir, stage=True))
 

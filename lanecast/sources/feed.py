@@ -8,7 +8,7 @@ the calendar date exists.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanecast.functions.text import strip_ws
@@ -105,6 +105,14 @@ def write_typed_feed(typed: DataFrame, path: str) -> None:
     typed.write.mode("overwrite").parquet(path)
 
 
+def failures_by_column(feed: DataFrame) -> DataFrame:
+    """How many non-NULL values of each typed column failed to parse, columns without failures included."""
+    src = source_columns(feed)
+    parsed = {c: parse_number(F.col(c)) for c in NUMERIC} | {c: parse_date(F.col(c)) for c in DATES}
+    counts = src.agg(*[F.count_if(F.col(c).isNotNull() & parsed[c].isNull()).alias(c) for c in TYPED])
+    return counts.unpivot([], list(TYPED), "column_name", "failures")
+
+
 def parse_failures(feed: DataFrame) -> DataFrame:
     """Per file and typed column: lines whose non-NULL source value failed to parse."""
     src = source_columns(feed)
@@ -120,22 +128,60 @@ def parse_failures(feed: DataFrame) -> DataFrame:
     return fails.join(lines, "source_file").select("source_file", "column_name", "failures", "lines", "example")
 
 
+#: Most columns that an upload can have.
+MAX_CSV_COLUMNS = 40
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV uploads as text, with the file name and 1-based record number per line.
+    """The lines of headed CSV uploads as text: ``source_file``, ``line_no`` and a column per known name.
+
+    Every file is read by its own header, so files can order their columns differently; names match
+    whatever their case and outer white space. Text stays as it is, with quoted commas and line breaks, and
+    empty text is NULL. ``line_no`` is taken from the file, or counts its lines from 1 if it has none.
+    Uploads stored in folders ``source_file=<name>`` go by that name, others by their file name. Quoted line
+    breaks can't be found from the middle of a file, so a file is read by one task.
 
-    Header names are stripped of white space. A large file may be read as several splits; each
-    record is ordered by the start of its split and its position inside it, so the numbering
-    follows the file whatever the partitioning. Numbering takes one window partitioned by file,
-    so a task holds at most one upload's lines.
+    Raises ``FeedSchemaError`` when a file lacks a required column or no file has lines.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    names = [c.strip() for c in raw.columns]
-    placed = raw.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)],
-                        F.col("_metadata.file_name").alias("source_file"),
-                        F.col("_metadata.file_block_start").alias("_split"),
-                        F.monotonically_increasing_id().alias("_pos"))
-    order = Window.partitionBy("source_file").orderBy("_split", "_pos")
-    return placed.select("source_file", F.row_number().over(order).cast("bigint").alias("line_no"), *names)
+    cells = [f"_c{i}" for i in range(MAX_CSV_COLUMNS)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in [*cells, "source_file"]))
+           .options(header=False, multiLine=True, quote='"', escape='"', nullValue="", emptyValue="",
+                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+    lines = raw.select(F.coalesce("source_file", F.col("_metadata.file_name")).alias("source_file"),
+                       F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("position"),
+                       F.array(*cells).alias("cells"))
+    headers = lines.groupBy("file").agg(F.min_by("cells", "position").alias("header"), F.min("position").alias("start"))
+    headers = headers.withColumn("header", F.transform("header", lambda name: F.lower(strip_ws(name))))
+
+    def named(*names: str) -> Column:
+        """The cell under the first of these names that the file has."""
+        places = [F.array_position("header", name.lower()) for name in names]
+        return F.get("cells", F.coalesce(*[F.when(place > 0, place) for place in places], F.lit(0)).cast("int") - 1)
+
+    known = F.array(*[F.arrays_overlap("header", F.array(*[F.lit(a.lower()) for a in FEED_ALIASES[c]])) for c in REQUIRED])
+    unusable = headers.where(~F.forall(known, lambda found: F.coalesce(found, F.lit(False)))).first()
+    if unusable:
+        raise FeedSchemaError(f"{unusable['file']} lacks required columns; it has {[c for c in unusable['header'] if c]}")
+    feed = lines.join(headers, "file").where("position > start").select(
+        "source_file", F.coalesce(named("line_no").cast("bigint"), F.col("position") - F.col("start")).alias("line_no"),
+        *[named(*aliases).alias(aliases[0]) for aliases in FEED_ALIASES.values()])
+    if feed.isEmpty():
+        raise FeedSchemaError("no upload holds any lines")
+    return feed
+
+
+def without_reuploads(feed: DataFrame) -> DataFrame:
+    """The lines whose texts no file with a smaller name has. Equal lines within a file all stay."""
+    texts = F.array(*[F.coalesce(F.col(aliases[0]), F.lit("")) for aliases in FEED_ALIASES.values()])
+    lines = feed.withColumn("texts", F.sha2(F.to_json(texts), 256))
+    first = lines.groupBy("texts").agg(F.min("source_file").alias("first_file"))
+    return lines.join(first, "texts").where("source_file = first_file").drop("texts", "first_file")
+
+
+def load_csv_uploads(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Loads the CSV uploads under ``path`` into one typed table, written to ``out``, and returns it."""
+    write_typed_feed(parse_feed(without_reuploads(read_feed_csv(spark, path))).drop("bad_fields"), out)
+    return spark.read.parquet(out)
 
 
 _SQL_NUM = "CASE WHEN regexp_full_match(trim({c}, ' \t\n\r'), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}, ' \t\n\r') AS DOUBLE) END"
@@ -168,3 +214,16 @@ WITH f AS (
 SELECT f.source_file, f.column_name, count(*) AS failures, any_value(l.lines) AS lines, min(f.raw) AS example
 FROM f JOIN lines l USING (source_file) GROUP BY 1, 2
 """
+
+_FEED_TEXTS = [aliases[0] for aliases in FEED_ALIASES.values()]
+
+LOAD_CSV_UPLOADS_SQL = f"""
+WITH firsts AS (
+  SELECT source_file, line_no,
+         min(source_file) OVER (PARTITION BY {', '.join(f"coalesce({c}, '')" for c in _FEED_TEXTS)}) AS first_file
+  FROM shipment_feed
+)
+SELECT t.* EXCLUDE (bad_fields) REPLACE ({', '.join(f"nullif({c}, '') AS {c}" for c in TEXT)})
+FROM ({INGEST_SHIPMENT_FEED_SQL}) t JOIN firsts USING (source_file, line_no)
+WHERE source_file = first_file
+"""

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("shipments", "shipment_feed", "quote_requests", "warehouses", "gazetteer",
-          "route_rules", "carrier_factors")
+          "route_rules", "carrier_factors", "accepted_quotes")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

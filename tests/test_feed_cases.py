@@ -73,3 +73,45 @@ def test_csv_uploads_round_trip_with_line_numbers(spark, tmp_path):
         (" dhl", "2024-01-03", None, None, 1)
     assert all(rows[("b.csv", i)]["weight_kg"] == float(i) and rows[("b.csv", i)]["destination"] == f"City{i}"
                for i in range(1, 3001))
+
+
+FIRST = """ LINE_NO ,Origin_Warehouse,destination,Carrier,Shipment_Date,Delivery_Date,Weight_kg,Cost,Status,Distance_miles,Transit_Days
+7,Warehouse_CHI," Portland,\r\n""OR"" ",UPS,2024-01-02,,1.5,12,Delivered,,3
+8,Warehouse_CHI," Portland,\r\n""OR"" ",UPS,2024-01-02,,1.5,12,Delivered,,3
+9,,,,,,,,,,
+"""
+SECOND = """Transit_Days,Status,Shipment_Cost,Weight_kg,Carrier,Destination,Origin_Warehouse,Shipment_Date
+3,Delivered,12,1.5,UPS," Portland,\r\n""OR"" ",Warehouse_CHI,2024-01-02
+4,Delivered,12,1.5,UPS,Dallas,Warehouse_CHI,2024-01-02
+"""
+
+
+@pytest.mark.parametrize("names", [("a.csv", "b.csv"), ("b.csv", "a.csv")])
+def test_uploads_are_read_by_their_own_headers_and_loaded_once(spark, tmp_path, names):
+    """Made-up uploads: the second orders its columns differently and repeats a line of the first."""
+    uploads = tmp_path / "uploads"
+    uploads.mkdir()
+    for name, text in zip(names, (FIRST, SECOND)):
+        (uploads / name).write_bytes(text.encode())
+    first, second = names
+    loaded = [feed.load_csv_uploads(spark, str(uploads), str(tmp_path / out)).collect() for out in ("one", "two")]
+    assert sorted(map(str, loaded[0])) == sorted(map(str, loaded[1]))
+    rows = {(r["source_file"], r["line_no"]): r for r in loaded[0]}
+    repeated = {(first, 7), (first, 8)} if first < second else {(second, 1)}
+    assert set(rows) == repeated | {(first, 9), (second, 2)}
+    assert {rows[key]["destination"] for key in repeated} == {' Portland,\r\n"OR" '}
+    assert rows[second, 2]["transit_days"] == 4.0 and rows[second, 2]["distance_miles"] is None
+    assert all(value is None for value in rows[first, 9][2:])
+
+
+@pytest.mark.parametrize("text", [FIRST.replace("Carrier", "Courier"), FIRST.splitlines()[0] + "\n"])
+def test_uploads_without_a_required_column_or_lines_fail(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(feed.FeedSchemaError):
+        feed.read_feed_csv(spark, str(tmp_path))
+
+
+def test_failures_are_counted_for_every_typed_column(spark):
+    rows = [("f.csv", 1, "W", "D", "UPS", "x", None, "1", "n/a", "ok", "1", "1")]
+    assert dict(map(tuple, feed.failures_by_column(_feed(spark, rows)).collect())) == {
+        "shipment_date": 1, "delivery_date": 0, "weight_kg": 0, "cost": 1, "distance_miles": 0, "transit_days": 0}
