@@ -17,13 +17,12 @@ from lanecast.functions.text import label_or_unknown, model_route
 from lanecast.operators.quantiles import group_percentiles
 
 
-def fit_cost_calibration(scored: DataFrame, min_rows: int = config.MIN_CALIBRATION_ROWS,
-                         method: str = "auto") -> DataFrame:
+def fit_cost_calibration(scored: DataFrame, min_rows: int = config.MIN_CALIBRATION_ROWS) -> DataFrame:
     """Per carrier with at least ``min_rows`` rows: the median finite actual/predicted ratio."""
     counts = scored.groupBy("carrier").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= min_rows)
     ratio = F.try_divide(F.col("cost"), F.col("pred_cost"))
     ratios = scored.select("carrier", F.when(is_finite(ratio), ratio).alias("_r"))
-    med = group_percentiles(ratios, ["carrier"], "_r", [0.5], ["multiplier"], method=method)
+    med = group_percentiles(ratios, ["carrier"], "_r", [0.5], ["multiplier"])
     return counts.join(med, "carrier", "left").select("carrier", "rows", "multiplier")
 
 
@@ -136,7 +135,7 @@ def evaluate_overall(evaluated: DataFrame) -> DataFrame:
     return evaluated.agg(*_error_aggs())
 
 
-def segment_errors(scored: DataFrame, carrier: str = config.DHL, method: str = "auto") -> DataFrame:
+def segment_errors(scored: DataFrame, carrier: str = config.DHL) -> DataFrame:
     """Mean, median and largest absolute error of uncalibrated cost and days on one carrier."""
     seg = scored.where(F.col("carrier") == carrier)
     errs = seg.select(F.explode(F.array(
@@ -146,7 +145,7 @@ def segment_errors(scored: DataFrame, carrier: str = config.DHL, method: str = "
     targets = scored.sparkSession.createDataFrame([("cost",), ("days",)], "target string")
     stats = errs.groupBy("target").agg(F.count(F.lit(1)).alias("rows"), F.avg("e").alias("mean_abs_error"),
                                        F.max("e").alias("max_abs_error"))
-    med = group_percentiles(errs, ["target"], "e", [0.5], ["median_abs_error"], method=method)
+    med = group_percentiles(errs, ["target"], "e", [0.5], ["median_abs_error"])
     return (targets.join(stats, "target", "left").join(med, "target", "left")
             .select("target", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
                     "mean_abs_error", "median_abs_error", "max_abs_error"))

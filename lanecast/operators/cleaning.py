@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast import config
-from lanecast.operators.quantiles import DEFAULT_MEMORY_LIMIT, global_percentiles, group_percentiles
+from lanecast.operators.quantiles import global_percentiles, group_percentiles
 from lanecast.operators.versions import over_current
 from lanecast.session import materialize
 from lanecast.sources.tables import SHIPMENT_COLUMNS
@@ -23,8 +23,7 @@ def with_cost(shipments: DataFrame) -> DataFrame:
     return shipments.where(F.col("cost").isNotNull())
 
 
-def impute_carrier_medians(shipments: DataFrame, columns=("distance_miles", "weight_kg"),
-                           method: str = "auto") -> DataFrame:
+def impute_carrier_medians(shipments: DataFrame, columns=("distance_miles", "weight_kg")) -> DataFrame:
     """Fill NULLs of ``columns`` with the median of the same carrier's non-NULL values.
 
     All columns share one percentile pass over (carrier, column, value) rows. Rows without a
@@ -34,7 +33,7 @@ def impute_carrier_medians(shipments: DataFrame, columns=("distance_miles", "wei
     long = shipments.where(F.col("carrier").isNotNull()).select(
         "carrier", F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in columns]))
         .alias("p")).select("carrier", "p.column", "p.v")
-    med = group_percentiles(long, ["carrier", "column"], "v", [0.5], ["median"], method=method)
+    med = group_percentiles(long, ["carrier", "column"], "v", [0.5], ["median"])
     wide = med.groupBy("carrier").agg(*[F.max(F.when(F.col("column") == c, F.col("median"))).alias(f"_m_{c}")
                                         for c in columns])
     joined = shipments.join(wide, "carrier", "left")
@@ -63,28 +62,27 @@ def impute_carrier_modes(shipments: DataFrame, columns=("origin_warehouse", "des
     return out.select(*shipments.columns)
 
 
-def cost_fences(shipments: DataFrame, k: float = 1.5, method: str = "auto") -> DataFrame:
+def cost_fences(shipments: DataFrame, k: float = 1.5) -> DataFrame:
     """One-row table of Q1 - k·IQR and Q3 + k·IQR of all costs, attached to rows as scalars."""
-    q = global_percentiles(shipments, "cost", [0.25, 0.75], ["q1", "q3"], method=method)
+    q = global_percentiles(shipments, "cost", [0.25, 0.75], ["q1", "q3"])
     iqr = F.col("q3") - F.col("q1")
     return q.select((F.col("q1") - F.lit(k) * iqr).alias("lower_bound"),
                     (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
 
 
-def trim_cost_iqr(shipments: DataFrame, k: float = 1.5, method: str = "auto") -> DataFrame:
+def trim_cost_iqr(shipments: DataFrame, k: float = 1.5) -> DataFrame:
     """Rows whose cost lies within the global Tukey fences, with the fences attached."""
-    fences = cost_fences(shipments, k, method)
+    fences = cost_fences(shipments, k)
     lower = fences.select("lower_bound").scalar()
     upper = fences.select("upper_bound").scalar()
     return (shipments.withColumns({"lower_bound": lower, "upper_bound": upper})
             .where((F.col("cost") >= F.col("lower_bound")) & (F.col("cost") <= F.col("upper_bound"))))
 
 
-def cap_dhl_cost(shipments: DataFrame, k: float = 3.0, carrier: str = config.DHL,
-                 method: str = "auto") -> DataFrame:
+def cap_dhl_cost(shipments: DataFrame, k: float = 3.0, carrier: str = config.DHL) -> DataFrame:
     """Cap the segment's costs at its own Q3 + k·IQR; other rows and lower values are unchanged."""
     seg = shipments.where(F.col("carrier") == carrier)
-    q = global_percentiles(seg, "cost", [0.25, 0.75], ["q1", "q3"], method=method)
+    q = global_percentiles(seg, "cost", [0.25, 0.75], ["q1", "q3"])
     cap = q.select((F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("_cap")).scalar()
     over = (F.col("carrier") == carrier) & F.col("_cap").isNotNull() & (F.col("cost") > F.col("_cap"))
     return (shipments.withColumn("_cap", cap)
@@ -93,7 +91,7 @@ def cap_dhl_cost(shipments: DataFrame, k: float = 3.0, carrier: str = config.DHL
             .drop("_cap"))
 
 
-def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint: bool = True) -> DataFrame:
+def clean_training_rows(shipments: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Training rows from current shipments, in the documented cleaning order.
 
     Each statistic (medians, modes, fences, cap) reads the previous step's rows, but every step
@@ -105,18 +103,9 @@ def clean_training_rows(shipments: DataFrame, method: str = "auto", checkpoint:
     """
     keep = materialize if checkpoint else (lambda df: df)
     rows = keep(with_cost(shipments).select(*SHIPMENT_COLUMNS))
-    by_group = fence = dhl = method
-    if method == "auto":
-        # One count per carrier bounds every group the steps below take a percentile over.
-        sizes = {r["carrier"]: r["n"] for r in rows.groupBy("carrier").agg(F.count(F.lit(1)).alias("n")).collect()}
-        pick = (lambda n: "memory" if n <= DEFAULT_MEMORY_LIMIT else "sorted")
-        by_group = pick(max([n for c, n in sizes.items() if c is not None], default=0))
-        fence = pick(sum(sizes.values()))
-        dhl = pick(sizes.get(config.DHL, 0))
-    rows = impute_carrier_medians(rows, method=by_group)
-    rows = impute_carrier_modes(rows)
-    rows = trim_cost_iqr(rows, method=fence).drop("lower_bound", "upper_bound")
-    rows = cap_dhl_cost(rows, method=dhl).drop("capped")
+    rows = impute_carrier_modes(impute_carrier_medians(rows))
+    rows = trim_cost_iqr(rows).drop("lower_bound", "upper_bound")
+    rows = cap_dhl_cost(rows).drop("capped")
     return keep(rows.select(*SHIPMENT_COLUMNS))
 
 

@@ -18,13 +18,13 @@ def _metric_rows(shipments: DataFrame) -> DataFrame:
         F.col("raw").isNotNull())
 
 
-def winsorize_metric(shipments: DataFrame, method: str = "auto") -> DataFrame:
+def winsorize_metric(shipments: DataFrame) -> DataFrame:
     """Each metric value, replaced by the metric's 99th percentile when it lies above it.
 
     The percentile table has one row per metric (three rows), so broadcasting it is safe.
     """
     rows = _metric_rows(shipments)
-    p99 = group_percentiles(rows, ["metric"], "raw", [0.99], ["p99"], method=method)
+    p99 = group_percentiles(rows, ["metric"], "raw", [0.99], ["p99"])
     capped = F.col("raw") > F.col("p99") + F.lit(1e-9) * (F.abs(F.col("p99")) + F.lit(1.0))
     return rows.join(F.broadcast(p99), "metric").select(
         "metric", "shipment_id", F.when(capped, F.col("p99")).otherwise(F.col("raw")).alias("value"),

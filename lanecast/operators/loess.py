@@ -79,16 +79,16 @@ def loess_by_series(points: DataFrame, key: str, x: str, y: str, span: float = 0
     return points.groupBy(key).applyInPandas(lambda pdf: _smooth_group(pdf, span, key, x, y), schema=schema)
 
 
-def monthly_unit_cost_by_origin(shipments: DataFrame, method: str = "auto") -> DataFrame:
+def monthly_unit_cost_by_origin(shipments: DataFrame) -> DataFrame:
     """Median unit cost per origin warehouse and month of the year (origins without a code excluded)."""
     unit = (cost_per_kg_mile(shipments.where(F.col("origin_warehouse").isNotNull()))
             .join(shipments.select("shipment_id", "origin_warehouse"), "shipment_id")
             .withColumn("month", F.month("shipment_date")))
     return group_percentiles(unit, ["origin_warehouse", "month"], "cost_per_kg_mile", [0.5],
-                             ["median_cost_per_kg_mile"], method=method)
+                             ["median_cost_per_kg_mile"])
 
 
-def loess_trend(shipments: DataFrame, span: float = 0.6, method: str = "auto") -> DataFrame:
+def loess_trend(shipments: DataFrame, span: float = 0.6) -> DataFrame:
     """Robust LOESS trend of the monthly median unit cost of each origin warehouse."""
-    points = monthly_unit_cost_by_origin(shipments, method=method)
+    points = monthly_unit_cost_by_origin(shipments)
     return loess_by_series(points, "origin_warehouse", "month", "median_cost_per_kg_mile", span)

@@ -9,7 +9,7 @@ from lanecast import config
 from lanecast.operators.quantiles import group_percentiles
 
 
-def late_arrival_profile(records: DataFrame, method: str = "auto") -> DataFrame:
+def late_arrival_profile(records: DataFrame) -> DataFrame:
     """Per carrier label as stored: records, largest lag, records over 7 and 30 days, p99 lag.
 
     The lag is whole days from the shipment date to the date the record reached the system;
@@ -22,7 +22,7 @@ def late_arrival_profile(records: DataFrame, method: str = "auto") -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.max("lag_days").alias("max_lag_days"),
         F.count_if(F.col("lag_days") > 7).alias("over_7_days"),
         F.count_if(F.col("lag_days") > 30).alias("over_30_days"))
-    p99 = group_percentiles(lagged, ["carrier"], "lag_days", [0.99], ["p99_lag_days"], method=method)
+    p99 = group_percentiles(lagged, ["carrier"], "lag_days", [0.99], ["p99_lag_days"])
     return counts.join(p99, "carrier", "left").select(
         "carrier", "records", "max_lag_days", "over_7_days", "over_30_days", "p99_lag_days")
 

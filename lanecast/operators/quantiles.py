@@ -1,156 +1,86 @@
-"""Exact and approximate percentiles per group, with linear interpolation.
+"""Exact percentiles per group, with linear interpolation, and ranks within groups.
 
-Exact percentiles come from one of two plans:
-
-* ``memory``: Spark's ``percentile`` aggregate. Map-side partial aggregation keeps a map of
-  distinct values per group, and the final merge of a group happens in one task, so a group's
-  distinct values must fit in one task's memory.
-* ``sorted``: a distributed order-statistic selection. Rows are range-partitioned and sorted by
-  (group, value), so a hot group is spread over many partitions. Each row's rank inside its group
-  is its position in its partition plus the rows of the group in earlier partitions, taken from a
-  small (partition, group) count table. Only the rows at the two ranks that bracket each
-  percentile are kept and interpolated. No task ever holds a whole group.
-
-``auto`` counts the largest group first and uses ``memory`` only when that count is at most
-``memory_limit`` rows, the proven bound on what one task has to hold.
-
-``approx`` uses ``percentile_approx``, whose answers are values of the group with a rank error
-of at most n / accuracy.
-
-The numbered rows of the sorted plan are written once as a staged table before they are
-counted and joined: a range partitioning is sampled per shuffle, so two separately planned
-branches could otherwise see different partition boundaries and disagree on ranks.
+Percentiles are read off a table of (group, value, count), so rows with equal values cost nothing after
+the first aggregation, however many they are. To find a rank, the values of a group are cut into slices by
+size. The rows per slice are a small table, whose running sums tell the slices that hold the wanted ranks. Only
+these are sorted. So no task sorts a whole group, and the same plan serves groups of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanecast.session import materialize
 
-DEFAULT_MEMORY_LIMIT = 2_000_000
-
-
-def _prob_name(p: float) -> str:
-    return "p_" + repr(float(p)).replace(".", "_").replace("-", "m")
+#: Slices from a value to its double: the values of a slice differ by about one per cent.
+SLICES = 64
+#: Above the base-2 logarithm of the smallest positive double, so that slices of small values keep their order.
+LOG_OFFSET = 1100
 
 
-def _largest_group(df: DataFrame, keys: Sequence[str], limit: int) -> int:
-    """Size of the largest group, or the total row count when that is already within ``limit``.
-
-    The total needs no shuffle; only when it exceeds the limit are the groups counted.
-    """
-    total = int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"] or 0)
-    if not keys or total <= limit:
-        return total
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("n")).first()
-    return int(row["n"] or 0)
-
-
-def _memory_percentiles(df: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                        names: Sequence[str], count_name: str | None = None) -> DataFrame:
-    aggs = [F.percentile(F.col("_v"), [float(p) for p in probs]).alias("_ps")]
-    if count_name:
-        aggs.append(F.count(F.lit(1)).alias(count_name))
-    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return grouped.select(*keys, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)],
-                          *([count_name] if count_name else []))
-
-
-def _sorted_percentiles(df: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                        names: Sequence[str], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*keys, "_v"]
-    ranked = materialize(df.repartitionByRange(n_parts, *order)
-                         .sortWithinPartitions(*order)
-                         .withColumn("_pid", F.spark_partition_id())
-                         .withColumn("_idx", F.monotonically_increasing_id()), "ranked")
-    # Small table: one row per (partition, group) piece with its size and first row id.
-    pieces = ranked.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    pieces = (pieces
-              .withColumn("_start", F.sum("_c").over(by_group.orderBy("_pid")) - F.col("_c"))
-              .withColumn("_n", F.sum("_c").over(by_group)))
-    prob_rows = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(n).alias("name"))
-                          for p, n in zip(probs, names)])
-    targets = (pieces
-               .withColumn("_q", F.explode(prob_rows))
-               .withColumn("_pos", F.col("_q.p") * (F.col("_n") - 1))
-               .withColumn("_lo", F.floor("_pos"))
-               .withColumn("_hi", F.ceil("_pos"))
-               .withColumn("_rank", F.explode(F.array_distinct(F.array("_lo", "_hi"))))
-               .where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_c")))
-               .select((F.col("_first") + F.col("_rank") - F.col("_start")).alias("_idx"),
-                       F.col("_q.name").alias("_name"), "_pos", "_lo", "_hi", "_rank"))
-    picked = ranked.select("_idx", *keys, "_v").join(targets, "_idx", "inner")
-    point = (picked.groupBy(*keys, "_name")
-             .agg(F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-                  F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
-                  F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"))
-             .withColumn("_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))))
-    aggs = [F.max(F.when(F.col("_name") == n, F.col("_val"))).alias(n) for n in names]
-    return point.groupBy(*keys).agg(*aggs) if keys else point.agg(*aggs)
-
-
-def _attach_counts(out: DataFrame, base: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
-    """Join the per-group row counts to ``out``; NULL keys match each other."""
-    if not keys:
-        return out.withColumn(count_name, base.agg(F.count(F.lit(1))).scalar())
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    renamed = counts.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)], count_name)
-    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)]
-    return out.join(renamed, cond, "inner").drop(*[f"_ck{i}" for i in range(len(keys))])
+def _slice(value: Column) -> Column:
+    """Slice of a value: never smaller than that of a smaller value."""
+    size = F.floor((F.log2(F.abs(value)) + LOG_OFFSET) * SLICES)
+    beyond = F.lit(1_000_000)
+    return (F.when(F.isnan(value) | (value == float("inf")), beyond).when(value == float("-inf"), -beyond)
+            .when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0)).cast("int"))
 
 
 def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str] | None = None, method: str = "auto",
-                      memory_limit: int = DEFAULT_MEMORY_LIMIT, accuracy: int = 10_000,
-                      partitions: int | None = None, count_name: str | None = None) -> DataFrame:
+                      names: Sequence[str], count_name: str | None = None) -> DataFrame:
     """Percentiles of ``value`` per group of ``keys``; NULL values are ignored.
 
-    Returns the key columns and one column per probability (``names`` or generated), plus the
-    group's count of non-NULL values as ``count_name`` when given. Groups whose values are all
-    NULL have no row. Interpolation is linear between closest ranks, as in NumPy's default and
-    SQL ``percentile_cont``.
+    Returns the key columns and one column per probability, plus the group's count of non-NULL values as
+    ``count_name`` when given. Groups whose values are all NULL have no row; without keys there is always one
+    row. Interpolation is linear between closest ranks, as in NumPy's default and SQL ``percentile_cont``.
     """
     keys = list(keys)
-    names = list(names) if names is not None else [_prob_name(p) for p in probs]
-    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if method == "approx":
-        aggs = [F.percentile_approx(F.col("_v"), [float(p) for p in probs], accuracy).alias("_ps")]
-        if count_name:
-            aggs.append(F.count(F.lit(1)).alias(count_name))
-        grouped = base.groupBy(*keys).agg(*aggs) if keys else base.agg(*aggs)
-        return grouped.select(*keys, *[F.col("_ps")[i].alias(n) for i, n in enumerate(names)],
-                              *([count_name] if count_name else []))
-    if method == "auto":
-        method = "memory" if _largest_group(base, keys, memory_limit) <= memory_limit else "sorted"
-    if method == "memory":
-        out = _memory_percentiles(base, keys, probs, names, count_name)
-    elif method == "sorted":
-        out = _sorted_percentiles(base, keys, probs, names, partitions)
-        if count_name:
-            out = _attach_counts(out, base, keys, count_name)
-    else:
-        raise ValueError(f"unknown percentile method {method!r}")
+    group = F.struct(*keys) if keys else F.lit(0)  # NULL keys of a struct are equal, so they can be joined on
+    counted = (df.select(group.alias("_group"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy("_group", "_v").agg(F.count(F.lit(1)).alias("_count")).withColumn("_slice", _slice(F.col("_v"))))
+    whole = Window.partitionBy("_group")
+    slices = (counted.groupBy("_group", "_slice").agg(F.sum("_count").alias("_count"))
+              .withColumns({"_n": F.sum("_count").over(whole), "_end": F.sum("_count").over(whole.orderBy("_slice"))}))
+    position = F.col("_n") - 1
+    ranks = F.array(*[F.struct(F.lit(i).alias("i"), F.floor(position * float(p)).alias("low"), F.ceil(position * float(p)).alias("high"),
+                               (position * float(p)).alias("at")) for i, p in enumerate(probs)])
+
+    def holds(start: Column, end: Column):
+        return lambda rank: ((rank["low"] >= start) & (rank["low"] < end)) | ((rank["high"] >= start) & (rank["high"] < end))
+
+    start = F.col("_end") - F.col("_count")
+    wanted = (slices.select("_group", "_slice", "_n", start.alias("_before"), F.filter(ranks, holds(start, F.col("_end"))).alias("_ranks"))
+              .where(F.size("_ranks") > 0))
+    inside = Window.partitionBy("_group", "_slice").orderBy("_v")
+    placed = (counted.join(wanted, ["_group", "_slice"])
+              .withColumn("_end", F.col("_before") + F.sum("_count").over(inside)).withColumn("_start", F.col("_end") - F.col("_count"))
+              .select("_group", "_v", "_n", "_start", "_end",
+                      F.explode(F.filter("_ranks", holds(F.col("_start"), F.col("_end")))).alias("_rank")))
+
+    def at(rank: str) -> Column:
+        here = (F.col(f"_rank.{rank}") >= F.col("_start")) & (F.col(f"_rank.{rank}") < F.col("_end"))
+        return F.when(here, F.col("_v"))
+
+    picked = {}
+    for i, name in enumerate(names):
+        own = F.col("_rank.i") == i
+        low, high = F.max(F.when(own, at("low"))), F.max(F.when(own, at("high")))
+        share = F.max(F.when(own, F.col("_rank.at") - F.col("_rank.low")))
+        picked[name] = F.when(low == high, low).otherwise(low + (high - low) * share)
+    if count_name:
+        picked[count_name] = F.max("_n")
+    columns = [column.alias(name) for name, column in picked.items()]
     if not keys:
-        # A global percentile over no rows is one row of NULLs, as SQL aggregates give.
-        return out.select(*[F.col(n) for n in names])
-    return out
+        return placed.agg(*columns)
+    return placed.groupBy("_group").agg(*columns).select(*[F.col(f"_group.{k}").alias(k) for k in keys], *picked)
 
 
-def global_percentiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                       method: str = "auto", **kwargs) -> DataFrame:
+def global_percentiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """One-row table of percentiles over all rows (NULLs when there are none)."""
-    out = group_percentiles(df, [], value, probs, names, method=method, **kwargs)
-    # Guarantee exactly one row even when the sorted plan found no rows.
-    spark = df.sparkSession
-    one = spark.range(1).select(*[F.lit(None).cast("double").alias(n) for n in names])
-    return one.unionByName(out).agg(*[F.max(n).alias(n) for n in names])
+    return group_percentiles(df, [], value, probs, names)
 
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],

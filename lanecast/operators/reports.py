@@ -236,12 +236,11 @@ ORDER BY delayed DESC, delay_rate DESC, route ASC LIMIT 15
 """)
 
 
-def top_routes_by_transit(shipments: DataFrame, n: int = config.TOP_ROUTES_DEFAULT,
-                          method: str = "auto") -> DataFrame:
+def top_routes_by_transit(shipments: DataFrame, n: int = config.TOP_ROUTES_DEFAULT) -> DataFrame:
     """The ``n`` routes with the slowest median planned transit days; routes without any last."""
     facts = route_facts(shipments)
     routes = facts.select("route").distinct()
-    med = group_percentiles(facts, ["route"], "transit_days", [0.5], ["median_transit_days"], method=method)
+    med = group_percentiles(facts, ["route"], "transit_days", [0.5], ["median_transit_days"])
     agg = routes.join(med, "route", "left")
     order = [F.col("median_transit_days").desc_nulls_last(), F.col("route").asc()]
     return _ranked_top(agg, order, _check_n(n), ["route", "median_transit_days"])
@@ -257,7 +256,7 @@ ORDER BY median_transit_days DESC NULLS LAST, route ASC LIMIT 15
 """)
 
 
-def carrier_monthly_scorecard(shipments: DataFrame, method: str = "auto") -> DataFrame:
+def carrier_monthly_scorecard(shipments: DataFrame) -> DataFrame:
     """Per carrier label and calendar month: volume, on-time and delayed shares, median unit cost."""
     dated = (shipments.where(F.col("shipment_date").isNotNull())
              .withColumn("carrier", clean_label("carrier"))
@@ -272,8 +271,7 @@ def carrier_monthly_scorecard(shipments: DataFrame, method: str = "auto") -> Dat
         F.count_if(F.lower(F.col("status")) == "delayed").alias("_delayed"))
     valid = dated.where(F.col("cost").isNotNull() & (F.col("weight_kg") > 0) & (F.col("distance_miles") > 0))
     unit = valid.withColumn("_u", F.col("cost") / (F.col("weight_kg") * F.col("distance_miles")))
-    med = group_percentiles(unit, ["carrier", "month_start"], "_u", [0.5], ["median_cost_per_kg_mile"],
-                            method=method)
+    med = group_percentiles(unit, ["carrier", "month_start"], "_u", [0.5], ["median_cost_per_kg_mile"])
     return (counts.join(med, ["carrier", "month_start"], "left")
             .select("carrier", "month_start", "shipments",
                     F.when(F.col("_both") > 0, F.lit(100.0) * F.col("_on_time") / F.col("_both")).alias("on_time_pct"),

@@ -33,10 +33,10 @@ COST_PER_KG_MILE_SQL = over_current(
     extra_ctes=f"unit AS ({_UNIT_COST_ROWS})")
 
 
-def cost_by_month(shipments: DataFrame, method: str = "auto") -> DataFrame:
+def cost_by_month(shipments: DataFrame) -> DataFrame:
     """Median unit cost by month of the year, years pooled; months without rows have no row."""
     unit = cost_per_kg_mile(shipments).withColumn("month", F.month("shipment_date"))
-    med = group_percentiles(unit, ["month"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"], method=method,
+    med = group_percentiles(unit, ["month"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"],
                             count_name="rows")
     return med.select("month", "median_cost_per_kg_mile", "rows")
 
@@ -47,11 +47,10 @@ FROM unit GROUP BY 1
 """, extra_ctes=f"unit AS ({_UNIT_COST_ROWS})")
 
 
-def cost_by_week(shipments: DataFrame, method: str = "auto") -> DataFrame:
+def cost_by_week(shipments: DataFrame) -> DataFrame:
     """Median unit cost per Tuesday-to-Monday week, observed weeks numbered from 1."""
     unit = cost_per_kg_mile(shipments).withColumn("week_start", week_start_tuesday("shipment_date"))
-    weeks = group_percentiles(unit, ["week_start"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"],
-                              method=method, count_name="rows")
+    weeks = group_percentiles(unit, ["week_start"], "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"], count_name="rows")
     # One row per observed week, so the global window over weeks stays small.
     return weeks.select(
         "week_start",
@@ -72,7 +71,7 @@ FROM (SELECT {_WEEK_START_SQL} AS week_start, quantile_cont(v, 0.5) AS median_co
 COST_BY_WEEK_SQL = over_current(_COST_BY_WEEK_BODY, extra_ctes=f"unit AS ({_UNIT_COST_ROWS})")
 
 
-def cost_seasonality(shipments: DataFrame, method: str = "auto",
+def cost_seasonality(shipments: DataFrame,
                      weekly_span_days: int = config.WEEKLY_SPAN_DAYS) -> DataFrame:
     """Weekly unit-cost series for spans under ``weekly_span_days`` days, else by month of year.
 
@@ -86,10 +85,10 @@ def cost_seasonality(shipments: DataFrame, method: str = "auto",
             [], "grain string, period int, period_start date, median_cost_per_kg_mile double")
     span = (bounds["hi"] - bounds["lo"]).days
     if span < weekly_span_days:
-        weeks = cost_by_week(shipments, method=method)
+        weeks = cost_by_week(shipments)
         return weeks.select(F.lit("week").alias("grain"), F.col("week_index").alias("period"),
                             F.col("week_start").alias("period_start"), "median_cost_per_kg_mile")
-    months = cost_by_month(shipments, method=method)
+    months = cost_by_month(shipments)
     return months.select(F.lit("month").alias("grain"), F.col("month").alias("period"),
                          F.lit(None).cast("date").alias("period_start"), "median_cost_per_kg_mile")
 
@@ -121,10 +120,10 @@ TRANSIT_PER_MILE_SQL = over_current("SELECT shipment_id, shipment_date, v AS day
                                     extra_ctes=f"pace AS ({_PACE_ROWS})")
 
 
-def transit_seasonality(shipments: DataFrame, method: str = "auto") -> DataFrame:
+def transit_seasonality(shipments: DataFrame) -> DataFrame:
     """Median transit days per mile by month of the year, years pooled; never weekly."""
     pace = transit_per_mile(shipments).withColumn("month", F.month("shipment_date"))
-    med = group_percentiles(pace, ["month"], "days_per_mile", [0.5], ["median_days_per_mile"], method=method,
+    med = group_percentiles(pace, ["month"], "days_per_mile", [0.5], ["median_days_per_mile"],
                             count_name="rows")
     return med.select("month", "median_days_per_mile", "rows")
 
@@ -135,7 +134,7 @@ FROM pace GROUP BY 1
 """, extra_ctes=f"pace AS ({_PACE_ROWS})")
 
 
-def robust_range(shipments: DataFrame, method: str = "auto") -> DataFrame:
+def robust_range(shipments: DataFrame) -> DataFrame:
     """Display range [max(0, 0.9·p5), 1.1·p95] of unit cost and of transit days per mile."""
     unit = cost_per_kg_mile(shipments).select(F.lit("cost_per_kg_mile").alias("metric"),
                                               F.col("cost_per_kg_mile").alias("v"))
@@ -143,7 +142,7 @@ def robust_range(shipments: DataFrame, method: str = "auto") -> DataFrame:
                                               F.col("days_per_mile").alias("v"))
     spark = shipments.sparkSession
     metrics = spark.createDataFrame([("cost_per_kg_mile",), ("days_per_mile",)], "metric string")
-    pct = group_percentiles(unit.unionByName(pace), ["metric"], "v", [0.05, 0.95], ["p5", "p95"], method=method)
+    pct = group_percentiles(unit.unionByName(pace), ["metric"], "v", [0.05, 0.95], ["p5", "p95"])
     ok = F.col("p5").isNotNull() & F.col("p95").isNotNull() & (F.col("p5") < F.col("p95"))
     return (metrics.join(pct, "metric", "left")
             .select("metric", "p5", "p95",
@@ -199,8 +198,7 @@ def unit_cost_quantiles(shipments: DataFrame, accuracy: int = 10_000) -> DataFra
 _LANE_KEYS = ["origin_warehouse", "destination", "carrier"]
 
 
-def lane_cost_index(shipments: DataFrame, min_shipments: int = config.LANE_INDEX_MIN_SHIPMENTS,
-                    method: str = "auto") -> DataFrame:
+def lane_cost_index(shipments: DataFrame, min_shipments: int = config.LANE_INDEX_MIN_SHIPMENTS) -> DataFrame:
     """Monthly median unit cost per lane and carrier, indexed to the lane's base month.
 
     A lane is a warehouse and a trimmed destination; rows without either end or without a carrier
@@ -217,7 +215,7 @@ def lane_cost_index(shipments: DataFrame, min_shipments: int = config.LANE_INDEX
         "origin_warehouse", dest.alias("destination"), "carrier", F.trunc("shipment_date", "month").alias("month"),
         (F.col("cost") / (F.col("weight_kg") * F.col("distance_miles"))).alias("cost_per_kg_mile"))
     monthly = group_percentiles(unit, [*_LANE_KEYS, "month"],
-                                "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"], method=method,
+                                "cost_per_kg_mile", [0.5], ["median_cost_per_kg_mile"],
                                 count_name="shipments").where(F.col("shipments") >= min_shipments)
     lane = Window.partitionBy(*_LANE_KEYS)
     based = monthly.select(*_LANE_KEYS, "month", "shipments", "median_cost_per_kg_mile",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lanecast import config
 from lanecast.functions.text import label_or_unknown
-from lanecast.operators.quantiles import DEFAULT_MEMORY_LIMIT, group_percentiles, rank_within_groups
+from lanecast.operators.quantiles import group_percentiles, rank_within_groups
 from lanecast.plans.features import BASE_NUMERIC_FEATURES
 
 
@@ -93,30 +93,22 @@ def attach_target_means(rows: DataFrame, means: DataFrame, global_mean: Column)
     }).drop("_mc", "_mr", "_mb")
 
 
-def standardization_table(train: DataFrame, features: Sequence[str] = BASE_NUMERIC_FEATURES,
-                          method: str = "auto") -> DataFrame:
+def standardization_table(train: DataFrame, features: Sequence[str] = BASE_NUMERIC_FEATURES) -> DataFrame:
     """Per feature: training median, then mean and population deviation after median filling.
 
     The features are unpivoted to (feature, value) rows. Filling a feature's m missing values
     with its median c changes its moments in closed form: with n known values of mean u and
     population variance v, the N = n + m filled values have mean u + (c - u)·m/N and squared
-    deviation n·v + (c - u)²·n·m/N (the parallel-variance merge). So the known values' moments
-    and the median come from one grouped pass, and the rows are never joined back to the medians.
-    Each feature's group holds one value per training row, so the row count bounds every group
-    and decides whether the exact median fits one task.
+    deviation n·v + (c - u)²·n·m/N (the parallel-variance merge). So the rows are never joined back to
+    the medians.
     """
     long = train.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
         .alias("p")).select("p.*")
-    if method == "auto":
-        method = "memory" if train.count() <= DEFAULT_MEMORY_LIMIT else "sorted"
-    moments = [F.count("value").alias("n"), F.count(F.lit(1)).alias("rows"), F.avg("value").alias("u"),
-               F.var_pop("value").alias("v")]
-    if method == "memory":
-        stats = long.groupBy("feature").agg(F.percentile("value", 0.5).alias("median"), *moments)
-    else:
-        medians = group_percentiles(long, ["feature"], "value", [0.5], ["median"], method=method)
-        stats = long.groupBy("feature").agg(*moments).join(medians, "feature", "left")
+    medians = group_percentiles(long, ["feature"], "value", [0.5], ["median"])
+    stats = long.groupBy("feature").agg(
+        F.count("value").alias("n"), F.count(F.lit(1)).alias("rows"), F.avg("value").alias("u"),
+        F.var_pop("value").alias("v")).join(medians, "feature", "left")
     n, rows, u, v, c = (F.col(x) for x in ("n", "rows", "u", "v", "median"))
     m = rows - n
     shift = c - u

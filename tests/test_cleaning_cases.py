@@ -1,4 +1,3 @@
-import pytest
 
 from lanecast.operators import cleaning
 from tests.helpers import shipments
@@ -41,11 +40,10 @@ def test_no_dhl_rows_change_nothing(spark):
     assert {r["capped"] for r in cleaning.cap_dhl_cost(df).collect()} == {False}
 
 
-@pytest.mark.parametrize("method", ["memory", "sorted"])
-def test_cleaning_methods_agree(spark, method):
+def test_cleaning_is_the_same_without_stored_steps(spark):
     rows = [{"cost": float(c), "weight_kg": None if c % 5 == 0 else float(c % 7),
              "carrier": "DHL" if c % 3 == 0 else "UPS"} for c in range(1, 60)]
     df = shipments(spark, rows)
-    a = sorted(cleaning.clean_training_rows(df, method=method).collect())
-    b = sorted(cleaning.clean_training_rows(df, method="memory", checkpoint=False).collect())
+    a = sorted(cleaning.clean_training_rows(df).collect())
+    b = sorted(cleaning.clean_training_rows(df, checkpoint=False).collect())
     assert a == b

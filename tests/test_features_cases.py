@@ -76,15 +76,14 @@ def test_standardization_fills_medians_before_moments(spark):
     # b: constant; c: never known, so every statistic is undefined.
     rows = spark.createDataFrame([(1.0, 5.0, None), (2.0, 5.0, None), (6.0, 5.0, None), (None, None, None)],
                                  "a double, b double, c double")
-    for method in ("memory", "sorted"):
-        got = {r["feature"]: r for r in encoding.standardization_table(rows, ["a", "b", "c"], method=method).collect()}
-        a = [1.0, 2.0, 2.0, 6.0]
-        mean = sum(a) / 4
-        std = (sum((x - mean) ** 2 for x in a) / 4) ** 0.5
-        assert got["a"]["median"] == 2.0 and abs(got["a"]["mean"] - mean) < 1e-12
-        assert abs(got["a"]["stddev"] - std) < 1e-12
-        assert (got["b"]["median"], got["b"]["mean"], got["b"]["stddev"]) == (5.0, 5.0, 0.0)
-        assert (got["c"]["median"], got["c"]["mean"], got["c"]["stddev"]) == (None, None, None)
+    got = {r["feature"]: r for r in encoding.standardization_table(rows, ["a", "b", "c"]).collect()}
+    a = [1.0, 2.0, 2.0, 6.0]
+    mean = sum(a) / 4
+    std = (sum((x - mean) ** 2 for x in a) / 4) ** 0.5
+    assert got["a"]["median"] == 2.0 and abs(got["a"]["mean"] - mean) < 1e-12
+    assert abs(got["a"]["stddev"] - std) < 1e-12
+    assert (got["b"]["median"], got["b"]["mean"], got["b"]["stddev"]) == (5.0, 5.0, 0.0)
+    assert (got["c"]["median"], got["c"]["mean"], got["c"]["stddev"]) == (None, None, None)
 
 
 def test_split_picks_the_first_hashes_of_each_carrier(spark):

@@ -24,12 +24,11 @@ def _expected(rows, probs):
     return out
 
 
-@pytest.mark.parametrize("method", ["memory", "sorted", "auto"])
-def test_group_percentiles_match_numpy(spark, skewed, method):
+def test_group_percentiles_match_numpy(spark, skewed):
     probs = [0.0, 0.25, 0.5, 0.99, 1.0]
     names = ["p0", "p25", "p50", "p99", "p100"]
     got = {r["g"]: [r[n] for n in names]
-           for r in group_percentiles(skewed, ["g"], "v", probs, names, method=method, partitions=7).collect()}
+           for r in group_percentiles(skewed, ["g"], "v", probs, names).collect()}
     want = _expected(skewed.collect(), probs)
     assert set(got) == set(want)
     for k in want:
@@ -38,14 +37,22 @@ def test_group_percentiles_match_numpy(spark, skewed, method):
 
 def test_median_interpolates(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    for method in ("memory", "sorted"):
-        assert global_percentiles(df, "v", [0.5], ["m"], method=method).first()["m"] == 2.5
+    assert global_percentiles(df, "v", [0.5], ["m"]).first()["m"] == 2.5
 
 
 def test_global_percentile_of_no_rows_is_null(spark):
     df = spark.createDataFrame([], "v double")
-    for method in ("memory", "sorted"):
-        assert global_percentiles(df, "v", [0.5], ["m"], method=method).first()["m"] is None
+    assert global_percentiles(df, "v", [0.5], ["m"]).first()["m"] is None
+
+
+def test_one_value_can_make_up_most_of_a_group(spark):
+    rare = [-7.5, -0.001, 0.0, 1e-300, 2.0, 2.0000001, 3.5, 1e12]
+    rows = spark.range(200_000).selectExpr("2.0D AS v", "'hot' AS g").union(spark.createDataFrame([(v, "hot") for v in rare], "v double, g string"))
+    probs = [0.0, 0.00001, 0.00002, 0.5, 0.99998, 0.999995, 1.0]
+    got = group_percentiles(rows, ["g"], "v", probs, [f"p{i}" for i in range(len(probs))], count_name="n").first()
+    values = np.array([2.0] * 200_000 + rare)
+    assert got["n"] == len(values)
+    assert [got[f"p{i}"] for i in range(len(probs))] == pytest.approx([float(np.quantile(values, p)) for p in probs], rel=1e-9)
 
 
 def test_rank_within_groups_is_a_row_number(spark, skewed):

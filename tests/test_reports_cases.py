@@ -88,15 +88,3 @@ def test_lane_cost_index_bases_on_first_full_month(spark):
     assert got == {("UPS", "2024-03-01"): (5, 30.0, "2024-03-01", 100.0),
                    ("UPS", "2024-04-01"): (5, 45.0, "2024-03-01", 150.0),
                    ("DHL", "2024-03-01"): (5, 0.0, "2024-03-01", None)}
-
-
-def test_lane_cost_index_plans_agree(spark):
-    df = shipments(spark, _lane_index_rows())
-    cols = ["origin_warehouse", "destination", "carrier", "month", "shipments", "median_cost_per_kg_mile",
-            "base_month", "cost_index"]
-    memory = sorted(tuple(r) for r in seasonality.lane_cost_index(df, method="memory").select(cols).collect())
-    ranked = sorted(tuple(r) for r in seasonality.lane_cost_index(df, method="sorted").select(cols).collect())
-    assert len(memory) == len(ranked) == 3
-    for a, b in zip(memory, ranked):
-        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-15 and a[6] == b[6]
-        assert (a[7] is None and b[7] is None) or abs(a[7] - b[7]) < 1e-9
