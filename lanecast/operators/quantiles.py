@@ -30,17 +30,18 @@ def _slice(value: Column) -> Column:
 
 
 def group_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                      names: Sequence[str], count_name: str | None = None) -> DataFrame:
+                      names: Sequence[str], count_name: str | None = None, weight: str | None = None) -> DataFrame:
     """Percentiles of ``value`` per group of ``keys``; NULL values are ignored.
 
     Returns the key columns and one column per probability, plus the group's count of non-NULL values as
     ``count_name`` when given. Groups whose values are all NULL have no row; without keys there is always one
-    row. Interpolation is linear between closest ranks, as in NumPy's default and SQL ``percentile_cont``.
+    row. With ``weight``, a whole number above 0, a row counts that many times. Interpolation is linear between closest ranks, as in NumPy's default and SQL ``percentile_cont``.
     """
     keys = list(keys)
     group = F.struct(*keys) if keys else F.lit(0)  # NULL keys of a struct are equal, so they can be joined on
-    counted = (df.select(group.alias("_group"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-               .groupBy("_group", "_v").agg(F.count(F.lit(1)).alias("_count")).withColumn("_slice", _slice(F.col("_v"))))
+    times = F.col(weight) if weight else F.lit(1)
+    counted = (df.select(group.alias("_group"), F.col(value).cast("double").alias("_v"), times.alias("_times"))
+               .where(F.col("_v").isNotNull()).groupBy("_group", "_v").agg(F.sum("_times").alias("_count")).withColumn("_slice", _slice(F.col("_v"))))
     whole = Window.partitionBy("_group")
     slices = (counted.groupBy("_group", "_slice").agg(F.sum("_count").alias("_count"))
               .withColumns({"_n": F.sum("_count").over(whole), "_end": F.sum("_count").over(whole.orderBy("_slice"))}))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanecast.functions.text import label_or_unknown
+from lanecast.functions.text import clean_label
 from lanecast.operators.versions import CURRENT_SHIPMENTS_SQL, current_shipments
 
 
@@ -19,7 +19,7 @@ def quote_accuracy(accepted: DataFrame, records: DataFrame) -> DataFrame:
     quotes = accepted.distinct()
     followed = current_shipments(records.join(quotes.select("shipment_id"), "shipment_id", "left_semi")).select(
         "shipment_id", "cost", F.date_diff("delivery_date", "shipment_date").alias("days"), F.lit(True).alias("shipped"))
-    judged = quotes.withColumn("carrier", label_or_unknown("carrier")).join(followed, "shipment_id", "left").withColumns({
+    judged = quotes.withColumn("carrier", clean_label("carrier")).join(followed, "shipment_id", "left").withColumns({
         "error": F.col("cost") - F.col("quoted_cost"),
         "timed": F.col("days").isNotNull() & F.col("transit_low").isNotNull() & F.col("transit_high").isNotNull()})
     early, late = F.col("days") < F.col("transit_low"), F.col("days") > F.col("transit_high")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanecast.operators import (cleaning, distributions, filters, geo, profiling, quote_accuracy, reports, seasonality,
-                                transit)
+from lanecast.operators import (cleaning, distributions, filters, geo, profiling, quote_accuracy, reports, rolling_backtest,
+                                seasonality, transit)
 from lanecast.plans import encoding, features
 from lanecast.operators.versions import current_shipments
 from lanecast.sources import feed
@@ -636,6 +636,10 @@ def run_quote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_accuracy.quote_accuracy(read_table(spark, data_dir, "accepted_quotes"), read_shipment_records(spark, data_dir))
 
 
+def run_quote_window_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rolling_backtest.rolling_window_coverage(read_shipment_records(spark, data_dir))
+
+
 def run_transit_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.transit_window_coverage(current(spark, data_dir, stage=True))
 
