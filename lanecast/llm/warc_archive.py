@@ -42,10 +42,11 @@ def payload_digest(payload: bytes) -> str:
 
 
 def chunked(payload: bytes) -> bytes:
-    """Chunked transfer framing. A chunk ends inside each version line that the payload quotes, so
-    that line occurs only at the start of records and archives can be split there."""
+    """Chunked transfer framing. A chunk ends inside each version mark that the payload quotes, since the
+    framing could add the line break to it. So version lines occur only at the start of records, and
+    archives can be split there."""
     cuts = {*range(0, len(payload), CHUNK_BYTES), len(payload)}
-    cuts |= {m.start() + 5 for m in re.finditer(re.escape(VERSION), payload)}
+    cuts |= {m.start() + 5 for m in re.finditer(re.escape(VERSION.strip()), payload)}
     cuts = sorted(cuts)
     return b"".join(b"%x\r\n%b\r\n" % (b - a, payload[a:b]) for a, b in zip(cuts, cuts[1:])) + b"0\r\n\r\n"
 
@@ -70,7 +71,8 @@ def _page_records(page_id: int | None, url: str | None, payload: bytes, refers_t
                   copy: int | None) -> Iterator[bytes]:
     digest = payload_digest(payload)
     record_id = f"<urn:page:{'' if page_id is None else page_id}:{digest}{'' if copy is None else f'.{copy}'}>"
-    named = {"WARC_Target_URI": quote(url or "", safe=URI_SAFE), "WARC_Payload_Digest": f"sha1:{digest}"}
+    uri = quote(url or "", safe=URI_SAFE).replace("WARC/1.1", "WARC%2F1.1")  # no version line at its end
+    named = {"WARC_Target_URI": uri, "WARC_Payload_Digest": f"sha1:{digest}"}
     if refers_to is not None:
         block = b"HTTP/1.1 200 OK\r\n" + _header(Content_Length=len(payload)) + b"\r\n"
         yield VERSION + _header(WARC_Type="revisit", WARC_Record_ID=record_id, **named,

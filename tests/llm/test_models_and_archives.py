@@ -96,3 +96,13 @@ def test_archives_keep_rows_that_repeat_or_lack_an_id(spark, tmp_path):
     assert all(r.complete for r in found)
     assert sorted((r.page_id or 0, r.target_uri, r.payload_bytes, r.refers_to or 0) for r in found) == sorted(
         (i or 0, url, len(html), 7 if i == 3 else 0) for i, url, html in pages)
+
+
+def test_archives_keep_pages_that_quote_the_version_mark(spark, tmp_path):
+    mark = "WARC/1.1"
+    pages = [(1, f"http://a/{mark}", mark), (2, f"http://b/{mark}?x", f"{mark}\r\n{mark}"), (3, "http://c", f"{mark}\n{mark}\r"),
+             (4, mark, "x" * (warc_archive.CHUNK_BYTES - len(mark)) + mark + "y" * warc_archive.SEGMENT_BYTES + mark)]
+    path = str(tmp_path / "archive")
+    warc_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    found = warc_archive.read_archive(spark, path).collect()
+    assert sorted((r.page_id, r.target_uri, bytes(r.payload).decode()) for r in found) == pages
