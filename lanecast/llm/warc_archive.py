@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lanecast.session import materialize, work_path
+from lanecast.session import materialize, shuffles_removed, work_path
 from lanecast.sources.tables import read_table
 
 VERSION = b"WARC/1.1\r\n"
@@ -102,19 +102,18 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                       pa.binary())})
 
 
-def _numbered(pages: DataFrame, ids: DataFrame) -> DataFrame:
-    """``pages`` with ``copy``, which tells rows of the same id and payload apart.
+def _numbered(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """``pages`` with ``refers_to`` and with ``copy``, which tells rows of the same id and payload apart.
 
-    Null for the first of them, which revisits refer to. Nothing refers to a page without an id, so
-    those take any number and are not brought together.
+    ``copy`` is null for the first of them, which revisits refer to. The payloads are shuffled once. Nothing refers
+    to a page without an id, so those take any number and are not brought together.
     """
-    key = ["page_id", "sha1"]
-    repeated = ids.where("page_id is not null").groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key)
-    single = pages.join(repeated, key, "left_anti").withColumn(
-        "copy", F.when(F.col("page_id").isNull(), F.monotonically_increasing_id()))
-    number = F.row_number().over(Window.partitionBy(key).orderBy("url")).cast("long")
-    copies = pages.join(repeated, key, "left_semi").withColumn("copy", F.when(number > 1, number))
-    return single.unionByName(copies)
+    number = F.row_number().over(Window.partitionBy("page_id", "sha1").orderBy("url")).cast("long")
+    named = (pages.where("page_id is not null").join(revisits, ["page_id", "sha1"], "left")
+             .withColumn("copy", F.when(number > 1, number)))
+    unnamed = pages.where("page_id is null").withColumns(
+        {"refers_to": F.lit(None).cast("long"), "copy": F.monotonically_increasing_id()})
+    return named.unionByName(unnamed)
 
 
 def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
@@ -132,10 +131,10 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     stored = long_enough.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
     revisits = (long_enough.join(stored.where("least < refers_to"), "sha1").where("page_id < refers_to")
                 .select("page_id", "sha1", "refers_to").distinct())
-    (_numbered(pages, ids).join(revisits, ["page_id", "sha1"], "left")
-     .select("page_id", "url", "payload", "refers_to", "copy")
-     .mapInArrow(_records, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", RECORD_END.decode()).option("compression", "gzip").text(path))
+    records = (_numbered(pages, revisits).select("page_id", "url", "payload", "refers_to", "copy")
+               .mapInArrow(_records, "record binary").select(F.col("record").cast("string")))
+    with shuffles_removed(pages.sparkSession):
+        records.write.option("lineSep", RECORD_END.decode()).option("compression", "gzip").text(path)
 
 
 def _fields(lines: bytes) -> dict[str, str]:
