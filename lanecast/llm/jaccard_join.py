@@ -5,9 +5,11 @@ of each, in any order common to all sets. The order chosen here puts shingles th
 holds first and then rare ones, so prefixes of ordinary documents match nothing.
 
 Documents with the same shingles form one group from the start, and groups with the same prefix and
-size form one group, which is compared as its first member. Candidate pairs are drawn twice: first
-each group with one leader per shared shingle, then the members of groups that are not connected
-yet. Every link is verified on the whole shingle sets.
+size form one group, which is compared as its first member. First each group is compared with one
+leader per shared shingle, and each member with the first of its group. What is not connected then is
+described by how it differs from a common reference set. Near copies of one text differ from it in
+few shingles of their own, so two of them meet only where they changed the same thing, and a large
+group of copies makes no pairs of all its members. Every link is verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -63,7 +65,8 @@ def _prefixes(width: int, percent: int):
                 sizes.append(len(own))
                 ids.append(identity(own))
                 firsts.append(own[:max(prefix, np.searchsorted(own, bound))].view(np.int64))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int64()),
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "key": batch.column("key"),
+                                   "n": pa.array(sizes, pa.int64()),
                                    "set_id": pa.array(ids, pa.int64()),
                                    "first": pa.array(firsts, pa.list_(pa.int64()))})
     return emit
@@ -99,7 +102,7 @@ def parity_sketch(own: np.ndarray) -> np.ndarray:
 
 
 def _whole_sets(width: int):
-    """The sets of the texts, without texts that only share their ``doc_id`` with the one wanted."""
+    """The sets of the texts, without texts that only share their key with the one wanted."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(raw, width) for raw in _texts(batch)]
@@ -145,8 +148,14 @@ def _linkable(sets: DataFrame, percent: int) -> DataFrame:
     return left
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes, own shingles and sketches of a pair leave room for the similarity."""
+def _sizes_allow(percent: int) -> Column:
+    """Whether the sizes and own shingles of a pair leave room for the similarity."""
+    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+            & ((100 + percent) * (F.col("own_a") + F.col("own_b")) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
+
+
+def _sketches_allow(percent: int) -> Column:
+    """Whether the sketches of a pair leave room for the similarity."""
     both = F.col("n_a") + F.col("n_b")
     sizes = F.least(F.size("sketch_a"), F.size("sketch_b"))
     # The larger sketch is folded to the smaller one's slots; similar sizes differ by one fold at most.
@@ -157,14 +166,13 @@ def _may_link(percent: int) -> Column:
     # The first numbers written out, as compiled code: they settle nearly all pairs of sets of usual size.
     first = sum(F.coalesce(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))), F.lit(0))
                 for i in range(FIRST_NUMBERS))
-    return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & ((100 + percent) * (F.col("own_a") + F.col("own_b")) <= (100 - percent) * both)
-            & ((F.size("sketch_a") != F.size("sketch_b")) | ((100 + percent) * first <= (100 - percent) * both))
+    return (((F.size("sketch_a") != F.size("sketch_b")) | ((100 + percent) * first <= (100 - percent) * both))
             & ((100 + percent) * differing <= (100 - percent) * both))
 
 
-def _end(postings: DataFrame, end: str, *more: str) -> DataFrame:
-    return postings.select("shingle", *[F.col(c).alias(f"{c}_{end}") for c in ("set_id", "n", "own", "sketch", *more)])
+def _end(table: DataFrame, end: str, *keys: str) -> DataFrame:
+    """``table`` as one end of a pair: all columns but ``keys`` get the suffix ``end``."""
+    return table.select(*keys, *[F.col(c).alias(f"{c}_{end}") for c in table.columns if c not in keys])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -176,37 +184,98 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(common * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def _sketched(pairs: DataFrame, linkable: DataFrame, percent: int) -> DataFrame:
+    """The distinct ones of ``pairs`` (``a``, ``b``) that sketches don't rule out."""
+    pairs = pairs.distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(linkable.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"),
+                                           F.col("sketch").alias(f"sketch_{end}")), end)
+    return pairs.where(_sketches_allow(percent)).select("a", "b")
+
+
+def _differences(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """``apart`` (``set_id``, ``reference``, more) with the shingles that only one of the two sets has."""
+    wanted = apart.select("set_id").union(apart.select("reference")).distinct()
+    held = materialize(sets.select("set_id", "shingles").join(wanted, "set_id", "left_semi")
+                       .dropDuplicates(["set_id"]), "sets-apart")
+    base = held.select(F.col("set_id").alias("reference"), F.col("shingles").alias("base"))
+    return materialize(
+        apart.join(held, "set_id").join(base, "reference")
+        .select(*apart.columns, F.size("base").alias("reference_n"),
+                F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")).alias("differs"))
+        .withColumn("d", F.size("differs")), "differences")
+
+
+def _pairs_by_difference(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different parts that can be similar, found by what they both changed of a reference.
+
+    Sets a and b differ in as many shingles as their differences from the reference do. If those are
+    so few that they need nothing in common, both sets are similar to the reference itself. Otherwise
+    they share a shingle among the first of both, the rarest first. The one with fewer differences
+    needs only half as many of them.
+    """
+    each = differences.select("reference", "set_id", F.explode("differs").alias("shingle"))
+    holders = each.groupBy("reference", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = (each.join(holders, ["reference", "shingle"]).groupBy("reference", "set_id")
+              .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")))
+    # Differences that no other set has come first; they match nothing and only take places.
+    rest = F.col("d") - F.size("ranked")
+    allowed = F.floor(F.col("n") * (100 - percent) / percent)
+    posted = materialize(
+        differences.drop("differs").join(ranked, ["reference", "set_id"])
+        .select("reference", "set_id", "n", "part", "d", allowed.alias("allowed"),
+                (allowed + 1 - rest).cast("int").alias("taken"), rest.alias("rest"), "ranked")
+        .where("taken > 0")
+        .select("reference", "set_id", "n", "part", "d", "allowed", "rest",
+                F.posexplode(F.slice("ranked.shingle", 1, F.col("taken"))).alias("at", "shingle"))
+        .withColumn("at", F.col("at") + F.col("rest")).drop("rest"), "difference-postings")
+    needed = (100 + percent) * (F.col("d_a") + F.col("d_b")) - (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    left = F.least(F.col("d_a") - F.col("at_a"), F.col("d_b") - F.col("at_b"))
+    keys = ("reference", "shingle")
+    return (_end(posted.where("2 * at <= allowed"), "a", *keys).join(_end(posted, "b", *keys), list(keys))
+            .where((F.col("part_a") != F.col("part_b"))
+                   & (F.struct("d_a", "set_id_a") < F.struct("d_b", "set_id_b"))
+                   & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                   & (2 * (100 + percent) * left >= needed))
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
+
+
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between ``candidates`` (``set_id``, ``n``, ``length``, ``shared``) to connect all that are similar."""
     linkable = _linkable(sets, percent)
     prefixes = _rarest_first(candidates.join(linkable.select("set_id"), "set_id", "left_semi"))
-    pair = [F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")]
-    grouped = materialize(
-        prefixes.join(linkable.drop("n"), "set_id").groupBy("n", F.xxhash64("prefix").alias("alike"))
-        .agg(F.min(F.struct("own", "set_id", "sketch")).alias("first"), F.first("prefix").alias("prefix"),
-             F.collect_list(F.struct("set_id", "own", "sketch")).alias("members"))
-        .select("n", "prefix", "members", "first.*"), "prefix-groups")
-    inside = (grouped.select(F.col("set_id").alias("a"), F.explode("members.set_id").alias("b")).where("a <> b"))
-    posted = grouped.select("set_id", "n", "own", "sketch", F.explode("prefix").alias("shingle"))
+    members = materialize(prefixes.join(linkable.select("set_id", "own"), "set_id")
+                          .withColumn("alike", F.xxhash64("prefix")), "prefix-members")
+    groups = materialize(members.groupBy("n", "alike").agg(F.min(F.struct("own", "set_id", "prefix")).alias("first"))
+                         .select("n", "alike", "first.*"), "prefix-groups")
+    inside = (members.join(groups.select("n", "alike", F.col("set_id").alias("a")), ["n", "alike"])
+              .where("a <> set_id").select("a", F.col("set_id").alias("b")))
+    posted = groups.select("set_id", "n", "own", F.explode("prefix").alias("shingle"))
     # The set with the fewest own shingles is what its copies resemble most.
-    leaders = posted.groupBy("shingle").agg(F.min(F.struct(
-        F.col("own") / F.col("n"), "set_id", "n", "own", "sketch")).alias("best"))
-    pairs = (_end(leaders.select("shingle", "best.set_id", "best.n", "best.own", "best.sketch"), "a").join(_end(posted, "b"), "shingle")
-             .where((F.col("set_id_a") != F.col("set_id_b")) & _may_link(percent)).select(*pair))
-    links = materialize(_verified(inside.union(pairs).distinct(), sets, percent), "links")
-    members = grouped.select("n", F.explode("members").alias("m"), "prefix").select("n", "m.*", "prefix")
+    leaders = (posted.groupBy("shingle").agg(F.min(F.struct(F.col("own") / F.col("n"), "set_id", "n", "own")).alias("best"))
+               .select("shingle", "best.set_id", "best.n", "best.own"))
+    pairs = (_end(leaders, "a", "shingle").join(_end(posted, "b", "shingle"), "shingle")
+             .where((F.col("set_id_a") != F.col("set_id_b")) & _sizes_allow(percent))
+             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
+    links = materialize(_verified(_sketched(inside.union(pairs), linkable, percent), sets, percent), "links")
+
+    connected = materialize(components(links), "connected")
+    weights = connected.groupBy("component").agg(F.count("*").alias("weight"))
     placed = materialize(
-        members.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("set_id", "n", "own", "sketch", F.coalesce("component", "set_id").alias("part"), F.explode("prefix").alias("shingle")),
-        "postings")
-    split = (placed.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"))
-             .where("least < most").select("shingle"))
-    # Few rows make many comparisons here, so their partitions are not merged by size.
-    spread = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    apart = placed.join(split, "shingle").repartition(spread, "shingle")
-    rest = (_end(apart, "a", "part").join(_end(apart, "b", "part"), "shingle")
-            .where((F.col("part_a") < F.col("part_b")) & _may_link(percent)).select(*pair).distinct())
-    return links.union(materialize(_verified(rest, sets, percent), "links"))
+        members.join(connected.join(weights, "component").withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select("set_id", "n", F.coalesce("component", "set_id").alias("part"), F.coalesce("weight", F.lit(1)).alias("weight"),
+                F.explode("prefix").alias("shingle")), "postings")
+    # A part is named by one of its sets. That of the largest part is the reference of all that share the shingle.
+    split = (placed.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"),
+                                           F.max(F.struct("weight", "part")).alias("largest"))
+             .where("least < most").select("shingle", F.col("largest.part").alias("reference")))
+    apart = materialize(placed.join(split, "shingle").select("set_id", "n", "part", "reference").distinct(), "apart")
+    differences = _differences(apart, sets)
+    close = (differences.where((F.col("set_id") != F.col("reference"))
+                               & ((100 + percent) * F.col("d") <= (100 - percent) * (F.col("n") + F.col("reference_n"))))
+             .select(F.col("reference").alias("a"), F.col("set_id").alias("b")))
+    rest = _verified(_sketched(_pairs_by_difference(differences, percent), linkable, percent), sets, percent)
+    return links.union(close).union(materialize(rest, "links"))
 
 
 def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -217,22 +286,24 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PER
     ``component_id`` is the smallest id reachable over links, the document's own included.
 
     A text with fewer words is one shingle. Null, empty and blank texts have none and are linked
-    with nothing. Repeated rows get equal results; null ids stay null and never name a component
-    that has other ids.
+    with nothing. Repeated rows get equal results. Documents without an id link others like any document;
+    their own id stays null and never names a component that has other ids.
     """
-    scanned = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _prefixes(width, percent), "doc_id long, n long, set_id long, first array<long>"), "shingle-sets")
+    doc_id = F.col("doc_id").cast("long")
+    keyed = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64("text")).alias("key"), "text")
+    scanned = materialize(keyed.mapInArrow(
+        _prefixes(width, percent), "doc_id long, key long, n long, set_id long, first array<long>"), "shingle-sets")
     filled = scanned.where("n > 0")
     shared = (filled.select("set_id", F.explode("first").alias("shingle")).repartition("shingle")
               .sortWithinPartitions("shingle", "set_id").mapInArrow(_shared, "set_id long, shingle long"))
     sizes = filled.groupBy("set_id").agg(F.max("n").alias("n"), F.max(F.size("first")).alias("seen"),
-                                         F.min("doc_id").alias("doc_id"))
+                                         F.min("key").alias("key"))
     spare = F.col("seen") - (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
     candidates = materialize(
         shared.groupBy("set_id").agg(F.collect_list("shingle").alias("shared")).join(sizes, "set_id")
         .withColumn("length", (F.size("shared") - spare).cast("int")).where("length > 0")
-        .select("set_id", "doc_id", "n", "length", "shared"), "candidates")
-    texts = docs.select("doc_id", "text").join(candidates.select("doc_id", "set_id", "n"), "doc_id")
+        .select("set_id", "key", "n", "length", "shared"), "candidates")
+    texts = keyed.select("key", "text").join(candidates.select("key", "set_id", "n"), "key")
     sets = materialize(texts.select("set_id", "n", "text").mapInArrow(
         _whole_sets(width), "set_id long, n long, shingles array<long>, sketch array<long>"), "whole-sets")
     connected = components(_links(candidates, sets, percent))

@@ -108,6 +108,15 @@ def test_a_large_group_of_near_copies_and_repeated_ids(spark):
         (i, len(s), c) for (i, _), s, c in zip(rows, sets, component))
 
 
+def test_documents_without_an_id_link_their_neighbours(spark):
+    """A chain of similar texts: its ends are connected only through the middle one."""
+    words = [f"w{i}" for i in range(100)]
+    chain = [(1, " ".join(words)), (None, " ".join([*words[6:], *(f"x{i}" for i in range(6))])),
+             (3, " ".join([*words[12:], *(f"x{i}" for i in range(12))]))]
+    found = jaccard_join.join_similar(spark.createDataFrame(chain, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (1, 1), (3, 1)]
+
+
 def test_token_counts_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
 
