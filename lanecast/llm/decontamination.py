@@ -1,7 +1,7 @@
 """Benchmark items that leaked into documents, found by SimHash windows of the items' own sizes.
 
-A window that resembles an item shares shingles with it, so windows are laid where an item's
-shingle occurs, aligned as in the item, and compared with that item. Each gets a SimHash
+A window that resembles an item holds most of its shingles, in any order. So windows are laid
+wherever enough of an item's shingles lie close together, and compared with that item. Each gets a SimHash
 fingerprint. Bits of the item that had a clear majority can't differ in a similar window, so a
 window that differs there is left out and none that is similar gets lost. The others are verified
 by the exact similarity of their counted shingles.
@@ -78,6 +78,20 @@ def _telling_words(items: DataFrame, similarity: float) -> DataFrame:
             .agg(F.max_by("word", F.struct(F.length("word"), "word")).alias("word")))
 
 
+def _window_starts(similarity: float) -> Column:
+    """Starts of the windows that hold enough of an item's ``k`` shingles, which occur at the places ``met``.
+
+    A window that starts between two such places holds no more than the one from the next place on,
+    so only windows from these places on are laid, and the last one of the text.
+    """
+    size = F.least("k", "n")
+    needed = F.ceil(similarity * (size + F.col("k")) / (1 + similarity) - 1e-9).cast("int")
+    firsts = F.slice("met", F.lit(1), F.size("met") - needed + 1)
+    lasts = F.slice("met", needed, F.size("met") - needed + 1)
+    starts = F.zip_with(firsts, lasts, lambda first, last: F.when(last - first < size, F.least(first, F.col("n") - size)))
+    return F.when(F.size("met") >= needed, F.array_distinct(F.array_compact(starts)))
+
+
 def _common(a: Column, b: Column) -> Column:
     """Shingles in common, each as often as both have it."""
     count = lambda array, value: F.size(F.filter(array, lambda x: x == value))
@@ -90,12 +104,11 @@ def _leaks(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     near = materialize(worded.where(F.arrays_overlap("words", telling)).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", _shingles("words").alias("shingles"))
         .where("shingles is not null"), "near-benchmark")
-    places = items.select("item", F.size("shingles").alias("k"), F.posexplode("shingles").alias("item_at", "shingle"))
-    laid = materialize(
-        near.select("row", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
-        .join(places, "shingle")
-        .select("row", "item", "k", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("k")))
-                .alias("start")).distinct(), "benchmark-places")
+    held = items.select("item", F.size("shingles").alias("k"), F.explode(F.array_distinct("shingles")).alias("shingle"))
+    met = (near.select("row", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
+           .join(held, "shingle").groupBy("row", "n", "item", "k").agg(F.array_sort(F.collect_list("at")).alias("met")))
+    laid = materialize(met.select("row", "item", "k", F.explode(_window_starts(similarity)).alias("start")),
+                       "benchmark-places")
     windows = laid.groupBy("row").agg(F.collect_set(F.struct("start", "k")).alias("windows"))
     cut = (near.join(windows, "row")
            .select("row", "doc_id", F.explode(F.transform("windows", lambda w: F.struct(
