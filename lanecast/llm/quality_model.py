@@ -25,6 +25,8 @@ WORD_FEATURES = 2048
 TRAINING_ROWS = 6000
 FACTORS = 8
 STEPS = 250
+#: Rows that a step of the fit looks at together, to keep its memory small.
+BLOCK_ROWS = 1000
 LEARNING_RATE = 0.03
 DECAY = 1e-4
 
@@ -85,19 +87,24 @@ def fit_machine(statistics: np.ndarray, words: np.ndarray, labels: np.ndarray, s
     if not len(labels):
         raise ValueError("no labelled documents to learn from")
     centre, scale = statistics.mean(0), np.maximum(statistics.std(0), 1e-6)
-    x = np.hstack([np.clip((statistics - centre) / scale, -4, 4), words]).astype(np.float32)
-    squared = x ** 2
+    k = statistics.shape[1]
+    x = np.empty((len(labels), k + words.shape[1]), np.float32)
+    x[:, :k], x[:, k:] = np.clip((statistics - centre) / scale, -4, 4), words
     rate = np.clip(labels.mean(), 0.01, 0.99)
     parts = [np.array([np.log(rate / (1 - rate))], np.float32), np.zeros(x.shape[1], np.float32),
              np.random.default_rng(seed).normal(0, 0.02, (x.shape[1], FACTORS)).astype(np.float32)]
     means, squares = ([np.zeros_like(p) for p in parts] for _ in range(2))
     for step in range(1, STEPS + 1):
         bias, weights, factors = parts
-        sums = x @ factors
-        logit = bias[0] + x @ weights + 0.5 * ((sums ** 2).sum(1) - squared @ (factors ** 2).sum(1))
-        error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) / len(labels)).astype(np.float32)
-        gradients = [np.array([error.sum()], np.float32), x.T @ error + DECAY * weights,
-                     x.T @ (error[:, None] * sums) - factors * (squared.T @ error)[:, None] + DECAY * factors]
+        gradients = [np.zeros_like(bias), DECAY * weights, DECAY * factors]
+        for at in range(0, len(x), BLOCK_ROWS):
+            rows, marked = x[at:at + BLOCK_ROWS], labels[at:at + BLOCK_ROWS]
+            squared, sums = rows ** 2, rows @ factors
+            logit = bias[0] + rows @ weights + 0.5 * ((sums ** 2).sum(1) - squared @ (factors ** 2).sum(1))
+            error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30))) - marked) / len(labels)).astype(np.float32)
+            gradients[0] += error.sum()
+            gradients[1] += rows.T @ error
+            gradients[2] += rows.T @ (error[:, None] * sums) - factors * (squared.T @ error)[:, None]
         for i, g in enumerate(gradients):
             means[i] = 0.9 * means[i] + 0.1 * g
             squares[i] = 0.999 * squares[i] + 0.001 * g ** 2
@@ -109,27 +116,33 @@ def fit_machine(statistics: np.ndarray, words: np.ndarray, labels: np.ndarray, s
 def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [text_features(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in batch.column("text")]
-        yield pa.record_batch({"label": batch.column("label"),
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "label": batch.column("label"),
                                "statistics": pa.array([r[0] for r in rows], pa.list_(pa.float64())),
-                               "words": pa.array([np.bincount(r[1], r[2], WORD_FEATURES).astype(np.float32)
-                                                  for r in rows], pa.list_(pa.float32()))})
+                               "slots": pa.array([r[1] for r in rows], pa.list_(pa.int64())),
+                               "weights": pa.array([r[2] for r in rows], pa.list_(pa.float64()))})
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> FactorisationMachine:
     """Fit on at most ``max_rows`` labelled documents (``labels``: ``doc_id``, ``label`` 0 or 1).
 
     The bound is fixed, so the fit takes the same memory and time for any corpus. Null labels and
-    labels without a document are left out. Without any labelled document it raises ValueError.
+    labels without a document are left out; of several texts with one id the first in order is taken.
+    Without any labelled document it raises ValueError.
     """
     drawn = (labels.where("label is not null and doc_id is not null")
              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
-    table = (docs.select("doc_id", "text").join(drawn, "doc_id").limit(2 * max_rows)
-             .select(F.col("label").cast("int"), "text")
-             .mapInArrow(_featurise, "label int, statistics array<double>, words array<float>").toArrow())
-    wide = lambda name: table.column(name).combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    table = (docs.select("doc_id", "text").join(drawn.select("doc_id", F.col("label").cast("int")), "doc_id")
+             .groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+             .select(F.col("doc_id").cast("string"), "label", "text").mapInArrow(
+                 _featurise, "doc_id string, label int, statistics array<double>, slots array<long>, weights array<double>")
+             .toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]))
     if not len(table):
         raise ValueError("no labelled documents to learn from")
-    return fit_machine(wide("statistics"), wide("words"), table.column("label").to_numpy())
+    flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
+    row = np.repeat(np.arange(len(table)), [len(slots) for slots in table.column("slots")])
+    words = np.zeros((len(table), WORD_FEATURES), np.float32)
+    np.add.at(words, (row, flat("slots")), flat("weights"))
+    return fit_machine(flat("statistics").reshape(len(table), -1), words, table.column("label").to_numpy())
 
 
 def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
