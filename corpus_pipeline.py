@@ -20,8 +20,8 @@ SECRET_MARK = "[secret]"
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts, learned from the labels of these documents."""
     machine = quality_model.fit_on_labels(spark, docs, sf_dir)
-    scored = quality_model.score_quality(docs, machine)
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    scored = quality_model.score_quality(docs.select("text", F.struct("*").alias("row")), machine)
+    return scored.where("quality_score >= 0.5").select("row.*")
 
 
 def row_key() -> Column:
@@ -29,6 +29,11 @@ def row_key() -> Column:
     return F.xxhash64(F.struct("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key`` and ``row``: whole documents in one column, so that no column of theirs can clash with others."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
 def _by_key(docs: DataFrame) -> DataFrame:
     """The documents as the operators take them, named by their key."""
     return docs.select(row_key().alias("doc_id"), "text")
@@ -45,36 +50,43 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     kept = materialize(groups.join(named, "key").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "rows")).alias("best"))
         .select("best.key", "best.rows"), "kept")
-    keyed = docs.withColumn("key", row_key())
+    keyed = _keyed(docs)
     repeated = keyed.join(kept.where("rows > 1"), "key", "left_semi").dropDuplicates(["key"])
-    return keyed.join(kept.where("rows = 1"), "key", "left_semi").unionByName(repeated).select(*docs.columns)
+    return keyed.join(kept.where("rows = 1"), "key", "left_semi").unionByName(repeated).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = decontamination.find_leaks(_by_key(docs), read_table(spark, sf_dir, "benchmark"))
     leaked = materialize(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaks")
-    return docs.withColumn("key", row_key()).join(leaked, "key", "left_anti").select(*docs.columns)
+    return _keyed(docs).join(leaked, "key", "left_anti").select("row.*")
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with live-looking credentials masked; widely copied examples stay."""
-    keyed = docs.withColumn("doc_id", row_key())
+    keyed = docs.select(row_key().alias("doc_id"), "text", "source", "lang")
     found = secret_ownership.find_secrets(keyed, **secret_ownership.source_of(keyed))
     live = F.filter("findings", lambda f: f["live"])
     secrets = materialize(
         found.where(F.size(live) > 0).select(F.col("doc_id").alias("key"), F.explode(live).alias("f"))
-        .groupBy("key").agg(F.sort_array(F.collect_set(F.struct(F.length("f.value").alias("size"), "f.value")), False)
-                                .alias("secrets")), "live-secrets")
-    masked = F.aggregate("secrets", F.col("text"), lambda text, s: F.replace(text, s["value"], F.lit(SECRET_MARK)))
-    text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)
-    return (docs.withColumn("key", row_key()).join(secrets, "key", "left")
-            .withColumn("text", text).select(*docs.columns))
+        .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("f.size", "f.end")), False).alias("secrets")),
+        "live-secrets")
+    text = F.col("row.text")
+    # Longest first, and wherever the value occurs in the text.
+    values = F.array_distinct(F.transform("secrets", lambda s: F.substr(text, s["end"] - s["size"] + 1, s["size"])))
+    masked = F.aggregate(values, text, lambda left, value: F.replace(left, value, F.lit(SECRET_MARK)))
+    return (_keyed(docs).join(secrets, "key", "left")
+            .withColumn("row", F.col("row").withField("text", F.when(F.col("secrets").isNull(), text).otherwise(masked)))
+            .select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn for the mix, with ``mix_copies``: how often each one occurs in it."""
-    return source_mixing.mixed(docs).where("mix_copies > 0").select(*docs.columns, "mix_copies")
+    """Documents drawn for the mix, with ``mix_copies``: how often each one occurs in it.
+
+    A column of that name is replaced.
+    """
+    rows = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.drop("mix_copies").columns).alias("row"))
+    return source_mixing.mixed(rows).where("mix_copies > 0").select("row.*", "mix_copies")
 
 
 STAGES = [

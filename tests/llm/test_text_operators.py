@@ -6,10 +6,11 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from lanecast.llm import jaccard_join, reference_parse, secret_ownership, suffix_dedup, token_counts
+from lanecast.llm import decontamination, jaccard_join, reference_parse, secret_ownership, suffix_dedup, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -136,8 +137,9 @@ def test_copied_secrets_are_told_from_live_ones(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, owner string")
     found = {r.doc_id: r.findings for r in secret_ownership.find_secrets(docs, docs["owner"], docs["owner"]).collect()}
     assert [(f.start, f.end, f.kind, f.live) for f in found[0]] == [(2, 35, "assign", False)]
-    assert [(f.kind, f.value, f.live) for f in found[5]] == [
-        ("assign", "liveValue12345", True), ("hex", "0123456789abcdef", True)]
+    digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
+    assert [(f.kind, f.hash, f.size, f.live) for f in found[5]] == [
+        ("assign", digest("liveValue12345"), 14, True), ("hex", digest("0123456789abcdef"), 16, True)]
     assert found[6] == found[7] == []
 
 
@@ -146,3 +148,26 @@ def test_empty_tables_give_empty_results(docs):
     assert suffix_dedup.drop_previous_factors(none).count() == 0
     assert reference_parse.drop_repeated_passages(none).count() == 0
     assert jaccard_join.join_similar(none).count() == 0
+
+
+def test_leaks_are_found_in_any_order_of_their_parts(spark):
+    """Every window of an item's size counts, not only those aligned with the item."""
+    item = [f"q{i}" for i in range(160)]
+    before, after = ([f"{mark}{i}" for i in range(70)] for mark in "xy")
+    rows = {1: [*before, *item[80:], *item[:80], *after], 2: [*before, *item, *after], 3: [*before, *item[:80], *after],
+            4: [*item[2:], "end"], 5: [*before, *item[::2], *after], 6: []}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, " ".join(item)), (10, None), (11, "too short")], "item_id long, text string")
+
+    grams = lambda words: Counter(tuple(words[p:p + 5]) for p in range(len(words) - 4))
+    wanted = grams(item)
+    expected = {}
+    for doc_id, words in rows.items():
+        windows = [grams(words[p:p + len(item)]) for p in range(max(1, len(words) - len(item) + 1))]
+        best = max((w & wanted).total() / (w | wanted).total() for w in windows)
+        if best >= 0.8:
+            expected[doc_id] = round(best, 9)
+    assert set(expected) == {1, 2, 4}
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {r.doc_id: round(r.similarity, 9) for r in found} == expected
+    assert {r.doc_id: r.word_offset for r in found}[2] == 70
