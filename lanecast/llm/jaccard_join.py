@@ -240,8 +240,8 @@ def _pairs_by_difference(differences: DataFrame, percent: int) -> DataFrame:
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
 
 
-def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links between ``candidates`` (``set_id``, ``n``, ``length``, ``shared``) to connect all that are similar."""
+def _connected(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the ``candidates`` (``set_id``, ``n``, ``length``, ``shared``) that are linked."""
     linkable = _linkable(sets, percent)
     prefixes = _rarest_first(candidates.join(linkable.select("set_id"), "set_id", "left_semi"))
     members = materialize(prefixes.join(linkable.select("set_id", "own"), "set_id")
@@ -275,7 +275,15 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                & ((100 + percent) * F.col("d") <= (100 - percent) * (F.col("n") + F.col("reference_n"))))
              .select(F.col("reference").alias("a"), F.col("set_id").alias("b")))
     rest = _verified(_sketched(_pairs_by_difference(differences, percent), linkable, percent), sets, percent)
-    return links.union(close).union(materialize(rest, "links"))
+    # Only the parts are left to connect.
+    more = close.union(rest)
+    for end in ("a", "b"):
+        more = (more.join(connected.select(F.col("node").alias(end), F.col("component").alias("part")), end, "left")
+                .withColumn(end, F.coalesce("part", end)).drop("part"))
+    merged = components(more)
+    moved = connected.join(merged.select(F.col("node").alias("component"), F.col("component").alias("to")), "component", "left")
+    return (moved.select("node", F.coalesce("to", "component").alias("component"))
+            .union(merged.join(connected.select("node"), "node", "left_anti").select("node", "component")))
 
 
 def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -306,7 +314,7 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PER
     texts = keyed.select("key", "text").join(candidates.select("key", "set_id", "n"), "key")
     sets = materialize(texts.select("set_id", "n", "text").mapInArrow(
         _whole_sets(width), "set_id long, n long, shingles array<long>, sketch array<long>"), "whole-sets")
-    connected = components(_links(candidates, sets, percent))
+    connected = _connected(candidates, sets, percent)
     parts = (scanned.select("doc_id", "n", "set_id")
              .join(connected.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("part")))
