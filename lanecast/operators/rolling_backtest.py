@@ -4,6 +4,9 @@ Each record of a shipment counts from the day after it arrived until a newer one
 kept as changes: on this day, one more or one less shipment took so many days. The running sums of the changes give
 the history of any day. The work grows with the days and the different numbers of transit days, not with a copy
 of all shipments for every day.
+
+Slices and days repeat a lot, so their tables are far larger in memory than stored. They are joined by sorting, since
+Spark goes by the stored size and would gather them whole on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -74,17 +77,17 @@ def rolling_window_coverage(records: DataFrame, min_rows: int = config.MIN_BACKO
     daily = changes.groupBy(*SLICE, "day").agg(F.sum("change").alias("change"))
     sizes = _as_of(daily, options.select(*SLICE, "day").distinct(), SLICE).where("known > 0")
     preference = F.when(F.col("known") >= min_rows, F.col("level")).otherwise(F.col("level") + 10)
-    chosen = materialize(options.join(sizes, [*SLICE, "day"]).groupBy(*LANE, "day").agg(
+    chosen = materialize(options.join(sizes.hint("merge"), [*SLICE, "day"]).groupBy(*LANE, "day").agg(
         F.min_by(F.struct(*SLICE, F.col("known").alias("sample_rows")), preference).alias("slice"))
         .select(*LANE, "day", "slice.*"), "chosen-slices")
 
     asked = chosen.select(*SLICE, "day").distinct()
     values = changes.select(*SLICE, "transit_days").distinct()
-    counts = _as_of(changes, asked.join(values, SLICE), [*SLICE, "transit_days"]).where("known > 0")
+    counts = _as_of(changes, asked.join(values.hint("merge"), SLICE), [*SLICE, "transit_days"]).where("known > 0")
     quartiles = group_percentiles(counts, [*SLICE, "day"], "transit_days", [0.25, 0.5, 0.75], ["q25", "median", "q75"],
                                   weight="known")
-    windows = chosen.join(quartiles, [*SLICE, "day"]).select(*LANE, "day", "sample_rows", "q25", "median", "q75")
-    quoted = transit_range(judged.join(windows, [*LANE, "day"], "left").fillna(0, ["sample_rows"]), min_rows=min_rows)
+    windows = chosen.join(quartiles.hint("merge"), [*SLICE, "day"]).select(*LANE, "day", "sample_rows", "q25", "median", "q75")
+    quoted = transit_range(judged.join(windows.hint("merge"), [*LANE, "day"], "left").fillna(0, ["sample_rows"]), min_rows=min_rows)
     early, late = F.col("days") < F.col("transit_low"), F.col("days") > F.col("transit_high")
     return quoted.groupBy("carrier").agg(
         F.count("*").alias("shipments"), F.count_if(early).alias("early"), F.count_if(~early & ~late).alias("within"),

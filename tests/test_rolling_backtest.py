@@ -31,3 +31,10 @@ def test_only_earlier_records_count_and_newer_ones_replace_them(spark):
     ]
     result = rolling_window_coverage(shipments(spark, rows, with_recorded_at=True)).collect()
     assert [tuple(r) for r in result] == [("UPS", 4, 0, 1, 3, 1, 25.0)]
+
+
+def test_history_is_not_gathered_for_broadcasts(spark):
+    """The table of slices and days is hundreds of times larger in memory than stored."""
+    result = rolling_window_coverage(shipments(spark, [{}, {}], with_recorded_at=True))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
