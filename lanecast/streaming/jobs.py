@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lanecast import config
 from lanecast.functions.dates import elapsed_days
 from lanecast.functions.text import clean_label, strip_ws
-from lanecast.operators.versions import merge_shipment_versions
+from lanecast.operators.versions import merge_current, version_keys
 from lanecast.sources.tables import SHIPMENT_COLUMNS, SHIPMENT_RECORD_SCHEMA
 from lanecast.streaming.snapshots import SnapshotTable
 
@@ -56,10 +56,9 @@ class ShipmentStateSink:
         base = self.state.latest_version(before=batch_id)
         current = self.state.read(base) if base is not None else None
         versions = self.versions.read(base) if base is not None else None
-        merged, new_versions = merge_shipment_versions(batch, current, versions)
         # Versions first: the state commit is the marker that the whole batch is applied.
-        self.versions.commit(batch_id, new_versions)
-        self.state.commit(batch_id, merged.select(*STATE_COLUMNS))
+        known = self.versions.commit(batch_id, version_keys(batch, versions))
+        self.state.commit(batch_id, merge_current(batch, current, known).select(*STATE_COLUMNS))
 
     def result(self) -> DataFrame | None:
         return self.state.read()

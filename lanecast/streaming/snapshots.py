@@ -46,9 +46,12 @@ class SnapshotTable:
         return self.spark.read.parquet(self._version_path(v))
 
     def commit(self, version: int, df: DataFrame) -> DataFrame:
-        """Write ``df`` as ``version`` and mark it committed; returns the written table."""
+        """Write ``df`` as ``version`` and mark it committed; returns the written table.
+
+        Every version is a whole table, so they are compressed more closely than Parquet is by default.
+        """
         target = self._version_path(version)
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(target)
         marker = posixpath.join(self.path, "commits", f"v{version:012d}")
         self.spark.range(1).select(F.lit(version).cast("long").alias("version")).coalesce(1).write.mode(
             "overwrite").json(marker)

@@ -1,12 +1,15 @@
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from lanecast.operators.versions import merge_shipment_versions, shipment_versions
 from lanecast.plans import jobs
+from lanecast.session import work_path
 from lanecast.streaming import jobs as streams
+from lanecast.streaming.snapshots import SnapshotTable
 from tests.conftest import sf_dir
 from tests.helpers import shipments
 
@@ -93,3 +96,17 @@ def test_streams_read_tables_stored_as_folders_of_part_files(spark):
     assert _as_set(got) == _as_set(shipment_versions(records).select(*got.columns))
     one_file = jobs.run_stream_hourly_intake(spark, sf_dir("0.001"))
     assert _as_set(jobs.run_stream_hourly_intake(spark, root)) == _as_set(one_file)
+
+
+def test_versions_are_made_distinct_once_for_each_batch(spark, monkeypatch):
+    plans = []
+    commit = SnapshotTable.commit
+
+    def noted(table, version, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(table, version, df)
+
+    monkeypatch.setattr(SnapshotTable, "commit", noted)
+    streams.ShipmentStateSink(spark, work_path(spark, "test-state", unique=True))(_records(spark), 0)
+    by_version = [len(re.findall(r"hashpartitioning\(shipment_id#\d+, recorded_at#\d+", plan)) for plan in plans]
+    assert by_version == [1, 0]
