@@ -140,3 +140,15 @@ def test_training_run_saves_a_bundle_that_scores_and_quotes(spark):
     cheapest = {r["request_id"]: r for r in quoting.cheapest_quote(quotes).collect()}
     for r in rows:
         assert cheapest[r["request_id"]]["predicted_cost"] <= r["predicted_cost"]
+
+
+def test_both_encoders_come_from_one_fit(spark, prepared, monkeypatch):
+    train = prepared.rows.where("not is_validation")
+    alone = models.FeatureEncoder.fit(train, "cost").transform(train).select("shipment_id", "features")
+    fitted, fit = [], models.FeatureEncoder.fit
+    monkeypatch.setattr(models.FeatureEncoder, "fit", lambda rows, target: fitted.append(target) or fit(rows, target))
+    shared = training.encode(prepared.rows).cost_data.select("shipment_id", F.col("features").alias("shared"))
+    assert fitted == ["days"]
+    gaps = [float(abs(r["features"].toArray() - r["shared"].toArray()).max())
+            for r in alone.join(shared, "shipment_id").collect()]
+    assert len(gaps) > 500 and max(gaps) < 1e-9
