@@ -99,3 +99,19 @@ def test_split_picks_the_first_hashes_of_each_carrier(spark):
     got = {r["shipment_id"] for r in encoding.stratified_split(df, seed=7).where(F.col("split") == "validation")
            .collect()}
     assert got == expected
+
+
+def test_java_compiles_the_code_that_standardizes_rows(spark):
+    names = [f"x{i}" for i in range(40)]
+    rows = spark.range(3).select(*[F.col("id").cast("double").alias(n) for n in names])
+    stats = spark.createDataFrame([(n, 1.0, 1.0, 0.5) for n in names], "feature string, median double, mean double, stddev double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan is final before it runs
+    try:
+        scaled = encoding.standardize(rows, stats, names).select(*[f"z_{n}" for n in names])
+        stages = scaled._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(sizes) < 8000  # bytes; Java interprets larger methods
+    assert [r["z_x39"] for r in scaled.orderBy("z_x0").collect()] == [-2.0, 0.0, 2.0]
