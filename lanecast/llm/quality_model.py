@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,14 +83,17 @@ class FactorisationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at] @ x + pairs, -30, 30))))
 
 
-def fit_machine(statistics: np.ndarray, words: np.ndarray, labels: np.ndarray, seed: int = 7) -> FactorisationMachine:
-    """Minimise the log loss by Adam over all training rows at once."""
+def fit_machine(statistics: np.ndarray, x: np.ndarray, labels: np.ndarray, seed: int = 7) -> FactorisationMachine:
+    """Minimise the log loss by Adam over all training rows at once.
+
+    ``x`` has the hashed words after as many free columns as there are statistics. These are filled here, so
+    that the words are in memory only once.
+    """
     if not len(labels):
         raise ValueError("no labelled documents to learn from")
     centre, scale = statistics.mean(0), np.maximum(statistics.std(0), 1e-6)
     k = statistics.shape[1]
-    x = np.empty((len(labels), k + words.shape[1]), np.float32)
-    x[:, :k], x[:, k:] = np.clip((statistics - centre) / scale, -4, 4), words
+    x[:, :k] = np.clip((statistics - centre) / scale, -4, 4)
     rate = np.clip(labels.mean(), 0.01, 0.99)
     parts = [np.array([np.log(rate / (1 - rate))], np.float32), np.zeros(x.shape[1], np.float32),
              np.random.default_rng(seed).normal(0, 0.02, (x.shape[1], FACTORS)).astype(np.float32)]
@@ -113,13 +117,22 @@ def fit_machine(statistics: np.ndarray, words: np.ndarray, labels: np.ndarray, s
     return FactorisationMachine(centre, scale, float(parts[0][0]), parts[1], parts[2])
 
 
+def merged_slots(slots: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each slot once, with the sum of its weights, in the precision that a model is fitted in."""
+    hashed = np.zeros(WORD_FEATURES, np.float32)
+    np.add.at(hashed, slots, weights)
+    used = np.flatnonzero(hashed)
+    return used.astype(np.int16), hashed[used]
+
+
 def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [text_features(t.as_buffer().to_pybytes() if t.is_valid else b"") for t in batch.column("text")]
+        words = [merged_slots(*r[1:]) for r in rows]
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "label": batch.column("label"),
                                "statistics": pa.array([r[0] for r in rows], pa.list_(pa.float64())),
-                               "slots": pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-                               "weights": pa.array([r[2] for r in rows], pa.list_(pa.float64()))})
+                               "slots": pa.array([w[0] for w in words], pa.list_(pa.int16())),
+                               "weights": pa.array([w[1] for w in words], pa.list_(pa.float32()))})
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> FactorisationMachine:
@@ -134,15 +147,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     table = (docs.select("doc_id", "text").join(drawn.select("doc_id", F.col("label").cast("int")), "doc_id")
              .groupBy("doc_id", "label").agg(F.min("text").alias("text"))
              .select(F.col("doc_id").cast("string"), "label", "text").mapInArrow(
-                 _featurise, "doc_id string, label int, statistics array<double>, slots array<long>, weights array<double>")
+                 _featurise, "doc_id string, label int, statistics array<double>, slots array<short>, weights array<float>")
              .toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]))
     if not len(table):
         raise ValueError("no labelled documents to learn from")
     flat = lambda name: table.column(name).combine_chunks().flatten().to_numpy()
-    row = np.repeat(np.arange(len(table)), [len(slots) for slots in table.column("slots")])
-    words = np.zeros((len(table), WORD_FEATURES), np.float32)
-    np.add.at(words, (row, flat("slots")), flat("weights"))
-    return fit_machine(flat("statistics").reshape(len(table), -1), words, table.column("label").to_numpy())
+    statistics = flat("statistics").reshape(len(table), -1)
+    row = np.repeat(np.arange(len(table)), pc.list_value_length(table.column("slots")).to_numpy())
+    x = np.zeros((len(table), statistics.shape[1] + WORD_FEATURES), np.float32)
+    x[row, flat("slots") + statistics.shape[1]] = flat("weights")
+    return fit_machine(statistics, x, table.column("label").to_numpy())
 
 
 def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:

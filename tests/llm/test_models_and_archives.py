@@ -106,3 +106,9 @@ def test_archives_keep_pages_that_quote_the_version_mark(spark, tmp_path):
     warc_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
     found = warc_archive.read_archive(spark, path).collect()
     assert sorted((r.page_id, r.target_uri, bytes(r.payload).decode()) for r in found) == pages
+
+
+def test_words_that_share_a_slot_are_sent_as_one_entry():
+    slots, weights = quality_model.merged_slots(np.array([5, 3, 5]), np.array([0.25, 0.5, 0.5]))
+    assert slots.tolist() == [3, 5] and weights.tolist() == [0.5, 0.75]
+    assert (slots.dtype, weights.dtype) == (np.int16, np.float32)
