@@ -30,6 +30,8 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 # Numbers of a sketch that are compared before the whole one: 1,024 slots.
 FIRST_NUMBERS = 16
+# Bits for each key in the bitmaps that tell which texts can be wanted.
+BITS_PER_KEY = 16
 
 
 def shingles(raw: bytes, width: int) -> np.ndarray:
@@ -286,6 +288,25 @@ def _connected(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .union(merged.join(connected.select("node"), "node", "left_anti").select("node", "component")))
 
 
+def _bit(key: Column, bits: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(bits))
+
+
+def likely_members(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` can be in ``keys``: all that are, and about one in sixteen of the others.
+
+    Only bitmaps are sent out, so that a join with many keys need not shuffle the texts that it drops.
+    """
+    bits = BITS_PER_KEY * max(keys.count(), 1)
+    taken = (keys.select(_bit(F.col("key"), bits).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_taken")))
+    bit = _bit(F.col("key"), bits)
+    place = F.bitmap_bit_position(bit).cast("int")
+    octet = F.conv(F.hex(F.substring("_taken", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(taken), "_bucket")
+            .where(F.getbit(octet, place % 8) == 1).select(*rows.columns))
+
+
 def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -311,7 +332,7 @@ def join_similar(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PER
         shared.groupBy("set_id").agg(F.collect_list("shingle").alias("shared")).join(sizes, "set_id")
         .withColumn("length", (F.size("shared") - spare).cast("int")).where("length > 0")
         .select("set_id", "key", "n", "length", "shared"), "candidates")
-    texts = keyed.select("key", "text").join(candidates.select("key", "set_id", "n"), "key")
+    texts = likely_members(keyed.select("key", "text"), candidates).join(candidates.select("key", "set_id", "n"), "key")
     sets = materialize(texts.select("set_id", "n", "text").mapInArrow(
         _whole_sets(width), "set_id long, n long, shingles array<long>, sketch array<long>"), "whole-sets")
     connected = _connected(candidates, sets, percent)

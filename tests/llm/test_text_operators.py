@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanecast.llm import decontamination, jaccard_join, reference_parse, secret_ownership, suffix_dedup, token_counts
 
@@ -171,3 +172,13 @@ def test_leaks_are_found_in_any_order_of_their_parts(spark):
     found = decontamination.find_leaks(docs, benchmark).collect()
     assert {r.doc_id: round(r.similarity, 9) for r in found} == expected
     assert {r.doc_id: r.word_offset for r in found}[2] == 70
+
+
+def test_texts_that_no_key_asks_for_are_dropped_before_the_join(spark):
+    rows = spark.range(-20_000, 20_000).select(F.col("id").alias("key"), F.col("id").cast("string").alias("text"))
+    keys = rows.where("key % 10 = 0").select("key")
+    left = jaccard_join.likely_members(rows, keys)
+    assert left.columns == ["key", "text"]
+    assert left.join(keys, "key", "left_semi").count() == keys.count() == 4_000
+    assert left.count() < 4_000 + 36_000 / 10
+    assert jaccard_join.likely_members(rows, keys.limit(0)).count() == 0
